@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import surrogate_key
 from ..operators.lookup import lookup_key
 from ..operators.members import key_to_canonical, new_members, symmetric_difference
+from . import sql as Q
 from .model import DIMENSIONS_BY_NAME, DimensionSpec, FactSpec
 
 
@@ -108,3 +109,30 @@ def fact_new_rows(spec: FactSpec, batch: DataFrame, dims: dict[str, DataFrame],
     fact_key = surrogate_key([F.col(c) for c in ("job_id", "id_dim_time", *dim_keys)], key_mode)
     out_cols = [c for c in spec.schema.fieldNames() if c != spec.key]
     return new.select(fact_key.alias(spec.key), *out_cols)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+COMPANY_MEMBERS_SYMMETRIC_DIFFERENCE_SQL = """
+WITH b AS (SELECT DISTINCT coalesce(company, 'Unknown') AS company, coalesce(sector, 'Unknown') AS sector,
+                           coalesce(city, 'Unknown') AS city FROM postings),
+s AS (SELECT DISTINCT company, sector, city FROM wh_dim_company)
+(SELECT * FROM b EXCEPT SELECT * FROM s) UNION ALL (SELECT * FROM s EXCEPT SELECT * FROM b)"""
+
+STAR_LOOKUP_MISSES_SQL = """
+SELECT 'company' AS dimension, count(*) AS unmatched FROM postings p WHERE NOT EXISTS (
+  SELECT 1 FROM wh_dim_company d WHERE d.company IS NOT DISTINCT FROM coalesce(p.company, 'Unknown')
+    AND d.sector IS NOT DISTINCT FROM coalesce(p.sector, 'Unknown')
+    AND d.city IS NOT DISTINCT FROM coalesce(p.city, 'Unknown'))
+UNION ALL
+SELECT 'job_info', count(*) FROM postings p WHERE NOT EXISTS (
+  SELECT 1 FROM wh_dim_job_info d WHERE d.job_title IS NOT DISTINCT FROM coalesce(p.title, 'Unknown')
+    AND list_sort(d.benefits, 'ASC', 'NULLS LAST') IS NOT DISTINCT FROM list_sort(p.benefits, 'ASC', 'NULLS LAST'))
+UNION ALL
+SELECT 'job_post_status', count(*) FROM postings p WHERE NOT EXISTS (
+  SELECT 1 FROM wh_dim_job_post_status d WHERE d.post_status IS NOT DISTINCT FROM p.adverts.status)
+UNION ALL
+SELECT 'applicant', count(*) FROM (""" + Q.APPLICANT_MEMBERS + """) e WHERE NOT EXISTS (
+  SELECT 1 FROM wh_dim_applicant d WHERE d.first_name IS NOT DISTINCT FROM e.first_name
+    AND d.last_name IS NOT DISTINCT FROM e.last_name AND d.age IS NOT DISTINCT FROM e.age
+    AND list_sort(d.skills, 'ASC', 'NULLS LAST') IS NOT DISTINCT FROM e.skills)"""

@@ -14,6 +14,7 @@ from ..functions.dates import (date_key, epoch_day, in_calendar, key_month, key_
 from ..functions.keys import hash_key
 from ..functions.text import fill_unknown, proper_case, join_words
 from ..operators.components import connected_components
+from . import sql as Q
 from .model import (applicant_cols, application_elements, company_cols, dated_applications,
                     job_info_cols, publication_key, status_cols)
 
@@ -360,3 +361,169 @@ def approx_top_titles(postings: DataFrame, top: int = 20) -> DataFrame:
     leaders = counts.orderBy(*order).limit(top)
     return leaders.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                           "title", "est_rows")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+# Each constant states a report's result over the ``postings`` table; the test
+# suite compares the Spark job with it.
+
+REPORT_POSTS_SQL = f"""
+WITH grains AS (
+  SELECT job_id, k, company, sector, city, job_title, benefits, post_status,
+         max(active_days) AS active_days
+  FROM ({Q.POST_ROWS}) WHERE post_status = 'Active' AND {Q.in_calendar('k')}
+  GROUP BY job_id, k, company, sector, city, job_title, benefits, post_status)
+SELECT sector, {Q.year_of('k')} AS year, count(*) AS posts, CAST(sum(active_days) AS BIGINT) AS active_days
+FROM grains GROUP BY 1, 2"""
+
+POSTS_ROLLUP_SECTOR_YEAR_SQL = f"""
+WITH grains AS (
+  SELECT job_id, k, company, sector, city, job_title, benefits, post_status,
+         max(active_days) AS active_days
+  FROM ({Q.POST_ROWS}) WHERE post_status = 'Active' AND {Q.in_calendar('k')}
+  GROUP BY job_id, k, company, sector, city, job_title, benefits, post_status)
+SELECT CASE grouping(sector, {Q.year_of('k')}) WHEN 0 THEN 'sector_year' WHEN 1 THEN 'sector' ELSE 'all' END AS level,
+       sector, {Q.year_of('k')} AS year, count(*) AS posts, CAST(sum(active_days) AS BIGINT) AS active_days
+FROM grains GROUP BY ROLLUP (sector, {Q.year_of('k')})"""
+
+TOP_COMPANIES_PER_SECTOR_SQL = f"""
+WITH grains AS (
+  SELECT job_id, k, company, sector, city, job_title, benefits, post_status,
+         max(active_days) AS active_days
+  FROM ({Q.POST_ROWS})
+  GROUP BY job_id, k, company, sector, city, job_title, benefits, post_status),
+per AS (
+  SELECT sector, company, count(*) AS posts, CAST(sum(active_days) AS BIGINT) AS active_days
+  FROM grains GROUP BY sector, company),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sector ORDER BY active_days DESC NULLS LAST, company ASC) AS rank
+  FROM per)
+SELECT sector, CAST(rank AS INTEGER) AS rank, company, posts, active_days FROM ranked WHERE rank <= 3"""
+
+MONTHLY_POST_TREND_SQL = f"""
+WITH grains AS (
+  SELECT DISTINCT job_id, k, company, sector, city, job_title, benefits, post_status
+  FROM ({Q.POST_ROWS}) WHERE {Q.in_calendar('k')}),
+monthly AS (
+  SELECT {Q.year_of('k')} AS year, {Q.month_of('k')} AS month, count(*) AS posts
+  FROM grains GROUP BY 1, 2)
+SELECT m.year, m.month, m.posts, m.posts - coalesce(p.posts, 0) AS change
+FROM monthly m LEFT JOIN monthly p ON p.year * 12 + p.month = m.year * 12 + m.month - 1"""
+
+REPORT_APPLICANTS_SQL = f"""
+WITH grains AS (
+  SELECT DISTINCT id AS job_id, {Q.date_key('application_text')} AS k,
+         {Q.unknown('company')} AS company, {Q.unknown('sector')} AS sector, {Q.unknown('city')} AS city,
+         {Q.unknown('title')} AS job_title, {Q.sort_items('benefits')} AS benefits,
+         adverts.status AS post_status, first_name, last_name, age, skills
+  FROM ({Q.APPLICANT_MEMBERS}))
+SELECT sector, {Q.year_of('k')} AS year, count(*) AS applications
+FROM grains WHERE {Q.in_calendar('k')} GROUP BY 1, 2"""
+
+STATUS_MIX_BY_YEAR_SQL = f"""
+SELECT {Q.year_of('k')} AS year, post_status, count(*) AS rows
+FROM ({Q.POST_ROWS}) WHERE k IS NOT NULL GROUP BY 1, 2"""
+
+STATUS_VALUE_COUNTS_SQL = """
+SELECT adverts.status AS post_status, count(*) AS rows,
+       coalesce(adverts.status IN ('Active', 'Inactive', 'Deleted'), false) AS known
+FROM postings GROUP BY 1, 3"""
+
+POSTING_NULL_PROFILE_SQL = """
+SELECT field, nulls, (SELECT count(*) FROM postings) AS rows FROM (
+  SELECT 'id' AS field, count(*) FILTER (WHERE id IS NULL) AS nulls FROM postings UNION ALL
+  SELECT 'company', count(*) FILTER (WHERE company IS NULL) FROM postings UNION ALL
+  SELECT 'sector', count(*) FILTER (WHERE sector IS NULL) FROM postings UNION ALL
+  SELECT 'city', count(*) FILTER (WHERE city IS NULL) FROM postings UNION ALL
+  SELECT 'title', count(*) FILTER (WHERE title IS NULL) FROM postings UNION ALL
+  SELECT 'benefits', count(*) FILTER (WHERE benefits IS NULL) FROM postings UNION ALL
+  SELECT 'adverts', count(*) FILTER (WHERE adverts IS NULL) FROM postings UNION ALL
+  SELECT 'adverts.status', count(*) FILTER (WHERE adverts.status IS NULL) FROM postings UNION ALL
+  SELECT 'adverts.publicationDateTime', count(*) FILTER (WHERE adverts.publicationDateTime IS NULL) FROM postings UNION ALL
+  SELECT 'adverts.activeDays', count(*) FILTER (WHERE adverts.activeDays IS NULL) FROM postings UNION ALL
+  SELECT 'applicants', count(*) FILTER (WHERE applicants IS NULL) FROM postings UNION ALL
+  SELECT 'source_file', count(*) FILTER (WHERE source_file IS NULL) FROM postings UNION ALL
+  SELECT 'file_modification_time', count(*) FILTER (WHERE file_modification_time IS NULL) FROM postings)"""
+
+PUBLICATION_DATE_KEYS_SQL = f"""
+SELECT id AS job_id, adverts.publicationDateTime AS publication_text,
+       {Q.date_key('adverts.publicationDateTime')} AS id_dim_time
+FROM postings"""
+
+UNPARSEABLE_DATES_SQL = f"""
+WITH v AS (
+  SELECT 'publicationDateTime' AS field, adverts.publicationDateTime AS t FROM postings
+  UNION ALL
+  SELECT 'applicationDate', a.applicationDate FROM ({Q.ELEMENTS})),
+r AS (
+  SELECT field, CASE WHEN t IS NULL THEN 'null'
+                     WHEN {Q.date_key('t')} IS NULL THEN 'invalid'
+                     WHEN NOT {Q.in_calendar(Q.date_key('t'))} THEN 'outside_calendar' END AS reason
+  FROM v)
+SELECT field, reason, count(*) AS rows FROM r WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+LATE_POSTINGS_SQL = f"""
+SELECT * FROM (
+  SELECT id AS job_id, source_file, {Q.date_key('adverts.publicationDateTime')} AS id_dim_time,
+         CAST(floor(epoch(file_modification_time) / 86400) AS INTEGER)
+           - {Q.epoch_day('adverts.publicationDateTime')} AS lag_days
+  FROM postings)
+WHERE id_dim_time IS NOT NULL AND lag_days > 365"""
+
+POSTING_REDELIVERIES_SQL = """
+SELECT id, count(*) AS deliveries, count(DISTINCT source_file) AS files,
+       count(DISTINCT adverts.status) + max(CASE WHEN adverts.status IS NULL THEN 1 ELSE 0 END) AS statuses
+FROM postings WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2"""
+
+TOP_POSTS_BY_APPLICANTS_SQL = """
+WITH per AS (
+  SELECT id AS job_id,
+         max(coalesce(len(list_filter(applicants, lambda x: x IS NOT NULL)), 0)) AS applicants
+  FROM postings WHERE id IS NOT NULL GROUP BY id)
+SELECT CAST(row_number() OVER (ORDER BY applicants DESC, job_id) AS INTEGER) AS rank, job_id,
+       CAST(applicants AS BIGINT) AS applicants
+FROM per ORDER BY applicants DESC, job_id LIMIT 20"""
+
+APPLICATIONS_FLAT_SQL = f"""
+SELECT id AS job_id, source_file, CAST(position AS INTEGER) AS position,
+       a.firstName AS first_name, a.lastName AS last_name, a.age AS age, a.skills AS skills,
+       a.applicationDate AS application_text
+FROM ({Q.ELEMENTS})"""
+
+APPLICANT_NAMES_SQL = f"""
+SELECT a.firstName AS raw_first_name, a.lastName AS raw_last_name,
+       {Q.proper_case('a.firstName')} AS first_name, {Q.proper_case('a.lastName')} AS last_name,
+       concat_ws(' ', {Q.proper_case('a.firstName')}, {Q.proper_case('a.lastName')}) AS full_name,
+       count(*) AS elements
+FROM ({Q.ELEMENTS}) GROUP BY 1, 2"""
+
+REPEAT_APPLICANTS_SQL = f"""
+SELECT first_name, last_name, age, skills, count(DISTINCT id) AS posts
+FROM ({Q.APPLICANT_MEMBERS}) GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT id) >= 5"""
+
+TIME_TO_APPLY_SQL = f"""
+WITH p AS (
+  SELECT {Q.unknown('sector')} AS sector,
+         {Q.epoch_day('application_text')} - {Q.epoch_day('adverts.publicationDateTime')} AS days
+  FROM ({Q.APPLICANT_MEMBERS}))
+SELECT sector, count(*) AS applications, avg(days) AS avg_days, CAST(max(days) AS INTEGER) AS max_days
+FROM p WHERE days IS NOT NULL GROUP BY sector"""
+
+SKILL_DEMAND_SQL = f"""
+WITH e AS (
+  SELECT {Q.date_key('a.applicationDate')} AS k, list_distinct(a.skills) AS skills
+  FROM ({Q.ELEMENTS}) WHERE a.applicationDate IS NOT NULL),
+s AS (SELECT k, unnest(skills) AS skill FROM e WHERE k IS NOT NULL)
+SELECT skill, {Q.year_of('k')} AS year, count(*) AS applications
+FROM s WHERE skill IS NOT NULL GROUP BY 1, 2"""
+
+BENEFIT_FREQUENCY_SQL = """
+WITH b AS (SELECT unnest(list_distinct(benefits)) AS benefit FROM postings)
+SELECT benefit, count(*) AS posts, count(*) / (SELECT count(*) FROM postings) AS share
+FROM b WHERE benefit IS NOT NULL GROUP BY benefit"""
+
+APPROX_TOP_TITLES_SQL = """
+WITH c AS (SELECT title, CAST(count(*) AS DOUBLE) AS est_rows FROM postings
+           WHERE title IS NOT NULL GROUP BY title)
+SELECT CAST(row_number() OVER (ORDER BY est_rows DESC, title) AS INTEGER) AS rank, title, est_rows
+FROM c ORDER BY est_rows DESC, title LIMIT 20"""

@@ -15,6 +15,8 @@ from ..functions.export import array_to_json
 from ..functions.text import sort_items, trimmed_lower
 from ..operators import checks
 from ..operators.dedupe import collapse_grain
+from . import sql as Q
+from .model import STAR_SCHEMAS, STAR_TABLES
 
 # Text widths, in characters, of the serving schema's varchar columns.
 SERVING_WIDTHS = {
@@ -178,3 +180,127 @@ def check_column_bounds(tables: dict[str, DataFrame]) -> DataFrame:
             if c.startswith("id_") and c not in widths:
                 widths[c] = SERVING_KEY_WIDTH
     return checks.bound_violations(tables, widths, SERVING_INT_COLUMNS)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+# Each constant states a result over the stored ``wh_`` tables; the test suite
+# compares the Spark job with it.
+
+def _stored(name: str) -> str:
+    return "wh_" + name
+
+
+STAR_REPORT_POSTS_SQL = """
+WITH days AS (SELECT DISTINCT id_dim_time, year FROM wh_dim_time)
+SELECT c.sector, d.year, count(*) AS posts, CAST(sum(f.active_days) AS BIGINT) AS active_days
+FROM wh_fact_job_post f
+JOIN wh_dim_job_post_status s ON s.id_dim_job_post_status = f.id_dim_job_post_status
+JOIN days d ON d.id_dim_time = f.id_dim_time
+JOIN wh_dim_company c ON c.id_dim_company = f.id_dim_company
+WHERE s.post_status = 'Active'
+GROUP BY 1, 2"""
+
+POSTS_BY_COMPANY_MONTH_SQL = """
+WITH days AS (SELECT DISTINCT id_dim_time, year, month FROM wh_dim_time)
+SELECT c.company, d.year, d.month, count(*) AS posts, CAST(sum(f.active_days) AS BIGINT) AS active_days
+FROM wh_fact_job_post f
+JOIN days d ON d.id_dim_time = f.id_dim_time
+JOIN wh_dim_company c ON c.id_dim_company = f.id_dim_company
+GROUP BY 1, 2, 3"""
+
+COMPANY_SCORECARD_SQL = """
+WITH p AS (
+  SELECT c.company, count(*) AS posts FROM wh_fact_job_post f
+  JOIN wh_dim_company c USING (id_dim_company) GROUP BY 1),
+a AS (
+  SELECT c.company, count(*) AS applications, count(DISTINCT f.id_dim_applicant) AS applicants
+  FROM wh_fact_job_applicant f JOIN wh_dim_company c USING (id_dim_company) GROUP BY 1)
+SELECT coalesce(p.company, a.company) AS company, coalesce(p.posts, 0) AS posts,
+       coalesce(a.applications, 0) AS applications, coalesce(a.applicants, 0) AS applicants,
+       CASE WHEN coalesce(p.posts, 0) > 0 THEN coalesce(a.applications, 0) / p.posts END AS per_post
+FROM p FULL JOIN a ON p.company = a.company"""
+
+TOP_COMPANIES_BY_APPLICATIONS_SQL = """
+WITH c AS (
+  SELECT d.company, count(*) AS applications FROM wh_fact_job_applicant f
+  JOIN wh_dim_company d USING (id_dim_company) GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY applications DESC, company) AS INTEGER) AS rank, company, applications
+FROM c ORDER BY applications DESC, company LIMIT 10"""
+
+DIM_COMPANY_DUPLICATE_MEMBERS_SQL = """
+SELECT company, sector, city, count(*) AS keys FROM wh_dim_company
+GROUP BY 1, 2, 3 HAVING count(*) >= 2"""
+
+COMPANY_NAME_VARIANTS_SQL = """
+SELECT lower(trim(company)) AS name_key, count(DISTINCT company) AS variants, count(*) AS members
+FROM wh_dim_company GROUP BY 1 HAVING count(DISTINCT company) >= 2"""
+
+DIM_APPLICANT_AGE_VERSIONS_SQL = f"""
+SELECT first_name, last_name, {Q.sort_items('skills')} AS skills, count(DISTINCT age) AS ages,
+       min(age) AS min_age, max(age) AS max_age
+FROM wh_dim_applicant GROUP BY 1, 2, 3 HAVING count(DISTINCT age) >= 2"""
+
+JOB_INFO_EXPORT_ROWS_SQL = """
+SELECT id_dim_job_info, job_title, CAST(to_json(benefits) AS VARCHAR) AS benefits_json FROM wh_dim_job_info"""
+
+APPLICANT_EXPORT_ROWS_SQL = """
+SELECT id_dim_applicant, first_name, last_name, full_name, age,
+       CAST(to_json(skills) AS VARCHAR) AS skills_json FROM wh_dim_applicant"""
+
+COLLAPSED_POST_FACTS_SQL = f"""
+SELECT min(id_fact_job_post) AS id_fact_job_post, {', '.join(POST_GRAIN)},
+       max(active_days) AS active_days, count(*) AS copies
+FROM wh_fact_job_post GROUP BY {', '.join(POST_GRAIN)}"""
+
+COLLAPSED_APPLICATION_FACTS_SQL = f"""
+SELECT min(id_fact_applicant) AS id_fact_applicant, {', '.join(APPLICATION_GRAIN)}, count(*) AS copies
+FROM wh_fact_job_applicant GROUP BY {', '.join(APPLICATION_GRAIN)}"""
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{_stored(t)}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls FROM {_stored(t)}"
+    for t in STAR_TABLES for c in STAR_SCHEMAS[t].fieldNames())
+
+CHECK_PRIMARY_KEY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{_stored(t)}' AS table_name, key_value, count(*) AS occurrences FROM "
+    f"(SELECT CAST({STAR_SCHEMAS[t].fieldNames()[0]} AS VARCHAR) AS key_value FROM {_stored(t)}) "
+    f"GROUP BY key_value HAVING count(*) >= 2 OR key_value IS NULL"
+    for t in STAR_TABLES)
+
+CHECK_UNIQUE_GRAIN_SQL = f"""
+SELECT 'wh_fact_job_post' AS table_name, {', '.join(POST_GRAIN)},
+       CAST(NULL AS VARCHAR) AS id_dim_applicant, count(*) AS occurrences
+FROM wh_fact_job_post GROUP BY {', '.join(POST_GRAIN)} HAVING count(*) >= 2
+UNION ALL
+SELECT 'wh_fact_job_applicant', {', '.join(APPLICATION_GRAIN)}, count(*)
+FROM wh_fact_job_applicant GROUP BY {', '.join(APPLICATION_GRAIN)} HAVING count(*) >= 2"""
+
+_FOREIGN_KEYS = {"id_dim_time": "dim_time", "id_dim_company": "dim_company",
+                 "id_dim_job_info": "dim_job_info", "id_dim_job_post_status": "dim_job_post_status",
+                 "id_dim_applicant": "dim_applicant"}
+
+CHECK_FOREIGN_KEY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{_stored(f)}' AS table_name, '{c}' AS column_name, f.{c} AS key_value, count(*) AS rows "
+    f"FROM {_stored(f)} f WHERE f.{c} IS NOT NULL AND f.{c} NOT IN "
+    f"(SELECT {c} FROM {_stored(d)} WHERE {c} IS NOT NULL) GROUP BY 3"
+    for f in ("fact_job_post", "fact_job_applicant")
+    for c, d in _FOREIGN_KEYS.items() if c in STAR_SCHEMAS[f].fieldNames())
+
+
+def _bound_sql(table: str, column: str, dtype: str) -> str | None:
+    if column in SERVING_INT_COLUMNS:
+        bad = f"\"{column}\" NOT BETWEEN -2147483648 AND 2147483647"
+    elif dtype == "string":
+        width = SERVING_WIDTHS.get(column, SERVING_KEY_WIDTH if column.startswith("id_") else None)
+        if width is None:
+            return None
+        bad = f"length(\"{column}\") > {width}"
+    else:
+        return None
+    return (f"SELECT '{_stored(table)}' AS table_name, '{column}' AS column_name, "
+            f"count(*) FILTER (WHERE {bad}) AS violations FROM {_stored(table)}")
+
+
+CHECK_COLUMN_BOUNDS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    q for t in STAR_TABLES for f in STAR_SCHEMAS[t].fields
+    if (q := _bound_sql(t, f.name, f.dataType.simpleString())) is not None) + "\n) WHERE violations > 0"

@@ -46,3 +46,16 @@ def control_row(batch: DataFrame, process: str, run_time: Column | None = None,
     return (batch.agg(F.max(time_col).alias("last_data"))
             .where(F.col("last_data").isNotNull())
             .select(F.lit(process).alias("process_name"), now.alias("runtime"), "last_data"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+HIGH_WATER_MARK_SQL = """
+SELECT process_name, coalesce(max(last_data), TIMESTAMPTZ '1900-01-01 00:00:00+00') AS mark
+FROM control_log GROUP BY process_name"""
+
+INCREMENTAL_SCAN_SQL = """
+SELECT id, source_file, file_modification_time FROM postings
+WHERE file_modification_time > (
+  SELECT coalesce(max(last_data), TIMESTAMPTZ '1900-01-01 00:00:00+00') FROM control_log
+  WHERE process_name = 'job_postings_dw')"""
