@@ -307,3 +307,10 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 
 def check_column_bounds(spark: SparkSession, root: str) -> DataFrame:
     return star.check_column_bounds(_star(spark, root))
+
+
+def catalog_publish(spark: SparkSession, root: str, database: str = "job_postings_star") -> DataFrame:
+    """Register the stored star as commented catalog tables over its files, in place."""
+    from .sources.catalog import publish_star
+    locations = {name[len("wh_"):]: f"{root.rstrip('/')}/{name}.parquet" for name in STORED_STAR}
+    return publish_star(spark, locations, database)

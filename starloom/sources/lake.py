@@ -90,7 +90,7 @@ def not_yet_quarantined(rows: DataFrame, quarantine: DataFrame) -> DataFrame:
     whole file is either quarantined already or not.
     """
     seen = quarantine.select(*FILE_COLS).distinct()
-    return rows.join(seen, list(FILE_COLS), "left_anti")
+    return rows.join(seen, list(FILE_COLS), "left_anti").select(*rows.columns)
 
 
 def file_summary(scan: DataFrame) -> DataFrame:
