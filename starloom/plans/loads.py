@@ -93,8 +93,9 @@ def fact_new_rows(spec: FactSpec, batch: DataFrame, dims: dict[str, DataFrame],
 
     # Stored grains of the batch's job ids, in canonical keys.
     stored_dims = stored_dims or dims
-    job_ids = keyed.select("job_id").where(F.col("job_id").isNotNull()).distinct()
-    known = stored_facts.select("job_id", "id_dim_time", *dim_keys).join(job_ids, "job_id", "left_semi")
+    job_ids = keyed.select(F.col("job_id").alias("_job")).distinct()
+    known = stored_facts.select("job_id", "id_dim_time", *dim_keys).join(
+        job_ids, F.col("job_id").eqNullSafe(F.col("_job")), "left_semi")
     for d in dim_specs:
         canon = key_to_canonical(stored_dims[d.name], d.key, d.natural_key, "_canon")
         known = (known.join(canon, d.key, "inner").drop(d.key)

@@ -39,6 +39,17 @@ def relative_path(path: Column, root: str) -> Column:
     return F.when(at > 0, path.substr(at + F.lit(len(prefix)), F.lit(1 << 30))).otherwise(path)
 
 
+def record_columns() -> list[Column]:
+    """The record's fields and its corrupt text; a corrupt record keeps no parsed field.
+
+    Spark may fill some fields of a record it could not fully parse; they are
+    blanked so that a corrupt record never passes partial values on.
+    """
+    ok = F.col(CORRUPT).isNull()
+    fields = [F.when(ok, F.col(f.name)).alias(f.name) for f in POSTING_SCHEMA.fields]
+    return fields + [F.col(CORRUPT)]
+
+
 def read_lake(spark: SparkSession, uri: str, newer_than_micros: int | None = None) -> DataFrame:
     """Lazily parse every JSON-lines file under ``uri`` (recursively).
 
@@ -50,8 +61,7 @@ def read_lake(spark: SparkSession, uri: str, newer_than_micros: int | None = Non
            .option("columnNameOfCorruptRecord", CORRUPT)
            .option("recursiveFileLookup", "true")
            .json(uri))
-    data_cols = [F.col(f.name) for f in POSTING_SCHEMA.fields]
-    df = raw.select(*data_cols, F.col(CORRUPT),
+    df = raw.select(*record_columns(),
                     relative_path(F.col("_metadata.file_path"), uri).alias("source_file"),
                     F.col("_metadata.file_modification_time").alias("file_modification_time"))
     if newer_than_micros is not None:

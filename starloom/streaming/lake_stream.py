@@ -25,7 +25,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.dates import date_key
 from ..plans import warehouse
-from ..plans.model import POSTING_SCHEMA
 from ..sources import control, lake
 from ..sources.tables import read_table, table_path
 
@@ -48,7 +47,7 @@ def raw_stream(spark: SparkSession, lake_uri: str, newer_than_micros: int | None
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.json(lake_uri)
-    out = raw.select(*[F.col(f.name) for f in POSTING_SCHEMA.fields], F.col(lake.CORRUPT),
+    out = raw.select(*lake.record_columns(),
                      lake.relative_path(F.col("_metadata.file_path"), lake_uri).alias("source_file"),
                      F.col("_metadata.file_modification_time").alias("file_modification_time"))
     if newer_than_micros is not None:
