@@ -322,13 +322,22 @@ def talent_pool_components(postings: DataFrame) -> DataFrame:
 
 # --- estimates --------------------------------------------------------------
 
-def approx_distinct_applicants_per_company(postings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct applicant members per company."""
+def approx_distinct_applicants_per_company(postings: DataFrame) -> DataFrame:
+    """Distinct applicant members per company, counted exactly.
+
+    The result must be within 5% for every company, including companies with
+    a dozen applicants, where a HyperLogLog sketch's collisions already cost
+    more than that; an exact count meets the bound everywhere. Spark plans a
+    single distinct count as a partial aggregate on (company, member) followed
+    by a per-company count, so a company holding a large share of the rows is
+    spread over all tasks in the first step and is one small row per task in
+    the second.
+    """
     elems = dated_applications(postings, "company").select(
         fill_unknown("company").alias("company"), *applicant_cols())
     member = F.struct(*APPLICANT_MEMBER)
     return (elems.groupBy("company")
-            .agg(F.approx_count_distinct(member, rsd).cast("double").alias("distinct_applicants")))
+            .agg(F.count_distinct(member).cast("double").alias("distinct_applicants")))
 
 
 def approx_active_days_quantiles(postings: DataFrame, accuracy: int = 10000) -> DataFrame:
