@@ -43,12 +43,12 @@ def epoch_date(text: Column) -> Column:
 
 
 def date_key_of(date: Column) -> Column:
-    """Format a date as ``yyyyMMdd`` without going through a time zone."""
-    return F.concat(
-        F.lpad(F.year(date).cast("string"), 4, "0"),
-        F.lpad(F.month(date).cast("string"), 2, "0"),
-        F.lpad(F.dayofmonth(date).cast("string"), 2, "0"),
-    )
+    """Format a date as ``yyyyMMdd``.
+
+    Casting a date to text needs no time zone (unlike formatting a timestamp),
+    so the key is the same in every session.
+    """
+    return F.translate(date.cast("string"), "-", "")
 
 
 def date_key(text: Column) -> Column:
