@@ -34,15 +34,15 @@ def connected_components(edges: DataFrame, node: str = "node", via: str = "via",
         pulled = (links.join(via_min, "via")
                   .groupBy("node").agg(F.min("via_label").alias("pulled")))
         stepped = (labels.join(pulled, "node", "left")
-                   .select("node", F.least("label", F.coalesce("pulled", "label")).alias("label")))
+                   .select("node", F.col("label").alias("before"),
+                           F.least("label", F.coalesce("pulled", "label")).alias("label")))
         # Shortcut: adopt the label of the node that labels us, when smaller.
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (stepped.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
+                  .select("node", "before",
+                          F.least("label", F.coalesce("grand", "label")).alias("label"))
                   .checkpoint())
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") < F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") < F.col("before")).isEmpty():
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
