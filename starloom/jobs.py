@@ -314,3 +314,15 @@ def catalog_publish(spark: SparkSession, root: str, database: str = "job_posting
     from .sources.catalog import publish_star
     locations = {name[len("wh_"):]: f"{root.rstrip('/')}/{name}.parquet" for name in STORED_STAR}
     return publish_star(spark, locations, database)
+
+
+def applicant_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return star.applicant_name_variants(table(spark, root, "wh_dim_applicant"))
+
+
+def load_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return control.load_freshness(table(spark, root, "control_log"))
+
+
+def status_pivot_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    return P.status_pivot_by_sector(_postings(spark, root))

@@ -118,6 +118,20 @@ def report_applicants(postings: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("applications")))
 
 
+def status_pivot_by_sector(postings: DataFrame) -> DataFrame:
+    """Posting rows per sector with one column per documented status and one for the rest.
+
+    The status values are listed up front, so the pivot needs no pass to find
+    them and stays one aggregation.
+    """
+    status = F.col("adverts.status")
+    bucket = F.when(status.isin(*DOCUMENTED_STATUSES), status).otherwise(F.lit("other"))
+    rows = postings.select(fill_unknown("sector").alias("sector"), bucket.alias("bucket"))
+    values = [*DOCUMENTED_STATUSES, "other"]
+    pivoted = rows.groupBy("sector").pivot("bucket", values).agg(F.count(F.lit(1)))
+    return pivoted.select("sector", *[F.coalesce(F.col(v), F.lit(0)).alias(v.lower()) for v in values])
+
+
 # --- raw-value profiles -----------------------------------------------------
 
 def status_mix_by_year(postings: DataFrame) -> DataFrame:
@@ -536,3 +550,11 @@ WITH c AS (SELECT title, CAST(count(*) AS DOUBLE) AS est_rows FROM postings
            WHERE title IS NOT NULL GROUP BY title)
 SELECT CAST(row_number() OVER (ORDER BY est_rows DESC, title) AS INTEGER) AS rank, title, est_rows
 FROM c ORDER BY est_rows DESC, title LIMIT 20"""
+
+STATUS_PIVOT_BY_SECTOR_SQL = """
+SELECT coalesce(sector, 'Unknown') AS sector,
+       count(*) FILTER (WHERE adverts.status = 'Active') AS active,
+       count(*) FILTER (WHERE adverts.status = 'Inactive') AS inactive,
+       count(*) FILTER (WHERE adverts.status = 'Deleted') AS deleted,
+       count(*) FILTER (WHERE adverts.status IS NULL OR adverts.status NOT IN ('Active', 'Inactive', 'Deleted')) AS other
+FROM postings GROUP BY 1"""

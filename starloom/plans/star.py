@@ -304,3 +304,23 @@ def _bound_sql(table: str, column: str, dtype: str) -> str | None:
 CHECK_COLUMN_BOUNDS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     q for t in STAR_TABLES for f in STAR_SCHEMAS[t].fields
     if (q := _bound_sql(t, f.name, f.dataType.simpleString())) is not None) + "\n) WHERE violations > 0"
+
+
+def applicant_name_variants(applicant: DataFrame) -> DataFrame:
+    """Applicant names that differ only in letter case or surrounding spaces.
+
+    Names are normalised on load, so variants here point at members stored
+    before normalisation or at stray spaces; ``members`` counts the stored rows.
+    """
+    key_first = trimmed_lower("first_name").alias("first_key")
+    key_last = trimmed_lower("last_name").alias("last_key")
+    return (applicant.groupBy(key_first, key_last)
+            .agg(F.count_distinct(F.struct("first_name", "last_name")).alias("variants"),
+                 F.count("*").alias("members"))
+            .where(F.col("variants") >= 2))
+
+
+APPLICANT_NAME_VARIANTS_SQL = """
+SELECT lower(trim(first_name)) AS first_key, lower(trim(last_name)) AS last_key,
+       count(DISTINCT (first_name, last_name)) AS variants, count(*) AS members
+FROM wh_dim_applicant GROUP BY 1, 2 HAVING count(DISTINCT (first_name, last_name)) >= 2"""

@@ -59,3 +59,25 @@ SELECT id, source_file, file_modification_time FROM postings
 WHERE file_modification_time > (
   SELECT coalesce(max(last_data), TIMESTAMPTZ '1900-01-01 00:00:00+00') FROM control_log
   WHERE process_name = 'job_postings_dw')"""
+
+
+def load_freshness(log: DataFrame) -> DataFrame:
+    """Per process: runs logged, runs without a file time, and the lag from newest file to run.
+
+    ``lag_hours`` is the run time minus the newest file time it consumed; a
+    growing lag means files are waiting longer before they are loaded.
+    """
+    lag = (F.unix_seconds("runtime") - F.unix_seconds("last_data")) / F.lit(3600.0)
+    return (log.groupBy("process_name")
+            .agg(F.count("*").alias("runs"),
+                 F.count_if(F.col("last_data").isNull()).alias("runs_without_data"),
+                 F.max("runtime").alias("last_run"),
+                 F.avg(lag).alias("avg_lag_hours"), F.max(lag).alias("max_lag_hours")))
+
+
+LOAD_FRESHNESS_SQL = """
+SELECT process_name, count(*) AS runs, count(*) FILTER (WHERE last_data IS NULL) AS runs_without_data,
+       max(runtime) AS last_run,
+       avg((epoch(runtime) - epoch(last_data)) / 3600.0) AS avg_lag_hours,
+       max((epoch(runtime) - epoch(last_data)) / 3600.0) AS max_lag_hours
+FROM control_log GROUP BY process_name"""

@@ -108,3 +108,20 @@ def file_summary(scan: DataFrame) -> DataFrame:
     return (scan.groupBy(*FILE_COLS)
             .agg(F.count_if(F.col(CORRUPT).isNull()).alias("valid_rows"),
                  F.count_if(F.col(CORRUPT).isNotNull()).alias("corrupt_rows")))
+
+
+def corrupt_reasons(scan: DataFrame) -> DataFrame:
+    """Corrupt records per file and reason, to tell feed bugs from noise.
+
+    Reasons, from the record text: ``not_an_object`` (a bare value such as
+    ``42`` or ``null``), ``array_item`` (an array holding a bad element),
+    ``malformed`` (an object that is not valid JSON, such as cut-off text) and
+    ``wrong_type`` (valid JSON whose values do not fit the declared types).
+    """
+    text = F.trim(F.col(CORRUPT))
+    reason = (F.when(text.startswith("["), "array_item")
+              .when(~text.startswith("{"), "not_an_object")
+              .when(F.json_object_keys(text).isNull(), "malformed")
+              .otherwise("wrong_type"))
+    return (scan.where(F.col(CORRUPT).isNotNull())
+            .groupBy(*FILE_COLS, reason.alias("reason")).agg(F.count("*").alias("records")))

@@ -74,3 +74,10 @@ def test_quarantine_skips_known_files(spark, scratch):
     assert again.count() == 0
     assert rows.columns == ["invalid_data", "processed_time", "process_name", "source_file",
                             "file_modification_time"]
+
+
+def test_corrupt_reasons(spark, scratch):
+    root = os.path.join(scratch, "lake")
+    write_file(root, "raw/day/odd.json", ODD_LINES, BATCH1_TIME)
+    got = {(r.reason, r.records) for r in lake.corrupt_reasons(lake.scan_lake(spark, root)).collect()}
+    assert got == {("wrong_type", 1), ("not_an_object", 2), ("array_item", 3), ("malformed", 1)}

@@ -55,6 +55,9 @@ CASES = {
     "star_lookup_misses": (jobs.star_lookup_misses, loads.STAR_LOOKUP_MISSES_SQL),
     "high_water_mark": (jobs.high_water_mark, control.HIGH_WATER_MARK_SQL),
     "incremental_scan": (jobs.incremental_scan, control.INCREMENTAL_SCAN_SQL),
+    "applicant_name_variants": (jobs.applicant_name_variants, star.APPLICANT_NAME_VARIANTS_SQL),
+    "load_freshness": (jobs.load_freshness, control.LOAD_FRESHNESS_SQL),
+    "status_pivot_by_sector": (jobs.status_pivot_by_sector, postings.STATUS_PIVOT_BY_SECTOR_SQL),
 }
 
 
