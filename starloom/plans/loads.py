@@ -59,10 +59,6 @@ def lookup_misses(spec: DimensionSpec, batch: DataFrame, stored: DataFrame) -> D
     return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("unmatched"))
 
 
-def _dim_keys(spec: DimensionSpec) -> tuple[str, ...]:
-    return spec.natural_key
-
-
 def fact_new_rows(spec: FactSpec, batch: DataFrame, dims: dict[str, DataFrame],
                   stored_facts: DataFrame, stored_dims: dict[str, DataFrame] | None = None,
                   key_mode: str = "hash") -> DataFrame:

@@ -20,7 +20,7 @@ Member rules, shared by dimensions, facts and reports:
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,14 +83,6 @@ DIM_TIME_SCHEMA = T.StructType([
 
 # --- member expressions over a postings row --------------------------------
 
-def company_members(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        fill_unknown("company").alias("company"),
-        fill_unknown("sector").alias("sector"),
-        fill_unknown("city").alias("city"),
-    )
-
-
 def company_cols() -> list[Column]:
     return [fill_unknown("company").alias("company"), fill_unknown("sector").alias("sector"),
             fill_unknown("city").alias("city")]
@@ -171,7 +163,6 @@ class FactSpec:
     dimensions: tuple[str, ...]
     measures: tuple[str, ...]
     schema: T.StructType
-    grain_extra: tuple[str, ...] = field(default=("job_id", "id_dim_time"))
 
 
 def _company_members(batch: DataFrame) -> DataFrame:

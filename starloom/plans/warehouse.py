@@ -37,9 +37,10 @@ SUMMARY_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                                T.StructField("rows_added", T.LongType())])
 
 
-def summary(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
-    """``(table_name, rows_added)`` for every table a load writes."""
-    return spark.createDataFrame([(t, int(counts.get(t, 0))) for t in LOAD_TABLES], SUMMARY_SCHEMA)
+def summary(spark: SparkSession, counts: dict[str, int],
+            tables: tuple[str, ...] = LOAD_TABLES) -> DataFrame:
+    """``(table_name, rows_added)`` for the given tables (by default every table a load writes)."""
+    return spark.createDataFrame([(t, int(counts.get(t, 0))) for t in tables], SUMMARY_SCHEMA)
 
 
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:

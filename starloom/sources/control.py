@@ -67,7 +67,7 @@ def load_freshness(log: DataFrame) -> DataFrame:
     ``lag_hours`` is the run time minus the newest file time it consumed; a
     growing lag means files are waiting longer before they are loaded.
     """
-    lag = (F.unix_seconds("runtime") - F.unix_seconds("last_data")) / F.lit(3600.0)
+    lag = (F.unix_micros("runtime") - F.unix_micros("last_data")) / F.lit(3_600_000_000.0)
     return (log.groupBy("process_name")
             .agg(F.count("*").alias("runs"),
                  F.count_if(F.col("last_data").isNull()).alias("runs_without_data"),
@@ -78,6 +78,6 @@ def load_freshness(log: DataFrame) -> DataFrame:
 LOAD_FRESHNESS_SQL = """
 SELECT process_name, count(*) AS runs, count(*) FILTER (WHERE last_data IS NULL) AS runs_without_data,
        max(runtime) AS last_run,
-       avg((epoch(runtime) - epoch(last_data)) / 3600.0) AS avg_lag_hours,
-       max((epoch(runtime) - epoch(last_data)) / 3600.0) AS max_lag_hours
+       avg((epoch_us(runtime) - epoch_us(last_data)) / 3600000000.0) AS avg_lag_hours,
+       max((epoch_us(runtime) - epoch_us(last_data)) / 3600000000.0) AS max_lag_hours
 FROM control_log GROUP BY process_name"""
