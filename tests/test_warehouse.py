@@ -140,3 +140,29 @@ def test_calendar_extends_without_duplicates(spark, scratch):
     cal = warehouse.read_stored(spark, scratch, "dim_time")
     assert cal.count() == cal.select("id_dim_time").distinct().count() == 4050
     assert cal.where(F.col("id_dim_time") == "20200229").count() == 1
+
+
+def test_current_postings_upsert(spark, scratch):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([
+        T.StructField("id", T.StringType()),
+        T.StructField("adverts", T.StructType([T.StructField("status", T.StringType()),
+                                               T.StructField("publicationDateTime", T.StringType()),
+                                               T.StructField("activeDays", T.LongType())])),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("file_modification_time", T.TimestampType()),
+    ])
+    t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2020, 2, 1)
+    first = spark.createDataFrame([("A", ("Active", "1", 5), "f1", t1), ("A", ("Active", "1", 5), "f1", t1),
+                                   ("B", None, "f1", t1), (None, ("Active", "1", 1), "f1", t1)], schema)
+    second = spark.createDataFrame([("A", ("Deleted", "1", 6), "f2", t2), ("C", ("Inactive", "2", 2), "f2", t2)],
+                                   schema)
+    v1, v2 = os.path.join(scratch, "v1"), os.path.join(scratch, "v2")
+    warehouse.upsert_current_postings(spark, first, v1, v1)
+    out = {r.id: r for r in warehouse.upsert_current_postings(spark, second, v1, v2).collect()}
+    assert set(out) == {"A", "B", "C"}
+    assert (out["A"].status, out["A"].source_file, out["A"].active_days, out["A"].deliveries) == ("Deleted", "f2", 6, 3)
+    assert out["B"].status is None and out["B"].deliveries == 1
+    with pytest.raises(ValueError):
+        warehouse.upsert_current_postings(spark, second, v1, v1)
