@@ -166,3 +166,18 @@ def test_current_postings_upsert(spark, scratch):
     assert out["B"].status is None and out["B"].deliveries == 1
     with pytest.raises(ValueError):
         warehouse.upsert_current_postings(spark, second, v1, v1)
+
+
+def test_command_line(spark, scratch):
+    from starloom.__main__ import _parser, run
+
+    lake, root = os.path.join(scratch, "lake"), os.path.join(scratch, "wh")
+    write_file(lake, "raw/batch1.json", BATCH1, BATCH1_TIME)
+    counts = run(spark, _parser().parse_args(["load", "--lake", lake, "--warehouse", root]))
+    assert counts["fact_job_post"] == 5
+    cal = run(spark, _parser().parse_args(["calendar", "--warehouse", root, "--start", "2009-12-31",
+                                           "--end", "2021-01-01"]))
+    assert cal == {"dim_time": 4020}
+    found = run(spark, _parser().parse_args(["check", "--warehouse", root]))
+    # J5 and its application fall after the calendar's last day: one orphan time key per fact table.
+    assert found["foreign_key"] == 2 and found["primary_key"] == 0
