@@ -157,14 +157,26 @@ _FIRST_SEEN_SCHEMA = T.StructType([T.StructField("id", T.StringType()),
 
 
 def _first_delivery(key, batches, state: GroupState):
-    """Emit a job id once: at its earliest delivery in the first micro-batch that holds it."""
+    """Emit a job id once: at its earliest delivery in the first micro-batch that holds it.
+
+    The id's rows arrive in Arrow-sized chunks; only the earliest row seen so
+    far is kept, so a job id delivered very many times needs no more memory
+    than one that was delivered once.
+    """
     if state.exists:
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["file_modification_time", "source_file"]).iloc[0]
+    best = None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        row = chunk.sort_values(["file_modification_time", "source_file"]).iloc[0]
+        candidate = (row["file_modification_time"], row["source_file"])
+        if best is None or candidate < best:
+            best = candidate
+    if best is None:
+        return
     state.update((True,))
-    yield pd.DataFrame({"id": [key[0]], "first_seen": [first["file_modification_time"]],
-                        "source_file": [first["source_file"]]})
+    yield pd.DataFrame({"id": [key[0]], "first_seen": [best[0]], "source_file": [best[1]]})
 
 
 def first_deliveries(spark: SparkSession, arrivals_uri: str, schema: T.StructType,
