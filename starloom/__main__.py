@@ -36,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--warehouse", required=True)
         c.add_argument("--process", default=None)
         c.add_argument("--key-mode", choices=("hash", "uuid"), default="hash")
+        c.add_argument("--partition-facts", action="store_true",
+                       help="write facts partitioned by the month of their date key")
         if name == "stream":
             c.add_argument("--state", required=True)
             c.add_argument("--max-files-per-trigger", type=int, default=None)
@@ -54,14 +56,16 @@ def _parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, args: argparse.Namespace) -> object:
     if args.command == "load":
         return warehouse.load_warehouse(spark, args.lake, args.warehouse,
-                                        args.process or warehouse.MAIN_PROCESS, args.key_mode)
+                                        args.process or warehouse.MAIN_PROCESS, args.key_mode,
+                                        partition_facts=args.partition_facts)
     if args.command == "backfill":
         return warehouse.backfill_warehouse(spark, args.lake, args.warehouse,
-                                            args.process or warehouse.MAIN_PROCESS, args.key_mode)
+                                            args.process or warehouse.MAIN_PROCESS, args.key_mode,
+                                            args.partition_facts)
     if args.command == "stream":
         return lake_stream.stream_load(spark, args.lake, args.warehouse, args.state,
                                        args.process or lake_stream.STREAM_PROCESS, args.key_mode,
-                                       args.max_files_per_trigger)
+                                       args.max_files_per_trigger, args.partition_facts)
     if args.command == "calendar":
         return {"dim_time": warehouse.extend_calendar(spark, args.warehouse, args.start, args.end).count()}
     tables = {name: warehouse.read_stored(spark, args.warehouse, name) for name in STAR_TABLES}

@@ -43,33 +43,69 @@ def summary(spark: SparkSession, counts: dict[str, int],
     return spark.createDataFrame([(t, int(counts.get(t, 0))) for t in tables], SUMMARY_SCHEMA)
 
 
+# Facts may be stored partitioned by the month of their date key (``yyyyMM``).
+MONTH_PARTITION = "time_month"
+
+
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A warehouse table under its declared schema; a missing table reads as empty."""
-    return read_table(spark, table_path(root, name), TABLE_SCHEMAS[name])
+    return _declared(read_table(spark, table_path(root, name), TABLE_SCHEMAS[name]), name)
+
+
+def _declared(df: DataFrame, name: str) -> DataFrame:
+    return df.select(*TABLE_SCHEMAS[name].fieldNames())
+
+
+def month_of_key(key_col: str = "id_dim_time"):
+    """The ``yyyyMM`` partition value of a date key (NULL for a NULL key)."""
+    return F.substring(F.col(key_col), 1, 6)
+
+
+def stored_facts_for(spark: SparkSession, root: str, fact: FactSpec, batch: DataFrame) -> DataFrame:
+    """The stored facts a batch's new facts can collide with.
+
+    A fact's grain includes its date key, so when the table is partitioned by
+    month only the months the batch produces are read: their list (at most one
+    value per calendar month) becomes a literal partition filter. A flat table
+    is read whole.
+    """
+    stored = read_table(spark, table_path(root, fact.name), fact.schema)
+    if MONTH_PARTITION not in stored.columns:
+        return _declared(stored, fact.name)
+    months = [r[0] for r in fact.rows(batch).select(month_of_key().alias("m")).distinct().collect()]
+    wanted = F.col(MONTH_PARTITION).isin([m for m in months if m is not None])
+    if None in months:
+        wanted = wanted | F.col(MONTH_PARTITION).isNull()
+    return _declared(stored.where(wanted), fact.name)
 
 
-def create_tables(spark: SparkSession, root: str) -> list[str]:
+def create_tables(spark: SparkSession, root: str, skip: set[str] | frozenset[str] = frozenset()) -> list[str]:
     """Create every missing star, quarantine and control table (empty, with its schema)."""
     return [name for name, schema in TABLE_SCHEMAS.items()
-            if create_if_missing(spark, table_path(root, name), schema)]
+            if name not in skip and create_if_missing(spark, table_path(root, name), schema)]
 
 
 def load_warehouse(spark: SparkSession, lake_uri: str, root: str, process: str = MAIN_PROCESS,
                    key_mode: str = "hash", run_time: dt.datetime | None = None,
-                   after_write: Callable[[str, int], None] | None = None) -> dict[str, int]:
+                   after_write: Callable[[str, int], None] | None = None,
+                   partition_facts: bool = False) -> dict[str, int]:
     """Load the lake's new files into the warehouse at ``root``; returns rows added per table.
 
     ``after_write(table, rows)`` is called after every append, for progress
-    reporting; an exception it raises stops the load there.
+    reporting; an exception it raises stops the load there. With
+    ``partition_facts`` new facts are written partitioned by the month of
+    their date key (choose it when the fact tables are created; a table keeps
+    one layout), so later loads read only the months they touch.
     """
     mark = control.mark_micros(read_stored(spark, root, "control_log"), process)
     scan = lake.scan_lake(spark, lake_uri, newer_than_micros=mark)
-    return load_scan(spark, scan, root, process, key_mode, run_time, after_write)
+    return load_scan(spark, scan, root, process, key_mode, run_time, after_write, partition_facts)
 
 
 def load_scan(spark: SparkSession, scan: DataFrame, root: str, process: str = MAIN_PROCESS,
               key_mode: str = "hash", run_time: dt.datetime | None = None,
-              after_write: Callable[[str, int], None] | None = None) -> dict[str, int]:
+              after_write: Callable[[str, int], None] | None = None,
+              partition_facts: bool = False) -> dict[str, int]:
     """Load one parsed batch (rows of ``lake.scan_lake``'s layout) into the warehouse.
 
     The batch must be materialised (checkpointed or written), so that its
@@ -82,8 +118,8 @@ def load_scan(spark: SparkSession, scan: DataFrame, root: str, process: str = MA
     when = run_time or dt.datetime.now(dt.timezone.utc)
     now = F.timestamp_micros(F.lit(int(when.timestamp() * 1_000_000)))
 
-    def write(name: str, rows: DataFrame) -> None:
-        counts[name] = append_if_nonempty(rows, table_path(root, name))
+    def write(name: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
+        counts[name] = append_if_nonempty(rows, table_path(root, name), partition_by)
         if after_write is not None:
             after_write(name, counts[name])
 
@@ -98,21 +134,28 @@ def load_scan(spark: SparkSession, scan: DataFrame, root: str, process: str = MA
 
     dims = {spec.name: read_stored(spark, root, spec.name) for spec in DIMENSIONS}
     for fact in FACTS:
-        write(fact.name, loads.fact_new_rows(fact, batch, dims, read_stored(spark, root, fact.name),
-                                             key_mode=key_mode))
+        new = loads.fact_new_rows(fact, batch, dims, stored_facts_for(spark, root, fact, batch),
+                                  key_mode=key_mode)
+        if partition_facts:
+            write(fact.name, new.withColumn(MONTH_PARTITION, month_of_key()), [MONTH_PARTITION])
+        else:
+            write(fact.name, new)
 
     write("control_log", control.control_row(scan, process, now))
     return counts
 
 
 def backfill_warehouse(spark: SparkSession, lake_uri: str, root: str, process: str = MAIN_PROCESS,
-                       key_mode: str = "hash") -> dict[str, int]:
+                       key_mode: str = "hash", partition_facts: bool = False) -> dict[str, int]:
     """Build the star from every lake file, creating any missing table first.
 
     With no control log the mark is 1900-01-01, so every file forms one batch.
+    A partitioned fact table is left for the load to create, since an empty
+    flat table would fix its layout.
     """
-    create_tables(spark, root)
-    return load_warehouse(spark, lake_uri, root, process, key_mode)
+    skip = {f.name for f in FACTS} if partition_facts else set()
+    create_tables(spark, root, skip)
+    return load_warehouse(spark, lake_uri, root, process, key_mode, partition_facts=partition_facts)
 
 
 # --- single-table loads ---------------------------------------------------------

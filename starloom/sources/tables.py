@@ -45,7 +45,7 @@ def create_if_missing(spark: SparkSession, uri: str, schema: T.StructType) -> bo
         return True
 
 
-def append_if_nonempty(df: DataFrame, uri: str) -> int:
+def append_if_nonempty(df: DataFrame, uri: str, partition_by: list[str] | None = None) -> int:
     """Append the rows when there are any, without computing them twice.
 
     The rows are checkpointed first: the count and the write then read the
@@ -55,5 +55,8 @@ def append_if_nonempty(df: DataFrame, uri: str) -> int:
     rows = df.checkpoint()
     n = rows.count()
     if n:
-        rows.write.mode("append").parquet(uri)
+        writer = rows.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(uri)
     return n

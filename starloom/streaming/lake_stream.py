@@ -76,7 +76,8 @@ def landed_rows(spark: SparkSession, landing_uri: str) -> DataFrame:
 
 def stream_load(spark: SparkSession, lake_uri: str, root: str, state_uri: str,
                 process: str = STREAM_PROCESS, key_mode: str = "hash",
-                max_files_per_trigger: int | None = None) -> dict[str, int]:
+                max_files_per_trigger: int | None = None,
+                partition_facts: bool = False) -> dict[str, int]:
     """Stream newly arrived lake files into the warehouse at ``root``; returns rows added per table.
 
     ``state_uri`` holds the stream's checkpoint, the landing table and the
@@ -93,7 +94,8 @@ def stream_load(spark: SparkSession, lake_uri: str, root: str, state_uri: str,
     batch = (landed_rows(spark, landing)
              .join(loaded, list(lake.FILE_COLS), "left_anti")
              .checkpoint())
-    counts = warehouse.load_scan(spark, batch, root, process, key_mode)
+    counts = warehouse.load_scan(spark, batch, root, process, key_mode,
+                                 partition_facts=partition_facts)
     files = batch.select(*lake.FILE_COLS).distinct()
     files.write.mode("append").parquet(ledger_uri)
     return counts

@@ -181,3 +181,41 @@ def test_command_line(spark, scratch):
     found = run(spark, _parser().parse_args(["check", "--warehouse", root]))
     # J5 and its application fall after the calendar's last day: one orphan time key per fact table.
     assert found["foreign_key"] == 2 and found["primary_key"] == 0
+
+
+def test_month_partitioned_facts(spark, scratch):
+    lake, root = os.path.join(scratch, "lake"), os.path.join(scratch, "wh")
+    write_file(lake, "raw/batch1.json", BATCH1, BATCH1_TIME)
+    warehouse.load_warehouse(spark, lake, root, partition_facts=True)
+    write_file(lake, "raw/batch2.json", BATCH2, BATCH2_TIME)
+    warehouse.load_warehouse(spark, lake, root, partition_facts=True)
+    again = warehouse.load_warehouse(spark, lake, root, partition_facts=True)
+    assert all(n == 0 for n in again.values())
+    after = stored_counts(spark, root)
+    for t in TABLES:
+        assert after[t] == EXPECTED[t][2], t
+    months = sorted(d for d in os.listdir(os.path.join(root, "fact_job_post")) if d.startswith("time_month="))
+    assert months == ["time_month=200912", "time_month=201001", "time_month=202002",
+                      "time_month=202101"]
+    assert warehouse.read_stored(spark, root, "fact_job_post").columns == \
+        warehouse.TABLE_SCHEMAS["fact_job_post"].fieldNames()
+    # A batch dated in one month reads only that month's stored facts.
+    from starloom.plans.model import FACT_JOB_POST
+    from starloom.sources import lake as lake_source
+    batch = lake_source.valid_records(lake_source.scan_lake(spark, os.path.join(scratch, "lake")))
+    j7 = batch.where("id = 'J7'")
+    plan = warehouse.stored_facts_for(spark, root, FACT_JOB_POST, j7)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(time_month" in plan and "202101" in plan
+    # January 2021 holds J5 (20210102) and J7 (20210101).
+    assert sorted(r.job_id for r in warehouse.stored_facts_for(spark, root, FACT_JOB_POST, j7).collect()) \
+        == ["J5", "J7"]
+
+
+def test_partitioned_backfill(spark, scratch):
+    lake, root = os.path.join(scratch, "lake"), os.path.join(scratch, "wh")
+    write_file(lake, "raw/batch1.json", BATCH1, BATCH1_TIME)
+    write_file(lake, "raw/batch2.json", BATCH2, BATCH2_TIME)
+    counts = warehouse.backfill_warehouse(spark, lake, root, partition_facts=True)
+    assert counts["fact_job_post"] == 6 and counts["fact_job_applicant"] == 4
+    assert any(d.startswith("time_month=") for d in os.listdir(os.path.join(root, "fact_job_applicant")))
