@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.dates import date_key
+from ..functions.dates import date_key, utc_day_number
 from ..plans import warehouse
 from ..sources import control, lake
 from ..sources.tables import read_table, table_path
@@ -32,8 +32,15 @@ STREAM_PROCESS = "job_postings_dw_stream"
 # Files older than this, relative to the newest file seen, are still taken.
 MAX_FILE_AGE = "36500d"
 
+# Landed rows carry the time of the micro-batch that landed them (recorded in
+# the stream's offset log, so a retried batch keeps it) and its UTC day number,
+# by which the landing table is partitioned.
+LANDED_AT = "landed_at"
+LANDED_DAY = "landed_day"
+
 LEDGER_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()),
-                              T.StructField("file_modification_time", T.TimestampType())])
+                              T.StructField("file_modification_time", T.TimestampType()),
+                              T.StructField(LANDED_AT, T.TimestampType())])
 
 
 def raw_stream(spark: SparkSession, lake_uri: str, newer_than_micros: int | None = None,
@@ -52,7 +59,8 @@ def raw_stream(spark: SparkSession, lake_uri: str, newer_than_micros: int | None
                      F.col("_metadata.file_modification_time").alias("file_modification_time"))
     if newer_than_micros is not None:
         out = out.where(F.col("file_modification_time") > control.micros_literal(newer_than_micros))
-    return out
+    landed = F.current_timestamp()
+    return out.select("*", landed.alias(LANDED_AT), utc_day_number(landed).alias(LANDED_DAY))
 
 
 def land_raw(spark: SparkSession, lake_uri: str, landing_uri: str, checkpoint_uri: str,
@@ -61,6 +69,7 @@ def land_raw(spark: SparkSession, lake_uri: str, landing_uri: str, checkpoint_ur
     """Land every not-yet-taken lake file in the landing table, then stop."""
     query = (raw_stream(spark, lake_uri, newer_than_micros, max_files_per_trigger)
              .writeStream.format("parquet")
+             .partitionBy(LANDED_DAY)
              .option("path", landing_uri)
              .option("checkpointLocation", checkpoint_uri)
              .trigger(availableNow=True)
@@ -68,10 +77,20 @@ def land_raw(spark: SparkSession, lake_uri: str, landing_uri: str, checkpoint_ur
     query.awaitTermination()
 
 
-def landed_rows(spark: SparkSession, landing_uri: str) -> DataFrame:
-    """The landing table (empty before the first landing)."""
-    return read_table(spark, landing_uri, T.StructType(
-        lake.lake_schema().fields + list(LEDGER_SCHEMA.fields)))
+def landed_rows(spark: SparkSession, landing_uri: str, after_micros: int | None = None) -> DataFrame:
+    """The landing table (empty before the first landing), optionally only rows landed after an instant.
+
+    The day partition of the instant bounds what is listed and read; the exact
+    time comparison then drops the earlier rows of that day.
+    """
+    rows = read_table(spark, landing_uri, T.StructType(
+        lake.lake_schema().fields + list(LEDGER_SCHEMA.fields)
+        + [T.StructField(LANDED_DAY, T.IntegerType())]))
+    if after_micros is None:
+        return rows
+    day = after_micros // (86_400 * 1_000_000)
+    return rows.where((F.col(LANDED_DAY) >= F.lit(day))
+                      & (F.col(LANDED_AT) > control.micros_literal(after_micros)))
 
 
 def stream_load(spark: SparkSession, lake_uri: str, root: str, state_uri: str,
@@ -91,12 +110,13 @@ def stream_load(spark: SparkSession, lake_uri: str, root: str, state_uri: str,
              max_files_per_trigger)
 
     loaded = read_table(spark, ledger_uri, LEDGER_SCHEMA)
-    batch = (landed_rows(spark, landing)
-             .join(loaded, list(lake.FILE_COLS), "left_anti")
+    last = loaded.agg(F.max(F.unix_micros(LANDED_AT)).alias("m")).first()["m"]
+    batch = (landed_rows(spark, landing, last)
+             .join(loaded.select(*lake.FILE_COLS), list(lake.FILE_COLS), "left_anti")
              .checkpoint())
     counts = warehouse.load_scan(spark, batch, root, process, key_mode,
                                  partition_facts=partition_facts)
-    files = batch.select(*lake.FILE_COLS).distinct()
+    files = batch.groupBy(*lake.FILE_COLS).agg(F.max(LANDED_AT).alias(LANDED_AT))
     files.write.mode("append").parquet(ledger_uri)
     return counts
 

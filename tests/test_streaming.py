@@ -93,3 +93,21 @@ def test_running_reports(spark, data_dir, scratch):
     again = lake_stream.first_deliveries(spark, arrivals, schema, os.path.join(scratch, "out"),
                                          os.path.join(scratch, "c2"))
     assert again.count() == len(first)
+
+
+def test_stream_load_reads_only_new_landings(spark, scratch):
+    lake_root = os.path.join(scratch, "lake")
+    root, state = os.path.join(scratch, "wh"), os.path.join(scratch, "state")
+    write_file(lake_root, "raw/b1.json", BATCH1, BATCH1_TIME)
+    first = lake_stream.stream_load(spark, lake_root, root, state)
+    assert first["fact_job_post"] == 5
+    write_file(lake_root, "raw/b2.json", BATCH2, BATCH2_TIME)
+    second = lake_stream.stream_load(spark, lake_root, root, state)
+    assert second["fact_job_post"] == 1 and second["quarantine"] == 0
+    ledger = spark.read.parquet(os.path.join(state, "loaded_files"))
+    last = ledger.agg({"landed_at": "max"}).first()[0]
+    newer = lake_stream.landed_rows(spark, os.path.join(state, "landing"),
+                                    int(last.timestamp() * 1_000_000))
+    assert newer.count() == 0
+    plan = newer._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(landed_day" in plan
