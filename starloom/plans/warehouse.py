@@ -123,9 +123,12 @@ def load_scan(spark: SparkSession, scan: DataFrame, root: str, process: str = MA
         if after_write is not None:
             after_write(name, counts[name])
 
-    bad = lake.not_yet_quarantined(lake.quarantine_rows(scan, process, now),
-                                   read_stored(spark, root, "quarantine"))
-    write("quarantine", bad)
+    # Only quarantined files at least as new as the batch's oldest file can be
+    # the batch's own files; the bound is pushed to the quarantine scan.
+    oldest = scan.agg(F.min(F.unix_micros("file_modification_time")).alias("m")).first()["m"]
+    known = read_stored(spark, root, "quarantine").where(
+        F.col("file_modification_time") >= control.micros_literal(oldest))
+    write("quarantine", lake.not_yet_quarantined(lake.quarantine_rows(scan, process, now), known))
 
     batch = lake.valid_records(scan)
     for spec in DIMENSIONS:
