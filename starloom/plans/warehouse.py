@@ -187,8 +187,12 @@ def load_fact(spark: SparkSession, spec: FactSpec, batch: DataFrame, root: str,
 
 
 def rewrite_table(df: DataFrame, uri: str) -> DataFrame:
-    """Write a new version of a table (for example, collapsed to its grain) and read it back."""
-    df.write.mode("overwrite").parquet(uri)
+    """Write a new version of a table (for example, collapsed to its grain) to a new location.
+
+    The location must not exist yet: nothing already stored is replaced, so
+    the old version stays readable until the caller switches to the new one.
+    """
+    df.write.mode("errorifexists").parquet(uri)
     return df.sparkSession.read.parquet(uri)
 
 
@@ -271,11 +275,12 @@ def upsert_current_postings(spark: SparkSession, batch: DataFrame, current_uri:
                             out_uri: str) -> DataFrame:
     """Write the upserted current-postings table to ``out_uri`` and read it back.
 
-    Parquet files cannot be rewritten while being read, so an existing table
-    is upserted into a new location (``out_uri`` must then differ).
+    Parquet files cannot be rewritten while being read, so the upsert is
+    written as a new version at a location that does not exist yet; the first
+    version may use the same location as the (still absent) current table.
     """
     current = read_table(spark, current_uri, CURRENT_SCHEMA)
     if out_uri == current_uri and not current.isEmpty():
         raise ValueError("upsert an existing table into a new location")
-    merge_current_postings(current, batch).write.mode("overwrite").parquet(out_uri)
+    merge_current_postings(current, batch).write.mode("errorifexists").parquet(out_uri)
     return spark.read.parquet(out_uri)

@@ -81,12 +81,26 @@ def publish_star(spark: SparkSession, locations: dict[str, str], database: str)
         comments = COLUMN_COMMENTS[name]
         cols = ",\n  ".join(f"`{f.name}` {f.dataType.simpleString()} COMMENT {_quote(comments[f.name])}"
                            for f in STAR_SCHEMAS[name].fields)
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+        _unregister_external(spark, database, name)
         spark.sql(f"CREATE TABLE `{database}`.`{name}` (\n  {cols}\n) USING parquet "
                   f"LOCATION {_quote(locations[name])}")
     return describe_star(spark, database, [n for n in STAR_TABLES if n in locations])
 
 
+def _unregister_external(spark: SparkSession, database: str, name: str) -> None:
+    """Forget an earlier registration so the table can point at new files.
+
+    Only tables over external files are dropped, which removes their catalog
+    entry and leaves the files; a managed table of that name is an error.
+    """
+    if not spark.catalog.tableExists(name, database):
+        return
+    kind = spark.catalog.getTable(f"{database}.{name}").tableType
+    if kind != "EXTERNAL":
+        raise ValueError(f"{database}.{name} exists and is not an external table")
+    spark.sql(f"DROP TABLE `{database}`.`{name}`")
+
+
 def describe_star(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
     """``(table_name, column_name, data_type, comment)`` of registered tables, from the catalog."""
     rows = [(t, c.name, c.dataType, c.description)

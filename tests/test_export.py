@@ -29,3 +29,22 @@ def test_export_frames_shape(spark, data_dir, scratch):
     assert jdbc.serving_type("id_dim_time", T.StringType()) == "VARCHAR(8)"
     assert jdbc.serving_type("id_dim_applicant", T.StringType()) == "VARCHAR(50)"
     assert jdbc.serving_type("skills", T.ArrayType(T.StringType())).startswith("VARCHAR")
+
+
+def test_catalog_publish_registers_in_place(spark, data_dir):
+    from starloom import jobs
+
+    folder = os.path.join(data_dir, "odd")
+    first = jobs.catalog_publish(spark, folder, "starloom_test_star")
+    again = jobs.catalog_publish(spark, folder, "starloom_test_star").collect()
+    assert first.count() == len(again) == 34
+    assert all(r.comment for r in again)
+    assert {r.data_type for r in again} == {"string", "date", "int", "bigint", "array<string>"}
+    stored = spark.read.parquet(os.path.join(folder, "wh_fact_job_post.parquet"))
+    assert spark.table("starloom_test_star.fact_job_post").count() == stored.count()
+    spark.sql("CREATE TABLE starloom_test_star.dim_time_managed (x int) USING parquet")
+    from starloom.sources.catalog import _unregister_external
+    import pytest
+    with pytest.raises(ValueError):
+        _unregister_external(spark, "starloom_test_star", "dim_time_managed")
+    spark.sql("DROP TABLE starloom_test_star.dim_time_managed")
