@@ -157,6 +157,7 @@ def incremental_batch(spark: SparkSession, root: str, process: str = MAIN_PROCES
 
 
 def incremental_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Landed postings rows (id and file) from files strictly newer than the main load's mark."""
     return incremental_batch(spark, root).select("id", "source_file", "file_modification_time")
 
 
@@ -173,18 +174,22 @@ def _dim_new(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def dim_company_new(spark: SparkSession, root: str) -> DataFrame:
+    """New company members of the postings batch, keyed, that the stored dimension lacks."""
     return _dim_new(spark, root, "dim_company")
 
 
 def dim_job_info_new(spark: SparkSession, root: str) -> DataFrame:
+    """New (title, sorted benefits) members of the postings batch, keyed."""
     return _dim_new(spark, root, "dim_job_info")
 
 
 def dim_job_post_status_new(spark: SparkSession, root: str) -> DataFrame:
+    """New raw status values (NULL included) of the postings batch, keyed."""
     return _dim_new(spark, root, "dim_job_post_status")
 
 
 def dim_applicant_new(spark: SparkSession, root: str) -> DataFrame:
+    """New normalised applicant members (dated elements only) of the postings batch, keyed."""
     return _dim_new(spark, root, "dim_applicant")
 
 
@@ -205,10 +210,12 @@ def _fact_new(spark: SparkSession, root: str, spec) -> DataFrame:
 
 
 def fact_job_post_new(spark: SparkSession, root: str) -> DataFrame:
+    """New post facts of the postings batch, one per grain not already stored."""
     return _fact_new(spark, root, FACT_JOB_POST)
 
 
 def fact_job_applicant_new(spark: SparkSession, root: str) -> DataFrame:
+    """New application facts of the postings batch, one per grain not already stored."""
     return _fact_new(spark, root, FACT_JOB_APPLICANT)
 
 

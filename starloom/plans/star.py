@@ -141,10 +141,12 @@ def collapse_application_facts(fact: DataFrame) -> DataFrame:
 # --- integrity checks ---------------------------------------------------------
 
 def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
+    """NULL count of every column of every star table (all are NOT NULL when served)."""
     return checks.null_counts(tables)
 
 
 def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
+    """Repeated or NULL values of each star table's primary key (its first column)."""
     return checks.primary_key_violations(tables)
 
 
