@@ -35,6 +35,16 @@ def sort_items(col: Column | str) -> Column:
     return F.array_sort(_col(col))
 
 
+def sort_items_nulls_first(col: Column | str) -> Column:
+    """Sort an array ascending with NULL items first (``sort_array``).
+
+    Kept for reading tables written with this order; a key built from one
+    order never matches a key built from the other when an item is NULL, so
+    the loaders always use :func:`sort_items`.
+    """
+    return F.sort_array(_col(col), asc=True)
+
+
 def trimmed_lower(col: Column | str) -> Column:
     """Strip surrounding spaces and lower-case, for spotting spelling variants."""
     return F.lower(F.trim(_col(col)))

@@ -16,10 +16,17 @@ from pyspark.sql import types as T
 from ..functions.text import sort_items
 
 
-def null_safe_match(left: str, right: str, cols: tuple[str, ...] | list[str]) -> Column:
-    """``left.c <=> right.c`` for every column, joined with AND."""
-    return reduce(lambda a, b: a & b,
-                  [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols])
+def null_safe_match(left: str, right: str, cols: tuple[str, ...] | list[str],
+                    null_safe: bool = True) -> Column:
+    """``left.c <=> right.c`` for every column, joined with AND.
+
+    With ``null_safe=False`` plain ``=`` is used, under which a member with a
+    NULL attribute matches nothing.
+    """
+    def eq(c: str) -> Column:
+        a, b = F.col(f"{left}.{c}"), F.col(f"{right}.{c}")
+        return a.eqNullSafe(b) if null_safe else a == b
+    return reduce(lambda x, y: x & y, [eq(c) for c in cols])
 
 
 def canonical_arrays(df: DataFrame, cols: tuple[str, ...] | list[str]) -> DataFrame:
@@ -37,15 +44,16 @@ def distinct_members(members: DataFrame, natural_key: tuple[str, ...]) -> DataFr
     return members.dropDuplicates(list(natural_key))
 
 
-def new_members(members: DataFrame, stored: DataFrame, natural_key: tuple[str, ...]) -> DataFrame:
-    """Distinct batch members equal to no stored member (NULL-safe anti join).
+def new_members(members: DataFrame, stored: DataFrame, natural_key: tuple[str, ...],
+                null_safe: bool = True) -> DataFrame:
+    """Distinct batch members equal to no stored member (NULL-safe anti join by default).
 
     The batch side is de-duplicated first, which also removes key skew: each
     member appears once whatever share of the batch it holds.
     """
     batch = distinct_members(members, natural_key).alias("b")
     known = canonical_arrays(stored.select(*natural_key), natural_key).alias("s")
-    return batch.join(known, null_safe_match("b", "s", natural_key), "left_anti")
+    return batch.join(known, null_safe_match("b", "s", natural_key, null_safe), "left_anti")
 
 
 def symmetric_difference(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -102,3 +102,24 @@ def test_keys_tell_null_positions_apart(spark):
     df = spark.createDataFrame([("a", None), (None, "a"), ("a", "")], "x string, y string")
     keys = [r.k for r in df.select(hash_key("x", "y").alias("k")).collect()]
     assert len(set(keys)) == 3 and all(len(k) == 32 for k in keys)
+
+
+def test_null_safety_and_sort_orders(spark):
+    from starloom.functions.text import sort_items_nulls_first
+    from starloom.operators.lookup import lookup_key
+    from starloom.operators.members import new_members
+
+    # Made-up members, one with a NULL attribute.
+    batch = spark.createDataFrame([("Acme", None), ("Bolt", "Lima")], "company string, city string")
+    dim = spark.createDataFrame([("k1", "Acme", None), ("k2", "Bolt", "Lima")],
+                                "id string, company string, city string")
+    nk = ("company", "city")
+    assert new_members(batch, dim, nk).count() == 0
+    assert [r.company for r in new_members(batch, dim, nk, null_safe=False).collect()] == ["Acme"]
+    safe = {r.company: r.id for r in lookup_key(batch, dim, "id", nk, drop_natural=False).collect()}
+    plain = {r.company: r.id for r in lookup_key(batch, dim, "id", nk, drop_natural=False,
+                                                 null_safe=False).collect()}
+    assert safe == {"Acme": "k1", "Bolt": "k2"} and plain == {"Acme": None, "Bolt": "k2"}
+    arr = spark.createDataFrame([(["b", None, "a"],)], "x array<string>")
+    row = arr.select(sort_items("x").alias("last"), sort_items_nulls_first("x").alias("first")).first()
+    assert row.last == ["a", "b", None] and row.first == [None, "a", "b"]
