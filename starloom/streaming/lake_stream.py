@@ -102,6 +102,12 @@ def stream_load(spark: SparkSession, lake_uri: str, root: str, state_uri: str,
     ``state_uri`` holds the stream's checkpoint, the landing table and the
     ledger of loaded files. Only files newer than the process's control-log
     mark are taken, whatever order they arrive in.
+
+    The file stream lands each micro-batch with its own landing time; the
+    micro-batches are then loaded one after another, each with the batch
+    load's steps (quarantine, dimensions, then facts, then a control-log row)
+    and followed by its ledger entry, so a stop between micro-batches resumes
+    at the next one.
     """
     landing = table_path(state_uri, "landing")
     ledger_uri = table_path(state_uri, "loaded_files")
@@ -111,14 +117,23 @@ def stream_load(spark: SparkSession, lake_uri: str, root: str, state_uri: str,
 
     loaded = read_table(spark, ledger_uri, LEDGER_SCHEMA)
     last = loaded.agg(F.max(F.unix_micros(LANDED_AT)).alias("m")).first()["m"]
-    batch = (landed_rows(spark, landing, last)
-             .join(loaded.select(*lake.FILE_COLS), list(lake.FILE_COLS), "left_anti")
-             .checkpoint())
-    counts = warehouse.load_scan(spark, batch, root, process, key_mode,
-                                 partition_facts=partition_facts)
-    files = batch.groupBy(*lake.FILE_COLS).agg(F.max(LANDED_AT).alias(LANDED_AT))
-    files.write.mode("append").parquet(ledger_uri)
-    return counts
+    stamps = sorted(r[0] for r in landed_rows(spark, landing, last)
+                    .select(F.unix_micros(LANDED_AT)).distinct().collect())
+    totals = {t: 0 for t in warehouse.LOAD_TABLES}
+    for stamp in stamps:
+        batch = (landed_rows(spark, landing, last)
+                 .where(F.unix_micros(LANDED_AT) == F.lit(stamp))
+                 .join(read_table(spark, ledger_uri, LEDGER_SCHEMA).select(*lake.FILE_COLS),
+                       list(lake.FILE_COLS), "left_anti")
+                 .checkpoint())
+        counts = warehouse.load_scan(spark, batch, root, process, key_mode,
+                                     partition_facts=partition_facts)
+        for t, n in counts.items():
+            totals[t] += n
+        files = batch.groupBy(*lake.FILE_COLS).agg(F.max(LANDED_AT).alias(LANDED_AT))
+        files.write.mode("append").parquet(ledger_uri)
+        last = stamp
+    return totals
 
 
 def stream_quarantine(spark: SparkSession, lake_uri: str, quarantine_uri: str,

@@ -25,7 +25,10 @@ def test_stream_load_matches_batch_load(spark, scratch):
     state = os.path.join(scratch, "state")
     streamed = lake_stream.stream_load(spark, lake_root, stream_root, state, max_files_per_trigger=1)
     batched = warehouse.load_warehouse(spark, lake_root, batch_root, lake_stream.STREAM_PROCESS)
-    assert streamed == batched
+    # Every table gets what one batch load appends; the control log gets a row per micro-batch.
+    assert {t: n for t, n in streamed.items() if t != "control_log"} == \
+        {t: n for t, n in batched.items() if t != "control_log"}
+    assert streamed["control_log"] == 2 and batched["control_log"] == 1
     for t in ("dim_company", "dim_applicant", "fact_job_post", "fact_job_applicant"):
         a = warehouse.read_stored(spark, stream_root, t)
         b = warehouse.read_stored(spark, batch_root, t)
@@ -33,9 +36,10 @@ def test_stream_load_matches_batch_load(spark, scratch):
     # A restart from the saved state takes no file twice.
     again = lake_stream.stream_load(spark, lake_root, stream_root, state)
     assert all(n == 0 for n in again.values())
+    # One control-log row per micro-batch (one file each here); the newest is the mark.
     log = warehouse.read_stored(spark, stream_root, "control_log").collect()
-    assert [r.process_name for r in log] == [lake_stream.STREAM_PROCESS]
-    assert log[0].last_data.replace(tzinfo=None) == BATCH2_TIME.replace(tzinfo=None)
+    assert [r.process_name for r in log] == [lake_stream.STREAM_PROCESS] * 2
+    assert max(r.last_data for r in log).replace(tzinfo=None) == BATCH2_TIME.replace(tzinfo=None)
 
 
 def test_stream_quarantine_restarts(spark, scratch):
