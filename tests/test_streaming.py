@@ -3,7 +3,11 @@
 import datetime as dt
 import os
 
+import pyarrow.compute as pq_compute
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from starloom.functions.dates import date_key
 
 from starloom.plans import warehouse
 from starloom.sources import lake
@@ -115,3 +119,28 @@ def test_stream_load_reads_only_new_landings(spark, scratch):
     assert newer.count() == 0
     plan = newer._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(landed_day" in plan
+
+
+def test_daily_counts_restart_without_recounting(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    arrivals = os.path.join(scratch, "arrivals")
+    schema = _arrivals(spark, folder, arrivals)
+    ckpt = os.path.join(scratch, "daily")
+    first = {r.id_dim_time: r.posts for r in
+             lake_stream.daily_post_counts(spark, arrivals, schema, ckpt, "daily_restart").collect()}
+    # A late file arrives: the same rows as one existing file, under a new name.
+    table = pq.read_table(os.path.join(folder, "postings.parquet"))
+    name = table.column("source_file")[0].as_py()
+    part = table.filter(pq_compute.equal(table.column("source_file"), name))
+    late = os.path.join(arrivals, "late", "again.parquet")
+    os.makedirs(os.path.dirname(late))
+    pq.write_table(part, late)
+    again = {r.id_dim_time: r.posts for r in
+             lake_stream.daily_post_counts(spark, arrivals, schema, ckpt, "daily_restart").collect()}
+    extra = spark.createDataFrame(part.to_pylist(), schema).select(
+        date_key(F.col("adverts.publicationDateTime")).alias("k")).collect()
+    added = {}
+    for r in extra:
+        if r.k is not None:
+            added[r.k] = added.get(r.k, 0) + 1
+    assert again == {k: first.get(k, 0) + added.get(k, 0) for k in set(first) | set(added)}
