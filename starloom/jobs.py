@@ -333,3 +333,7 @@ def load_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def status_pivot_by_sector(spark: SparkSession, root: str) -> DataFrame:
     return P.status_pivot_by_sector(_postings(spark, root))
+
+
+def applicant_retention(spark: SparkSession, root: str) -> DataFrame:
+    return P.applicant_retention(_postings(spark, root))

@@ -334,6 +334,27 @@ def talent_pool_components(postings: DataFrame) -> DataFrame:
                                                 F.col("component").alias("pool"), "pool_size")
 
 
+def applicant_retention(postings: DataFrame) -> DataFrame:
+    """Per month of first application: applicant members, and how many applied again later.
+
+    A member's months come from its dated elements with a readable date key.
+    Each member is reduced to its first and last month in one aggregation
+    (combined on the map side), so a member applying very often costs no more
+    than its rows; ``returning`` counts members whose last month is later than
+    their first.
+    """
+    k = date_key(F.col("a.applicationDate"))
+    month = (key_year(k) * 100 + key_month(k)).alias("month")
+    members = (dated_applications(postings).select(*applicant_cols(), month)
+               .where(F.col("month").isNotNull()))
+    spans = members.groupBy(*APPLICANT_MEMBER).agg(F.min("month").alias("first"),
+                                                   F.max("month").alias("last"))
+    return (spans.groupBy((F.col("first") / 100).cast("int").alias("year"),
+                          (F.col("first") % 100).cast("int").alias("month"))
+            .agg(F.count("*").alias("applicants"),
+                 F.count_if(F.col("last") > F.col("first")).alias("returning")))
+
+
 # --- estimates --------------------------------------------------------------
 
 def approx_distinct_applicants_per_company(postings: DataFrame) -> DataFrame:
@@ -558,3 +579,15 @@ SELECT coalesce(sector, 'Unknown') AS sector,
        count(*) FILTER (WHERE adverts.status = 'Deleted') AS deleted,
        count(*) FILTER (WHERE adverts.status IS NULL OR adverts.status NOT IN ('Active', 'Inactive', 'Deleted')) AS other
 FROM postings GROUP BY 1"""
+
+APPLICANT_RETENTION_SQL = f"""
+WITH m AS (
+  SELECT first_name, last_name, age, skills,
+         {Q.year_of(Q.date_key('application_text'))} * 100 + {Q.month_of(Q.date_key('application_text'))} AS month
+  FROM ({Q.APPLICANT_MEMBERS})),
+spans AS (
+  SELECT first_name, last_name, age, skills, min(month) AS first, max(month) AS last
+  FROM m WHERE month IS NOT NULL GROUP BY 1, 2, 3, 4)
+SELECT CAST(first // 100 AS INTEGER) AS year, CAST(first % 100 AS INTEGER) AS month,
+       count(*) AS applicants, count(*) FILTER (WHERE last > first) AS returning
+FROM spans GROUP BY 1, 2"""
