@@ -79,10 +79,11 @@ def key_to_canonical(dim: DataFrame, key: str, natural_key: tuple[str, ...],
                      canonical: str = "canonical_key") -> DataFrame:
     """Map every stored key to its member's canonical key (the member's smallest key).
 
-    Members stored twice under different keys then compare equal by key.
+    Members stored twice under different keys then compare equal by key. A key
+    repeated in the dimension yields repeated rows; callers that need one row
+    per key make their result distinct.
     """
     by_member = Window.partitionBy(*natural_key)
     return (canonical_arrays(dim.select(key, *natural_key), natural_key)
             .select(F.col(key), F.min(key).over(by_member).alias(canonical))
-            .where(F.col(key).isNotNull())
-            .dropDuplicates([key]))
+            .where(F.col(key).isNotNull()))
