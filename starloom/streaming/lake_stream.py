@@ -93,6 +93,26 @@ def landed_rows(spark: SparkSession, landing_uri: str, after_micros: int | None
                       & (F.col(LANDED_AT) > control.micros_literal(after_micros)))
 
 
+_MARK_SCHEMA = T.StructType([T.StructField("mark_micros", T.LongType())])
+
+
+def starting_mark(spark: SparkSession, root: str, state_uri: str, process: str) -> int:
+    """The control-log mark the stream started from, saved with its state.
+
+    A new stream takes the files newer than its process's mark. From then on
+    its own file log decides what is new, so a file arriving late with an
+    older time is still taken (the batch load, which only compares times,
+    would skip it); the saved mark keeps the filter the same on every restart.
+    """
+    uri = table_path(state_uri, "starting_mark")
+    saved = read_table(spark, uri, _MARK_SCHEMA).first()
+    if saved is not None:
+        return int(saved["mark_micros"])
+    mark = control.mark_micros(warehouse.read_stored(spark, root, "control_log"), process)
+    spark.createDataFrame([(mark,)], _MARK_SCHEMA).write.mode("errorifexists").parquet(uri)
+    return mark
+
+
 def stream_load(spark: SparkSession, lake_uri: str, root: str, state_uri: str,
                 process: str = STREAM_PROCESS, key_mode: str = "hash",
                 max_files_per_trigger: int | None = None,
@@ -111,7 +131,7 @@ def stream_load(spark: SparkSession, lake_uri: str, root: str, state_uri: str,
     """
     landing = table_path(state_uri, "landing")
     ledger_uri = table_path(state_uri, "loaded_files")
-    mark = control.mark_micros(warehouse.read_stored(spark, root, "control_log"), process)
+    mark = starting_mark(spark, root, state_uri, process)
     land_raw(spark, lake_uri, landing, table_path(state_uri, "landing_checkpoint"), mark,
              max_files_per_trigger)
 

@@ -140,3 +140,15 @@ def test_daily_counts_restart_without_recounting(spark, data_dir, scratch):
         if r.k is not None:
             added[r.k] = added.get(r.k, 0) + 1
     assert again == {k: first.get(k, 0) + added.get(k, 0) for k in set(first) | set(added)}
+
+
+def test_stream_takes_late_files(spark, scratch):
+    lake_root = os.path.join(scratch, "lake")
+    root, state = os.path.join(scratch, "wh"), os.path.join(scratch, "state")
+    write_file(lake_root, "raw/b2.json", BATCH2, BATCH2_TIME)
+    lake_stream.stream_load(spark, lake_root, root, state)
+    # A file arriving after the run, with the time the log now holds as the mark.
+    write_file(lake_root, "raw/late.json", BATCH1[:2], BATCH2_TIME)
+    late = lake_stream.stream_load(spark, lake_root, root, state)
+    assert late["fact_job_post"] == 1          # J1 is new; J2 was loaded with b2
+    assert warehouse.load_warehouse(spark, lake_root, root, lake_stream.STREAM_PROCESS)["fact_job_post"] == 0
