@@ -81,3 +81,15 @@ def test_corrupt_reasons(spark, scratch):
     write_file(root, "raw/day/odd.json", ODD_LINES, BATCH1_TIME)
     got = {(r.reason, r.records) for r in lake.corrupt_reasons(lake.scan_lake(spark, root)).collect()}
     assert got == {("wrong_type", 1), ("not_an_object", 2), ("array_item", 3), ("malformed", 1)}
+
+
+def test_valid_plus_corrupt_is_every_row(spark, scratch):
+    root = os.path.join(scratch, "lake")
+    write_file(root, "raw/a/odd.json", ODD_LINES, BATCH1_TIME)
+    write_file(root, "raw/b/clean.json", ['{"id":"K1"}', '{"id":"K2"}'], BATCH2_TIME)
+    write_file(root, "raw/c/blank.json", ["", "   ", "[]"], BATCH2_TIME)
+    scan = lake.scan_lake(spark, root)
+    summary = lake.file_summary(scan).collect()
+    assert sum(r.valid_rows + r.corrupt_rows for r in summary) == scan.count()
+    assert {r.source_file for r in summary} == {"raw/a/odd.json", "raw/b/clean.json"}
+    assert lake.valid_records(scan).count() + lake.corrupt_records(scan).count() == scan.count()
