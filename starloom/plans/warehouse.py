@@ -74,7 +74,9 @@ def stored_facts_for(spark: SparkSession, root: str, fact: FactSpec, batch: Data
     if MONTH_PARTITION not in stored.columns:
         return _declared(stored, fact.name)
     months = [r[0] for r in fact.rows(batch).select(month_of_key().alias("m")).distinct().collect()]
-    wanted = F.col(MONTH_PARTITION).isin([m for m in months if m is not None])
+    # Spark may read the partition values as numbers; compare them as text.
+    stored_month = F.col(MONTH_PARTITION).cast("string")
+    wanted = stored_month.isin([m for m in months if m is not None])
     if None in months:
         wanted = wanted | F.col(MONTH_PARTITION).isNull()
     return _declared(stored.where(wanted), fact.name)
