@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ..functions.keys import surrogate_key
 from ..operators.lookup import lookup_key
-from ..operators.members import key_to_canonical, new_members, symmetric_difference
+from ..operators.members import (key_to_canonical, members_of, new_members,
+                                 symmetric_difference)
 from . import sql as Q
 from .model import DIMENSIONS_BY_NAME, DimensionSpec, FactSpec
 
@@ -82,18 +83,24 @@ def fact_new_rows(spec: FactSpec, batch: DataFrame, dims: dict[str, DataFrame],
     rows = spec.rows(batch)
     grains = rows.groupBy(*grain).agg(*aggs) if aggs else rows.select(*grain).distinct()
 
+    # Only members the batch holds matter, for the lookups and for matching
+    # stored facts; every key of such a member is kept, so canonical keys are
+    # the same as over the whole dimension.
+    stored_dims = stored_dims or dims
+    wanted = {d.name: grains.select(*d.natural_key).distinct() for d in dim_specs}
     keyed = grains
     for d in dim_specs:
-        keyed = lookup_key(keyed, dims[d.name], d.key, d.natural_key)
+        keyed = lookup_key(keyed, members_of(dims[d.name], wanted[d.name], d.natural_key),
+                           d.key, d.natural_key)
     dim_keys = [d.key for d in dim_specs]
 
     # Stored grains of the batch's job ids, in canonical keys.
-    stored_dims = stored_dims or dims
     job_ids = keyed.select(F.col("job_id").alias("_job")).distinct()
     known = stored_facts.select("job_id", "id_dim_time", *dim_keys).join(
         job_ids, F.col("job_id").eqNullSafe(F.col("_job")), "left_semi")
     for d in dim_specs:
-        canon = key_to_canonical(stored_dims[d.name], d.key, d.natural_key, "_canon")
+        relevant = members_of(stored_dims[d.name], wanted[d.name], d.natural_key)
+        canon = key_to_canonical(relevant, d.key, d.natural_key, "_canon")
         known = (known.join(canon, d.key, "inner").drop(d.key)
                  .withColumnRenamed("_canon", d.key))
     known = known.select("job_id", "id_dim_time", *dim_keys).distinct().alias("k")
