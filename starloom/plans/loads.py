@@ -88,10 +88,14 @@ def fact_new_rows(spec: FactSpec, batch: DataFrame, dims: dict[str, DataFrame],
     # the same as over the whole dimension.
     stored_dims = stored_dims or dims
     wanted = {d.name: grains.select(*d.natural_key).distinct() for d in dim_specs}
+
+    def relevant(d: DimensionSpec, table: DataFrame) -> DataFrame:
+        # A dimension that stays small whatever the data volume is used whole.
+        return table if d.bounded else members_of(table, wanted[d.name], d.natural_key)
+
     keyed = grains
     for d in dim_specs:
-        keyed = lookup_key(keyed, members_of(dims[d.name], wanted[d.name], d.natural_key),
-                           d.key, d.natural_key)
+        keyed = lookup_key(keyed, relevant(d, dims[d.name]), d.key, d.natural_key)
     dim_keys = [d.key for d in dim_specs]
 
     # Stored grains of the batch's job ids, in canonical keys.
@@ -99,8 +103,7 @@ def fact_new_rows(spec: FactSpec, batch: DataFrame, dims: dict[str, DataFrame],
     known = stored_facts.select("job_id", "id_dim_time", *dim_keys).join(
         job_ids, F.col("job_id").eqNullSafe(F.col("_job")), "left_semi")
     for d in dim_specs:
-        relevant = members_of(stored_dims[d.name], wanted[d.name], d.natural_key)
-        canon = key_to_canonical(relevant, d.key, d.natural_key, "_canon")
+        canon = key_to_canonical(relevant(d, stored_dims[d.name]), d.key, d.natural_key, "_canon")
         known = (known.join(canon, d.key, "inner").drop(d.key)
                  .withColumnRenamed("_canon", d.key))
     known = known.select("job_id", "id_dim_time", *dim_keys).distinct().alias("k")
