@@ -134,3 +134,18 @@ def test_members_of_keeps_every_key_of_wanted_members(spark):
     wanted = spark.createDataFrame([("x", ["b", "a"]), ("y", None)], "t string, l array<string>")
     got = sorted(r.id for r in members_of(dim, wanted, ("t", "l")).collect())
     assert got == ["k1", "k2", "k3"]
+
+
+def test_mark_defaults_for_a_process_without_rows(spark):
+    from starloom.sources import control
+
+    # Made-up control log holding another process and a NULL mark.
+    log = spark.createDataFrame(
+        [("payroll_sync", dt.datetime(2021, 1, 21), dt.datetime(2021, 1, 21)),
+         ("job_postings_dw", dt.datetime(2021, 1, 22), None)],
+        "process_name string, runtime timestamp, last_data timestamp")
+    assert control.mark_micros(log, "job_postings_dw") == control.DEFAULT_MARK_MICROS
+    assert control.mark_micros(log, "Job_Postings_DW") == control.DEFAULT_MARK_MICROS
+    marks = {r.process_name: r.mark for r in control.high_water_marks(log).collect()}
+    assert marks["job_postings_dw"] == dt.datetime(1900, 1, 1)
+    assert marks["payroll_sync"] == dt.datetime(2021, 1, 21)
