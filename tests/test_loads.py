@@ -136,3 +136,31 @@ def test_fact_new_rows(spark, data_dir, tables, spec, sql):
     # Rerun after appending: nothing new.
     again = loads.fact_new_rows(spec, batch, dims, stored_facts.unionByName(new))
     assert again.count() == 0
+
+
+def test_two_batches_equal_one(spark, data_dir):
+    """Members and fact grains do not depend on how postings are split into batches."""
+    folder = os.path.join(data_dir, "odd")
+    postings = jobs.table(spark, folder, "postings")
+    first = postings.where(F.xxhash64("source_file") % 2 == 0)
+    second = postings.where(F.xxhash64("source_file") % 2 != 0)
+    empty = {n: spark.createDataFrame([], s.schema) for n, s in DIMENSIONS_BY_NAME.items()}
+
+    def load(batches):
+        dims = dict(empty)
+        facts = {f.name: spark.createDataFrame([], f.schema) for f in (FACT_JOB_POST, FACT_JOB_APPLICANT)}
+        for batch in batches:
+            dims = {n: d.checkpoint() for n, d in jobs.dims_after_batch(batch, dims).items()}
+            for f in (FACT_JOB_POST, FACT_JOB_APPLICANT):
+                new = loads.fact_new_rows(f, batch, dims, facts[f.name])
+                facts[f.name] = facts[f.name].unionByName(new).checkpoint()
+        return dims, facts
+
+    split_dims, split_facts = load([first, second])
+    whole_dims, whole_facts = load([postings])
+    for name, spec in DIMENSIONS_BY_NAME.items():
+        cols = [c for c in spec.columns]
+        assert spark_rows(split_dims[name].select(*cols)) == spark_rows(whole_dims[name].select(*cols)), name
+    for f in (FACT_JOB_POST, FACT_JOB_APPLICANT):
+        grain = [c for c in f.schema.fieldNames() if c not in (f.key, "active_days")]
+        assert spark_rows(split_facts[f.name].select(*grain)) == spark_rows(whole_facts[f.name].select(*grain))
