@@ -61,12 +61,17 @@ def test_row_and_item_order_change_nothing(spark, data_dir):
                 .withColumn("applicants", F.transform("applicants", lambda a: a.withField(
                     "skills", F.reverse(a["skills"]))))
                 .orderBy(F.rand(7)).unionByName(batch.limit(50)))
-    for name in ("dim_job_info", "dim_applicant"):
-        spec = DIMENSIONS_BY_NAME[name]
-        stored = jobs.table(spark, folder, "wh_" + name)
-        a = loads.dimension_new_rows(spec, batch, stored)
-        b = loads.dimension_new_rows(spec, shuffled, stored)
-        assert spark_rows(a) == spark_rows(b)
+    stored = {name: jobs.table(spark, folder, "wh_" + name) for name in DIMENSIONS_BY_NAME}
+    for name, spec in DIMENSIONS_BY_NAME.items():
+        a = loads.dimension_new_rows(spec, batch, stored[name])
+        b = loads.dimension_new_rows(spec, shuffled, stored[name])
+        assert spark_rows(a) == spark_rows(b), name
+    dims = {n: d.checkpoint() for n, d in jobs.dims_after_batch(batch, stored).items()}
+    for f in (FACT_JOB_POST, FACT_JOB_APPLICANT):
+        facts = jobs.table(spark, folder, "wh_" + f.name)
+        a = loads.fact_new_rows(f, batch, dims, facts)
+        b = loads.fact_new_rows(f, shuffled, dims, facts)
+        assert spark_rows(a) == spark_rows(b), f.name
 
 
 STORED_POST_MEMBERS = f"""
