@@ -12,20 +12,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+# Errors that mean "no table here yet": a missing folder, or one without data files.
+_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_table(spark: SparkSession, uri: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet table; a missing or empty location reads as no rows.
+    """Read a Parquet table; with a schema, a missing or empty location reads as no rows.
 
     With a schema the stored files are read under it (columns by name), which
-    is how dimensions are read; without one the files' own schema is used.
+    is how dimensions are read; without one the files' own schema is used and
+    a missing table is an error. Any other error is raised.
     """
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(uri)
     except AnalysisException as err:
-        missing = getattr(err, "getCondition", lambda: None)() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-        if not missing and "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        if schema is None:
+        if schema is None or err.getCondition() not in _NO_TABLE:
             raise
         return spark.createDataFrame([], schema)
 
@@ -40,7 +42,9 @@ def create_if_missing(spark: SparkSession, uri: str, schema: T.StructType) -> bo
     try:
         spark.read.parquet(uri)
         return False
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() not in _NO_TABLE:
+            raise
         spark.createDataFrame([], schema).write.mode("append").parquet(uri)
         return True
 
