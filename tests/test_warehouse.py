@@ -181,6 +181,9 @@ def test_command_line(spark, scratch):
     found = run(spark, _parser().parse_args(["check", "--warehouse", root]))
     # J5 and its application fall after the calendar's last day: one orphan time key per fact table.
     assert found["foreign_key"] == 2 and found["primary_key"] == 0
+    columns = run(spark, _parser().parse_args(["publish", "--warehouse", root, "--database", "cli_star"]))
+    assert len(columns) == 34
+    assert spark.table("cli_star.fact_job_post").count() == 5
 
 
 def test_month_partitioned_facts(spark, scratch):
