@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings, strategies as st
 
 from starloom import jobs
 from starloom.operators.components import connected_components
@@ -126,3 +127,20 @@ def test_current_state_and_status_changes(spark, data_dir, tables):
         assert c.statuses == len(statuses)
         assert c.first_status in {r[3] for r in rs if r[2] == first}
         assert c.last_status in {r[3] for r in rs if r[2] == last}
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 25), st.one_of(st.none(), st.integers(0, 12))),
+                min_size=1, max_size=40))
+def test_components_match_union_find_on_random_graphs(spark, edges):
+    rows = [(f"n{a:02d}", None if v is None else f"v{v}") for a, v in edges]
+    got = {r.node: r.component for r in
+           connected_components(spark.createDataFrame(rows, "node string, via string")).collect()}
+    by_via = defaultdict(list)
+    for node, via in rows:
+        if via is not None:
+            by_via[via].append(node)
+    pairs = [(n, n) for n, _ in rows]
+    for nodes in by_via.values():
+        pairs += [(nodes[0], other) for other in nodes[1:]]
+    assert got == _union_find(pairs)
