@@ -222,3 +222,18 @@ def test_partitioned_backfill(spark, scratch):
     counts = warehouse.backfill_warehouse(spark, lake, root, partition_facts=True)
     assert counts["fact_job_post"] == 6 and counts["fact_job_applicant"] == 4
     assert any(d.startswith("time_month=") for d in os.listdir(os.path.join(root, "fact_job_applicant")))
+
+
+def test_uuid_keys_load_the_same_rows(spark, scratch):
+    lake, root = os.path.join(scratch, "lake"), os.path.join(scratch, "wh")
+    write_file(lake, "raw/batch1.json", BATCH1, BATCH1_TIME)
+    write_file(lake, "raw/batch2.json", BATCH2, BATCH2_TIME)
+    first = warehouse.load_warehouse(spark, lake, root, key_mode="uuid")
+    assert first["dim_company"] == 3 and first["fact_job_post"] == 6 and first["fact_job_applicant"] == 4
+    keys = [r.id_dim_company for r in warehouse.read_stored(spark, root, "dim_company").collect()]
+    assert all(len(k) == 36 and k.count("-") == 4 for k in keys)
+    # A retry from a lost mark must not add members or facts under new random keys.
+    again = warehouse.load_warehouse(spark, lake, root, process="another_process", key_mode="uuid")
+    assert again["dim_company"] == 0 and again["fact_job_post"] == 0 and again["fact_job_applicant"] == 0
+    facts = warehouse.read_stored(spark, root, "fact_job_post")
+    assert facts.join(warehouse.read_stored(spark, root, "dim_company"), "id_dim_company", "left_anti").count() == 0
