@@ -2,13 +2,14 @@
 
 import math
 import os
+import random
 from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings, strategies as st
 
 from starloom import jobs
-from starloom.operators.components import connected_components
+from starloom.operators.components import _contract, connected_components
 from starloom.plans import sql as Q
 
 from .compare import duck
@@ -51,14 +52,21 @@ def test_talent_pools_match_union_find(spark, data_dir, tables):
     assert got == {j: (root, sizes[root]) for j, root in want.items()}
 
 
-def test_components_of_a_long_chain(spark):
-    # A path of 40 nodes linked through 39 shared values, plus a lone node.
-    edges = [(f"n{i:02d}", f"v{i}") for i in range(39)] + [(f"n{i + 1:02d}", f"v{i}") for i in range(39)]
-    edges.append(("z", None))
+def test_components_of_a_long_shuffled_chain(spark):
+    # A path of 1,000 nodes whose ids are in no order along it, plus a lone node.
+    ids = list(range(1000))
+    random.Random(7).shuffle(ids)
+    edges = [(f"n{ids[i + d]:03d}", f"v{i}") for i in range(999) for d in (0, 1)] + [("z", None)]
     df = spark.createDataFrame(edges, "node string, via string")
     got = {r.node: r.component for r in connected_components(df).collect()}
-    assert set(got) == {f"n{i:02d}" for i in range(40)} | {"z"}
-    assert all(c == "n00" for n, c in got.items() if n != "z") and got["z"] == "z"
+    assert got == {f"n{i:03d}": "n000" for i in ids} | {"z": "z"}
+
+
+def test_component_rounds_grow_with_the_logarithm(spark):
+    chain = spark.range(1, 2000).selectExpr("id AS src", "id - 1 AS dst")
+    star = spark.range(1, 2000).selectExpr("id AS src", "0L AS dst")
+    assert _contract(chain, "src", "dst")[1] <= 12
+    assert _contract(star, "src", "dst")[1] <= 3
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
