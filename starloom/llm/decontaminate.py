@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import written
+from .shared import id_side, written
 
 WIDTH = 5
 BLOCKS, BLOCK_BITS = 16, 4
@@ -130,8 +130,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The documents that contain no benchmark item, whole rows as they came."""
-    matches = written(benchmark_matches(docs, benchmark, threshold), "benchmark-matches")
-    return docs.join(matches.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaked = id_side(benchmark_matches(docs, benchmark, threshold).select("doc_id"))
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import link_components
-from .shared import written
+from .shared import id_side, written
 from .shingles import WordHasher, mix, shingle_sets
 
 BANDS, ROWS = 24, 5
@@ -140,7 +140,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
                       .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "classes")
     pairs = written(candidate_pairs(classes, percent), "candidates")
 
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
+    wanted = id_side(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")))
     full = written(texts.join(wanted, "doc_id", "left_semi"), "candidate-texts")
     linked = (pairs.join(full.select(F.col("doc_id").alias("src"), F.col("text").alias("src_text")), "src")
               .join(full.select(F.col("doc_id").alias("dst"), F.col("text").alias("dst_text")), "dst")
@@ -163,7 +163,7 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Rows repeating both doc_id and text are one document: one of them stays.
     """
     found = written(near_duplicates(docs, percent), "near-duplicates")
-    rest = docs.join(found.where("NOT kept").select("doc_id").distinct(), "doc_id", "left_anti")
+    rest = docs.join(id_side(found.where("NOT kept").select("doc_id")), "doc_id", "left_anti")
     repeated = (found.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
                 .select("doc_id"))
     if repeated.isEmpty():

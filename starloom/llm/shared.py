@@ -40,3 +40,13 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
         return df
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000))
                     < int(1_000_000 * rows / total))
+
+
+#: Ids sent whole to every executor, at most (8 bytes each, about 40 MB as a hash table).
+BROADCAST_IDS = 1_000_000
+
+
+def id_side(ids: DataFrame) -> DataFrame:
+    """Distinct ids to filter large rows by: broadcast when counted to be few, else joined by a shuffle."""
+    ids = written(ids.distinct(), "ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
