@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Earliest and latest instants whose UTC year lies in 1..9999, in epoch seconds.
-MIN_EPOCH_SECONDS = -62135596800  # 0001-01-01T00:00:00Z
-MAX_EPOCH_SECONDS = 253402300799  # 9999-12-31T23:59:59Z
+# First instant of the UTC years 1 and 10000, in epoch seconds.
+FIRST_EPOCH_SECOND = -62135596800
+END_EPOCH_SECOND = 253402300800
 
 # The stored calendar's documented range, as date keys.
 CALENDAR_FIRST_KEY = "20091231"
@@ -31,10 +31,15 @@ def epoch_seconds(text: Column) -> Column:
 
 
 def epoch_day(text: Column) -> Column:
-    """UTC day number since 1970-01-01, or NULL when the text is no usable time."""
+    """UTC day number since 1970-01-01, or NULL when the text is no usable time.
+
+    The seconds are floored first and divided as whole numbers, as dividing a
+    decimal would round an instant late in a day up to the next one.
+    """
     secs = epoch_seconds(text)
-    in_range = secs.between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS))
-    return F.when(in_range, F.floor(secs / F.lit(86400)).cast("int"))
+    in_range = (secs >= F.lit(FIRST_EPOCH_SECOND)) & (secs < F.lit(END_EPOCH_SECOND))
+    whole = F.when(in_range, F.floor(secs)).cast("long")
+    return ((whole - F.pmod(whole, F.lit(86400))) / F.lit(86400)).cast("int")
 
 
 def epoch_date(text: Column) -> Column:
@@ -66,11 +71,6 @@ def key_month(key: Column) -> Column:
     return F.substring(key, 5, 2).cast("int")
 
 
-def key_to_date(key: Column) -> Column:
-    """Date of a ``yyyyMMdd`` key."""
-    return F.to_date(key, "yyyyMMdd")
-
-
 def in_calendar(key: Column) -> Column:
     """True when the key lies in the stored calendar's range."""
     return key.between(F.lit(CALENDAR_FIRST_KEY), F.lit(CALENDAR_LAST_KEY))

@@ -12,14 +12,14 @@ from __future__ import annotations
 def date_key(text: str) -> str:
     """UTC ``yyyyMMdd`` of epoch-seconds text; NULL when unreadable or outside years 1..9999."""
     s = f"TRY_CAST(trim({text}) AS DECIMAL(38,6))"
-    return (f"(CASE WHEN {s} BETWEEN -62135596800 AND 253402300799 THEN "
+    return (f"(CASE WHEN {s} >= -62135596800 AND {s} < 253402300800 THEN "
             f"strftime(DATE '1970-01-01' + CAST(floor({s} / 86400) AS INTEGER), '%Y%m%d') END)")
 
 
 def epoch_day(text: str) -> str:
     """UTC day number of epoch-seconds text, or NULL."""
     s = f"TRY_CAST(trim({text}) AS DECIMAL(38,6))"
-    return (f"(CASE WHEN {s} BETWEEN -62135596800 AND 253402300799 THEN "
+    return (f"(CASE WHEN {s} >= -62135596800 AND {s} < 253402300800 THEN "
             f"CAST(floor({s} / 86400) AS INTEGER) END)")
 
 

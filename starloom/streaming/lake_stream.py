@@ -123,11 +123,12 @@ def stream_load(spark: SparkSession, lake_uri: str, root: str, state_uri: str,
     ledger of loaded files. Only files newer than the process's control-log
     mark are taken, whatever order they arrive in.
 
-    The file stream lands each micro-batch with its own landing time; the
-    micro-batches are then loaded one after another, each with the batch
-    load's steps (quarantine, dimensions, then facts, then a control-log row)
-    and followed by its ledger entry, so a stop between micro-batches resumes
-    at the next one.
+    The file stream lands new files in any number of micro-batches; everything
+    landed since the last run is then loaded as one batch, with the batch
+    load's steps (quarantine, dimensions, then facts, then a control-log row).
+    The result does not depend on how the files were spread over micro-batches.
+    The ledger entry comes last: a run stopped before it loads the same files
+    again, which adds nothing twice.
     """
     landing = table_path(state_uri, "landing")
     ledger_uri = table_path(state_uri, "loaded_files")
@@ -137,23 +138,13 @@ def stream_load(spark: SparkSession, lake_uri: str, root: str, state_uri: str,
 
     loaded = read_table(spark, ledger_uri, LEDGER_SCHEMA)
     last = loaded.agg(F.max(F.unix_micros(LANDED_AT)).alias("m")).first()["m"]
-    stamps = sorted(r[0] for r in landed_rows(spark, landing, last)
-                    .select(F.unix_micros(LANDED_AT)).distinct().collect())
-    totals = {t: 0 for t in warehouse.LOAD_TABLES}
-    for stamp in stamps:
-        batch = (landed_rows(spark, landing, last)
-                 .where(F.unix_micros(LANDED_AT) == F.lit(stamp))
-                 .join(read_table(spark, ledger_uri, LEDGER_SCHEMA).select(*lake.FILE_COLS),
-                       list(lake.FILE_COLS), "left_anti")
-                 .checkpoint())
-        counts = warehouse.load_scan(spark, batch, root, process, key_mode,
-                                     partition_facts=partition_facts)
-        for t, n in counts.items():
-            totals[t] += n
-        files = batch.groupBy(*lake.FILE_COLS).agg(F.max(LANDED_AT).alias(LANDED_AT))
-        files.write.mode("append").parquet(ledger_uri)
-        last = stamp
-    return totals
+    batch = landed_rows(spark, landing, last).checkpoint()
+    if batch.isEmpty():
+        return {t: 0 for t in warehouse.LOAD_TABLES}
+    counts = warehouse.load_scan(spark, batch, root, process, key_mode, partition_facts=partition_facts)
+    (batch.groupBy(*lake.FILE_COLS).agg(F.max(LANDED_AT).alias(LANDED_AT))
+     .write.mode("append").parquet(ledger_uri))
+    return {t: counts.get(t, 0) for t in warehouse.LOAD_TABLES}
 
 
 def stream_quarantine(spark: SparkSession, lake_uri: str, quarantine_uri: str,
@@ -162,12 +153,13 @@ def stream_quarantine(spark: SparkSession, lake_uri: str, quarantine_uri: str,
 
     Records are landed fully parsed first, then a second stream over the
     landing table appends the corrupt ones; both keep checkpoints, so a
-    restart adds no row for a file already read.
+    restart adds no row for a file already read. The second stream takes landed
+    files of any age, however long after the landing it runs.
     """
     landing = table_path(state_uri, "landing")
     land_raw(spark, lake_uri, landing, table_path(state_uri, "landing_checkpoint"))
     schema = landed_rows(spark, landing).schema
-    bad = (spark.readStream.schema(schema).parquet(landing)
+    bad = (spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(landing)
            .where(F.col(lake.CORRUPT).isNotNull())
            .select(F.col(lake.CORRUPT).alias("invalid_data"), *lake.FILE_COLS))
     query = (bad.writeStream.format("parquet").option("path", quarantine_uri)

@@ -21,9 +21,9 @@ def python_date_key(text):
         secs = Decimal(text.strip(" "))
     except InvalidOperation:
         return None
-    if not secs.is_finite() or secs < -62135596800 or secs > 253402300799:
+    if not secs.is_finite() or secs < -62135596800 or secs >= 253402300800:
         return None
-    day = EPOCH + dt.timedelta(days=int((secs / 86400).to_integral_value(rounding="ROUND_FLOOR")))
+    day = EPOCH + dt.timedelta(days=int(secs.to_integral_value(rounding="ROUND_FLOOR")) // 86400)
     return f"{day.year:04d}{day.month:02d}{day.day:02d}"
 
 
@@ -98,6 +98,14 @@ def test_sorted_items_and_keys(spark, lists):
     assert all(r.a == r.b for r in keys)
 
 
+def test_date_key_in_a_days_last_second(spark):
+    want = {"1262390399.96": "20100101", "1262390399.999999": "20100101", "1262390400": "20100102",
+            "-0.04": "19691231", "-86400.000001": "19691230", "253402300799.5": "99991231",
+            "253402300800": None, "-62135596800": "00010101", "-62135596800.5": None}
+    df = spark.createDataFrame([(t,) for t in want], "t string")
+    assert {r.t: r.k for r in df.select("t", date_key(F.col("t")).alias("k")).collect()} == want
+
+
 def test_keys_tell_null_positions_apart(spark):
     df = spark.createDataFrame([("a", None), (None, "a"), ("a", "")], "x string, y string")
     keys = [r.k for r in df.select(hash_key("x", "y").alias("k")).collect()]

@@ -4,6 +4,7 @@ import os
 
 import pyarrow.compute as pq_compute
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
@@ -25,10 +26,7 @@ def test_stream_load_matches_batch_load(spark, scratch):
     state = os.path.join(scratch, "state")
     streamed = lake_stream.stream_load(spark, lake_root, stream_root, state, max_files_per_trigger=1)
     batched = warehouse.load_warehouse(spark, lake_root, batch_root, lake_stream.STREAM_PROCESS)
-    # Every table gets what one batch load appends; the control log gets a row per micro-batch.
-    assert {t: n for t, n in streamed.items() if t != "control_log"} == \
-        {t: n for t, n in batched.items() if t != "control_log"}
-    assert streamed["control_log"] == 2 and batched["control_log"] == 1
+    assert streamed == batched
     for t in ("dim_company", "dim_applicant", "fact_job_post", "fact_job_applicant"):
         a = warehouse.read_stored(spark, stream_root, t)
         b = warehouse.read_stored(spark, batch_root, t)
@@ -36,9 +34,8 @@ def test_stream_load_matches_batch_load(spark, scratch):
     # A restart from the saved state takes no file twice.
     again = lake_stream.stream_load(spark, lake_root, stream_root, state)
     assert all(n == 0 for n in again.values())
-    # One control-log row per micro-batch (one file each here); the newest is the mark.
     log = warehouse.read_stored(spark, stream_root, "control_log").collect()
-    assert [r.process_name for r in log] == [lake_stream.STREAM_PROCESS] * 2
+    assert [r.process_name for r in log] == [lake_stream.STREAM_PROCESS]
     assert max(r.last_data for r in log).replace(tzinfo=None) == BATCH2_TIME.replace(tzinfo=None)
 
 
@@ -152,3 +149,37 @@ def test_stream_takes_late_files(spark, scratch):
     late = lake_stream.stream_load(spark, lake_root, root, state)
     assert late["fact_job_post"] == 1          # J1 is new; J2 was loaded with b2
     assert warehouse.load_warehouse(spark, lake_root, root, lake_stream.STREAM_PROCESS)["fact_job_post"] == 0
+
+
+def test_values_do_not_depend_on_micro_batches(spark, scratch):
+    # One made-up posting delivered twice with different active days, one file per micro-batch.
+    lake_root = os.path.join(scratch, "lake")
+    post = ('{"id":"J1","company":"Acme","title":"Cook","adverts":{"status":"Active",'
+            '"publicationDateTime":"1606000000","activeDays":%d}}')
+    write_file(lake_root, "raw/a.json", [post % 5], BATCH1_TIME)
+    write_file(lake_root, "raw/b.json", [post % 9], BATCH2_TIME)
+    streamed, batched, state = (os.path.join(scratch, n) for n in ("ws", "wb", "state"))
+    lake_stream.stream_load(spark, lake_root, streamed, state, max_files_per_trigger=1)
+    warehouse.load_warehouse(spark, lake_root, batched, lake_stream.STREAM_PROCESS)
+    rows = spark_rows(warehouse.read_stored(spark, streamed, "fact_job_post"))
+    assert rows == spark_rows(warehouse.read_stored(spark, batched, "fact_job_post"))
+    assert len(rows) == 1 and 9 in rows[0]
+
+
+def test_a_run_stopped_before_its_ledger_entry_resumes(spark, scratch, monkeypatch):
+    lake_root = os.path.join(scratch, "lake")
+    root, state = os.path.join(scratch, "wh"), os.path.join(scratch, "state")
+    write_file(lake_root, "raw/b1.json", BATCH1, BATCH1_TIME)
+    load = warehouse.load_scan
+
+    def stopped(*args, **options):
+        load(*args, **options)
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(warehouse, "load_scan", stopped)
+    with pytest.raises(RuntimeError, match="stopped"):
+        lake_stream.stream_load(spark, lake_root, root, state)
+    monkeypatch.setattr(warehouse, "load_scan", load)
+    before = spark_rows(warehouse.read_stored(spark, root, "fact_job_post"))
+    again = lake_stream.stream_load(spark, lake_root, root, state)
+    assert again["fact_job_post"] == again["fact_job_applicant"] == again["quarantine"] == 0
+    assert spark_rows(warehouse.read_stored(spark, root, "fact_job_post")) == before
