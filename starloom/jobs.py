@@ -15,6 +15,7 @@ from .plans import loads, postings as P, star
 from .plans.model import DIMENSIONS_BY_NAME, FACT_JOB_APPLICANT, FACT_JOB_POST
 from .sources import control
 from .sources.catalog import publish_star
+from .sources.jdbc import serving_rows
 
 MAIN_PROCESS = "job_postings_dw"
 STORED_STAR = ("wh_dim_time", "wh_dim_company", "wh_dim_job_info", "wh_dim_job_post_status",
@@ -336,3 +337,8 @@ def status_pivot_by_sector(spark: SparkSession, root: str) -> DataFrame:
 
 def applicant_retention(spark: SparkSession, root: str) -> DataFrame:
     return P.applicant_retention(_postings(spark, root))
+
+
+def warehouse_export_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored star row as the serving database would hold it, and whether it fits."""
+    return serving_rows({name.removeprefix("wh_"): df for name, df in _star(spark, root).items()})

@@ -21,11 +21,3 @@ def lookup_key(rows: DataFrame, dim: DataFrame, key: str, natural_key: tuple[str
     joined = rows.alias("r").join(canon, null_safe_match("r", "d", natural_key, null_safe), how)
     keep = [F.col(f"r.{c}") for c in rows.columns if not (drop_natural and c in natural_key)]
     return joined.select(*keep, F.col(f"d.{key}").alias(key))
-
-
-def star_lookup(rows: DataFrame, dims: list[tuple[DataFrame, str, tuple[str, ...]]]) -> DataFrame:
-    """Chain lookups, one per ``(dimension, key, natural_key)``."""
-    out = rows
-    for dim, key, nk in dims:
-        out = lookup_key(out, dim, key, nk)
-    return out

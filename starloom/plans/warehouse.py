@@ -199,6 +199,18 @@ def rewrite_table(df: DataFrame, uri: str) -> DataFrame:
     return df.sparkSession.read.parquet(uri)
 
 
+def rewrite_facts(collapsed: DataFrame, uri: str) -> DataFrame:
+    """Write collapsed facts to a new location in the fact table's own schema.
+
+    ``collapsed`` has the fact columns and ``copies``, the stored rows per grain,
+    which is returned with the rows but not stored: loads can go on with the new
+    version in place of the old one.
+    """
+    rows = collapsed.checkpoint()
+    rewrite_table(rows.drop("copies"), uri)
+    return rows
+
+
 # --- calendar -------------------------------------------------------------------
 
 def calendar_rows(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:

@@ -32,11 +32,6 @@ def read_table(spark: SparkSession, uri: str, schema: T.StructType | None = None
         return spark.createDataFrame([], schema)
 
 
-def append(df: DataFrame, uri: str) -> None:
-    """Append rows to a Parquet table."""
-    df.write.mode("append").parquet(uri)
-
-
 def create_if_missing(spark: SparkSession, uri: str, schema: T.StructType) -> bool:
     """Write an empty table with the schema when none exists; True if it was created."""
     try:

@@ -181,23 +181,24 @@ def postings_stream(spark: SparkSession, arrivals_uri: str, schema: T.StructType
 
 
 def daily_post_counts(spark: SparkSession, arrivals_uri: str, schema: T.StructType,
-                      checkpoint_uri: str, query_name: str = "daily_posts") -> DataFrame:
+                      checkpoint_uri: str) -> DataFrame:
     """Running count of postings per publication day, late rows included.
 
     No watermark: a row counts whenever it arrives. The per-day counts live in
     the stream's state store (one row per day, so bounded by the calendar),
-    and the complete result is republished after every micro-batch; a restart
-    resumes from the checkpoint and counts no row twice.
+    and the result is read from there, also after a restart that finds no new
+    file. A restart resumes from the checkpoint and counts no row twice.
     """
     counts = (postings_stream(spark, arrivals_uri, schema)
               .select(date_key(F.col("adverts.publicationDateTime")).alias("id_dim_time"))
               .where(F.col("id_dim_time").isNotNull())
               .groupBy("id_dim_time").agg(F.count("*").alias("posts")))
-    query = (counts.writeStream.outputMode("complete").format("memory").queryName(query_name)
+    query = (counts.writeStream.outputMode("update").format("noop")
              .option("checkpointLocation", checkpoint_uri)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.table(query_name)
+    return (spark.read.format("statestore").load(checkpoint_uri)
+            .select("key.id_dim_time", F.col("value.count").alias("posts")))
 
 
 _FIRST_SEEN_SCHEMA = T.StructType([T.StructField("id", T.StringType()),

@@ -48,3 +48,26 @@ def test_catalog_publish_registers_in_place(spark, data_dir):
     with pytest.raises(ValueError):
         _unregister_external(spark, "starloom_test_star", "dim_time_managed")
     spark.sql("DROP TABLE starloom_test_star.dim_time_managed")
+
+
+def test_serving_rows_keep_every_row_and_mark_misfits(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    tables = {t: spark.read.parquet(os.path.join(folder, f"wh_{t}.parquet")) for t in STAR_TABLES}
+    rows = jdbc.serving_rows(tables)
+    assert dict(rows.dtypes)["benefits"] == "string" and dict(rows.dtypes)["active_days"] == "int"
+    counts = {r.table_name: r["count"] for r in rows.groupBy("table_name").count().collect()}
+    assert counts == {t: df.count() for t, df in tables.items()}
+    long = tables["fact_job_post"].where("active_days NOT BETWEEN -2147483648 AND 2147483647").count()
+    lost = rows.where("table_name = 'fact_job_post' AND NOT fits AND active_days IS NULL").count()
+    assert lost == long > 0
+    written = jdbc.write_serving_tables(tables, os.path.join(scratch, "serving"))
+    assert {r.table_name: r.n_rows for r in written.collect()} == counts
+
+
+def test_serving_definitions_hold_types_keys_and_grains():
+    text = jdbc.serving_definitions()
+    assert text.count("CREATE TABLE") == text.count("PRIMARY KEY") == len(STAR_TABLES)
+    assert "post_status VARCHAR(10) NOT NULL" in text and "active_days INTEGER NOT NULL" in text
+    assert text.count("UNIQUE (job_id") == 2 and text.count("FOREIGN KEY") == 9
+    assert "FOREIGN KEY (id_dim_company) REFERENCES dim_company (id_dim_company)" in text
+    assert "COMMENT ON COLUMN dim_company.company IS" in text

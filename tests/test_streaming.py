@@ -72,7 +72,7 @@ def test_running_reports(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "odd")
     arrivals = os.path.join(scratch, "arrivals")
     schema = _arrivals(spark, folder, arrivals)
-    daily = lake_stream.daily_post_counts(spark, arrivals, schema, os.path.join(scratch, "c1"), "daily_test")
+    daily = lake_stream.daily_post_counts(spark, arrivals, schema, os.path.join(scratch, "c1"))
     want = duck_rows(duck(folder), f"""
         SELECT k AS id_dim_time, count(*) AS posts FROM ({Q.POST_ROWS}) WHERE k IS NOT NULL GROUP BY k""")
     assert spark_rows(daily) == want
@@ -120,7 +120,9 @@ def test_daily_counts_restart_without_recounting(spark, data_dir, scratch):
     schema = _arrivals(spark, folder, arrivals)
     ckpt = os.path.join(scratch, "daily")
     first = {r.id_dim_time: r.posts for r in
-             lake_stream.daily_post_counts(spark, arrivals, schema, ckpt, "daily_restart").collect()}
+             lake_stream.daily_post_counts(spark, arrivals, schema, ckpt).collect()}
+    same = lake_stream.daily_post_counts(spark, arrivals, schema, ckpt).collect()
+    assert first and {r.id_dim_time: r.posts for r in same} == first
     # A late file arrives: the same rows as one existing file, under a new name.
     table = pq.read_table(os.path.join(folder, "postings.parquet"))
     name = table.column("source_file")[0].as_py()
@@ -129,7 +131,7 @@ def test_daily_counts_restart_without_recounting(spark, data_dir, scratch):
     os.makedirs(os.path.dirname(late))
     pq.write_table(part, late)
     again = {r.id_dim_time: r.posts for r in
-             lake_stream.daily_post_counts(spark, arrivals, schema, ckpt, "daily_restart").collect()}
+             lake_stream.daily_post_counts(spark, arrivals, schema, ckpt).collect()}
     extra = spark.createDataFrame(part.to_pylist(), schema).select(
         date_key(F.col("adverts.publicationDateTime")).alias("k")).collect()
     added = {}
