@@ -16,12 +16,9 @@ load. Landing through a table keeps Python callbacks out of the stream
 
 from __future__ import annotations
 
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.dates import date_key, utc_day_number
 from ..plans import warehouse
@@ -201,53 +198,22 @@ def daily_post_counts(spark: SparkSession, arrivals_uri: str, schema: T.StructTy
             .select("key.id_dim_time", F.col("value.count").alias("posts")))
 
 
-_FIRST_SEEN_SCHEMA = T.StructType([T.StructField("id", T.StringType()),
-                                   T.StructField("first_seen", T.TimestampType()),
-                                   T.StructField("source_file", T.StringType())])
-
-
-def _first_delivery(key, batches, state: GroupState):
-    """Emit a job id once: at its earliest delivery in the first micro-batch that holds it.
-
-    The id's rows arrive in Arrow-sized chunks; only the earliest row seen so
-    far is kept, so a job id delivered very many times needs no more memory
-    than one that was delivered once.
-    """
-    if state.exists:
-        return
-    best = None
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        row = chunk.sort_values(["file_modification_time", "source_file"]).iloc[0]
-        candidate = (row["file_modification_time"], row["source_file"])
-        if best is None or candidate < best:
-            best = candidate
-    if best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame({"id": [key[0]], "first_seen": [best[0]], "source_file": [best[1]]})
-
-
 def first_deliveries(spark: SparkSession, arrivals_uri: str, schema: T.StructType,
-                     output_uri: str, checkpoint_uri: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pass on each job id only at its first delivery, as files stream in by modification time.
+                     checkpoint_uri: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each job id once, with the time and name of its first file, as files stream in.
 
-    The state store keeps one flag per id seen (no lateness limit), so a
-    restart never passes an id twice. Within a micro-batch the earliest
-    delivery wins; the file source hands files over oldest first.
+    The state store keeps the earliest delivery of every id seen, without a
+    lateness limit, and the result is read from there, also after a restart that
+    finds no new file. Deliveries are reduced before they are dealt out by id, so
+    an id delivered very often is no single task's work.
     """
-    rows = (postings_stream(spark, arrivals_uri, schema, max_files_per_trigger)
-            .where(F.col("id").isNotNull())
-            .select("id", "file_modification_time", "source_file"))
-    firsts = rows.groupBy("id").applyInPandasWithState(
-        _first_delivery, _FIRST_SEEN_SCHEMA, "seen boolean", "append",
-        GroupStateTimeout.NoTimeout)
-    query = (firsts.writeStream.format("parquet").option("path", output_uri)
+    firsts = (postings_stream(spark, arrivals_uri, schema, max_files_per_trigger)
+              .where(F.col("id").isNotNull())
+              .groupBy("id").agg(F.min(F.struct("file_modification_time", "source_file"))))
+    query = (firsts.writeStream.outputMode("update").format("noop")
              .option("checkpointLocation", checkpoint_uri)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(output_uri)
-
-
+    return (spark.read.format("statestore").load(checkpoint_uri)
+            .select("key.id", F.col("value.min.file_modification_time").alias("first_seen"),
+                    F.col("value.min.source_file").alias("source_file")))

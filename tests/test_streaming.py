@@ -77,7 +77,7 @@ def test_running_reports(spark, data_dir, scratch):
         SELECT k AS id_dim_time, count(*) AS posts FROM ({Q.POST_ROWS}) WHERE k IS NOT NULL GROUP BY k""")
     assert spark_rows(daily) == want
 
-    firsts = lake_stream.first_deliveries(spark, arrivals, schema, os.path.join(scratch, "out"),
+    firsts = lake_stream.first_deliveries(spark, arrivals, schema,
                                           os.path.join(scratch, "c2"), max_files_per_trigger=3)
     got = {r.id: (r.first_seen, r.source_file) for r in firsts.collect()}
     rows = duck(folder).execute("""SELECT id, file_modification_time, source_file FROM postings
@@ -91,8 +91,7 @@ def test_running_reports(spark, data_dir, scratch):
             first[i][1].add(f)
     assert set(got) == set(first)
     assert all(got[i][0] == first[i][0] and got[i][1] in first[i][1] for i in first)
-    again = lake_stream.first_deliveries(spark, arrivals, schema, os.path.join(scratch, "out"),
-                                         os.path.join(scratch, "c2"))
+    again = lake_stream.first_deliveries(spark, arrivals, schema, os.path.join(scratch, "c2"))
     assert again.count() == len(first)
 
 
