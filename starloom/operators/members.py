@@ -69,18 +69,6 @@ def symmetric_difference(a: DataFrame, b: DataFrame) -> DataFrame:
             .where(F.col("_n") == 1).select(*cols))
 
 
-def members_of(dim: DataFrame, members: DataFrame, natural_key: tuple[str, ...]) -> DataFrame:
-    """The dimension rows (every key) of the given members, matched NULL-safely.
-
-    ``members`` should be distinct; arrays in it are compared as multisets.
-    A semi join keeps each dimension row at most once, so the result is a
-    subset of the dimension, sized by the members asked for.
-    """
-    wanted = canonical_arrays(members.select(*natural_key), natural_key).alias("m")
-    rows = canonical_arrays(dim, natural_key).alias("d")
-    return rows.join(wanted, null_safe_match("d", "m", natural_key), "left_semi")
-
-
 def canonical_members(dim: DataFrame, key: str, natural_key: tuple[str, ...]) -> DataFrame:
     """One row per member: its natural key and the smallest key it is stored under."""
     return (canonical_arrays(dim.select(key, *natural_key), natural_key)

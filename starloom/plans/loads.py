@@ -12,15 +12,13 @@ different keys, or a rerun, never duplicates a fact.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.keys import surrogate_key
+from ..functions.keys import hash_key, surrogate_key
 from ..operators.lookup import lookup_key
-from ..operators.members import (key_to_canonical, members_of, new_members,
-                                 symmetric_difference)
+from ..operators.members import canonical_arrays, new_members, null_safe_match, symmetric_difference
+from ..sources.staging import written
 from . import sql as Q
 from .model import DIMENSIONS_BY_NAME, DimensionSpec, FactSpec
 
@@ -60,62 +58,63 @@ def lookup_misses(spec: DimensionSpec, batch: DataFrame, stored: DataFrame) -> D
     return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("unmatched"))
 
 
+def _member_column(spec: DimensionSpec) -> str:
+    return f"{spec.name}_member"
+
+
+def fact_grains(spec: FactSpec, batch: DataFrame) -> DataFrame:
+    """A batch's rows collapsed to their grain, with the largest of each measure.
+
+    The grain is the job id, the date key and one hash per dimension that stands
+    for the member's values, so that joins and shuffles carry short columns only.
+    """
+    members = [hash_key(*d.natural_key).alias(_member_column(d)) for d in _dimensions(spec)]
+    rows = spec.rows(batch).select("job_id", "id_dim_time", *members, *spec.measures)
+    grain = [c for c in rows.columns if c not in spec.measures]
+    return (rows.groupBy(*grain).agg(*[F.max(m).alias(m) for m in spec.measures])
+            if spec.measures else rows.distinct())
+
+
+def _dimensions(spec: FactSpec) -> list[DimensionSpec]:
+    return [DIMENSIONS_BY_NAME[name] for name in spec.dimensions]
+
+
+def missing_facts(spec: FactSpec, grains: DataFrame, dims: dict[str, DataFrame],
+                  stored_facts: DataFrame, key_mode: str = "hash") -> DataFrame:
+    """The grains (``fact_grains``) that are not stored yet, as fact rows.
+
+    ``dims`` are the dimensions after this batch's members were added, so every
+    member has a key. Stored facts of the batch's job ids are compared by their
+    members' values: a member stored under several keys is one member, and a key
+    that names no stored member matches nothing. New facts take the smallest key
+    of each member.
+    """
+    specs = _dimensions(spec)
+    hashed = {d.name: canonical_arrays(dims[d.name].select(d.key, *d.natural_key), d.natural_key)
+              .select(d.key, hash_key(*d.natural_key).alias(_member_column(d))) for d in specs}
+    job_ids = grains.select(F.col("job_id").alias("_job")).distinct()
+    known = (stored_facts.select("job_id", "id_dim_time", *[d.key for d in specs])
+             .join(job_ids, F.col("job_id").eqNullSafe(F.col("_job")), "left_semi"))
+    for d in specs:
+        known = known.join(hashed[d.name], d.key).drop(d.key)
+    grain = ("job_id", "id_dim_time", *map(_member_column, specs))
+    new = grains.alias("n").join(known.distinct().alias("k"), null_safe_match("n", "k", grain), "left_anti")
+    for d in specs:
+        new = lookup_key(new, hashed[d.name], d.key, (_member_column(d),))
+
+    fact_key = surrogate_key([F.col(c) for c in ("job_id", "id_dim_time", *[d.key for d in specs])], key_mode)
+    return new.select(fact_key.alias(spec.key), *[c for c in spec.schema.fieldNames() if c != spec.key])
+
+
 def fact_new_rows(spec: FactSpec, batch: DataFrame, dims: dict[str, DataFrame],
-                  stored_facts: DataFrame, stored_dims: dict[str, DataFrame] | None = None,
-                  key_mode: str = "hash") -> DataFrame:
+                  stored_facts: DataFrame, key_mode: str = "hash", folder: str | None = None) -> DataFrame:
     """New fact rows of a batch: one per grain not already stored.
 
-    ``dims`` are the dimensions after this batch's members were added, so every
-    member has a key. ``stored_dims`` are the dimensions the stored facts point
-    into (the same tables; defaults to ``dims``).
-
-    1. Rows are collapsed to their grain (job id, date key, member values),
-       taking the largest of each measure.
-    2. Each member gets its canonical key: the smallest key it is stored under.
-    3. Stored facts for the batch's job ids are mapped to canonical keys too
-       (orphan keys match nothing) and grains already present are dropped.
+    The batch is read once: its grains are written to ``folder`` (by default the
+    session's shared folder) and everything else follows from them.
     """
-    dim_specs = [DIMENSIONS_BY_NAME[d] for d in spec.dimensions]
-    member_cols = [c for d in dim_specs for c in d.natural_key]
-    extra = [c for d in dim_specs for c in d.columns if c not in d.natural_key and c != d.key]
-    grain = ["job_id", "id_dim_time", *member_cols]
-    aggs = [F.max(m).alias(m) for m in spec.measures] + [F.first(c).alias(c) for c in extra]
-    rows = spec.rows(batch)
-    grains = rows.groupBy(*grain).agg(*aggs) if aggs else rows.select(*grain).distinct()
-
-    # Only members the batch holds matter, for the lookups and for matching
-    # stored facts; every key of such a member is kept, so canonical keys are
-    # the same as over the whole dimension.
-    stored_dims = stored_dims or dims
-    wanted = {d.name: grains.select(*d.natural_key).distinct() for d in dim_specs}
-
-    def relevant(d: DimensionSpec, table: DataFrame) -> DataFrame:
-        # A dimension that stays small whatever the data volume is used whole.
-        return table if d.bounded else members_of(table, wanted[d.name], d.natural_key)
-
-    keyed = grains
-    for d in dim_specs:
-        keyed = lookup_key(keyed, relevant(d, dims[d.name]), d.key, d.natural_key)
-    dim_keys = [d.key for d in dim_specs]
-
-    # Stored grains of the batch's job ids, in canonical keys.
-    job_ids = keyed.select(F.col("job_id").alias("_job")).distinct()
-    known = stored_facts.select("job_id", "id_dim_time", *dim_keys).join(
-        job_ids, F.col("job_id").eqNullSafe(F.col("_job")), "left_semi")
-    for d in dim_specs:
-        canon = key_to_canonical(relevant(d, stored_dims[d.name]), d.key, d.natural_key, "_canon")
-        known = (known.join(canon, d.key, "inner").drop(d.key)
-                 .withColumnRenamed("_canon", d.key))
-    known = known.select("job_id", "id_dim_time", *dim_keys).distinct().alias("k")
-    fresh = keyed.alias("n")
-    same = reduce(lambda a, b: a & b,
-                  [F.col(f"n.{c}").eqNullSafe(F.col(f"k.{c}"))
-                   for c in ("job_id", "id_dim_time", *dim_keys)])
-    new = fresh.join(known, same, "left_anti")
-
-    fact_key = surrogate_key([F.col(c) for c in ("job_id", "id_dim_time", *dim_keys)], key_mode)
-    out_cols = [c for c in spec.schema.fieldNames() if c != spec.key]
-    return new.select(fact_key.alias(spec.key), *out_cols)
+    grains = written(fact_grains(spec, batch), f"{spec.name}-grains", folder)
+    return missing_facts(spec, grains, dims, stored_facts, key_mode)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from ..functions.dates import date_key_of
 from ..sources import control, lake
+from ..sources.staging import staging, written
 from ..sources.tables import append_if_nonempty, create_if_missing, read_table, table_path
 from . import loads
 from .postings import posting_current_state
@@ -62,8 +63,8 @@ def month_of_key(key_col: str = "id_dim_time"):
     return F.substring(F.col(key_col), 1, 6)
 
 
-def stored_facts_for(spark: SparkSession, root: str, fact: FactSpec, batch: DataFrame) -> DataFrame:
-    """The stored facts a batch's new facts can collide with.
+def stored_facts_for(spark: SparkSession, root: str, fact: FactSpec, grains: DataFrame) -> DataFrame:
+    """The stored facts that a batch's grains can collide with.
 
     A fact's grain includes its date key, so when the table is partitioned by
     month only the months the batch produces are read: their list (at most one
@@ -73,7 +74,7 @@ def stored_facts_for(spark: SparkSession, root: str, fact: FactSpec, batch: Data
     stored = read_table(spark, table_path(root, fact.name), fact.schema)
     if MONTH_PARTITION not in stored.columns:
         return _declared(stored, fact.name)
-    months = [r[0] for r in fact.rows(batch).select(month_of_key().alias("m")).distinct().collect()]
+    months = [r[0] for r in grains.select(month_of_key().alias("m")).distinct().collect()]
     # Spark may read the partition values as numbers; compare them as text.
     stored_month = F.col(MONTH_PARTITION).cast("string")
     wanted = stored_month.isin([m for m in months if m is not None])
@@ -101,8 +102,9 @@ def load_warehouse(spark: SparkSession, lake_uri: str, root: str, process: str =
     one layout), so later loads read only the months they touch.
     """
     mark = control.mark_micros(read_stored(spark, root, "control_log"), process)
-    scan = lake.scan_lake(spark, lake_uri, newer_than_micros=mark)
-    return load_scan(spark, scan, root, process, key_mode, run_time, after_write, partition_facts)
+    with staging(spark) as folder:
+        scan = lake.scan_lake(spark, lake_uri, newer_than_micros=mark, folder=folder)
+        return load_scan(spark, scan, root, process, key_mode, run_time, after_write, partition_facts)
 
 
 def load_scan(spark: SparkSession, scan: DataFrame, root: str, process: str = MAIN_PROCESS,
@@ -111,7 +113,7 @@ def load_scan(spark: SparkSession, scan: DataFrame, root: str, process: str = MA
               partition_facts: bool = False) -> dict[str, int]:
     """Load one parsed batch (rows of ``lake.scan_lake``'s layout) into the warehouse.
 
-    The batch must be materialised (checkpointed or written), so that its
+    The batch must be a written table, so that its
     split into valid and corrupt rows does not depend on the columns read.
     """
     counts = {t: 0 for t in LOAD_TABLES}
@@ -133,24 +135,30 @@ def load_scan(spark: SparkSession, scan: DataFrame, root: str, process: str = MA
         F.col("file_modification_time") >= control.micros_literal(oldest))
     write("quarantine", lake.not_yet_quarantined(lake.quarantine_rows(scan, process, now), known))
 
-    batch = lake.valid_records(scan)
-    for spec in DIMENSIONS:
-        write(spec.name, loads.dimension_new_rows(spec, batch, read_stored(spark, root, spec.name),
-                                                  key_mode))
-
-    dims = {spec.name: read_stored(spark, root, spec.name) for spec in DIMENSIONS}
-    for fact in FACTS:
-        new = loads.fact_new_rows(fact, batch, dims, stored_facts_for(spark, root, fact, batch),
-                                  key_mode=key_mode)
-        if partition_facts:
-            write(fact.name, new.withColumn(MONTH_PARTITION, month_of_key()), [MONTH_PARTITION])
-        else:
-            write(fact.name, new)
-
+    load_postings(spark, lake.valid_records(scan), root, write, key_mode, partition_facts)
     write("control_log", control.control_row(scan, process, now))
     return counts
 
 
+def load_postings(spark: SparkSession, batch: DataFrame, root: str,
+                  write: Callable[..., None], key_mode: str = "hash", partition_facts: bool = False) -> None:
+    """Append a batch of parsed postings: new dimension members first, then new facts.
+
+    ``write(table, rows, partition_columns)`` does each append.
+    """
+    for spec in DIMENSIONS:
+        write(spec.name, loads.dimension_new_rows(spec, batch, read_stored(spark, root, spec.name), key_mode))
+    dims = {spec.name: read_stored(spark, root, spec.name) for spec in DIMENSIONS}
+    with staging(spark) as folder:
+        for fact in FACTS:
+            grains = written(loads.fact_grains(fact, batch), fact.name, folder)
+            new = loads.missing_facts(fact, grains, dims, stored_facts_for(spark, root, fact, grains), key_mode)
+            if partition_facts:
+                write(fact.name, new.withColumn(MONTH_PARTITION, month_of_key()), [MONTH_PARTITION])
+            else:
+                write(fact.name, new)
+
+
 def backfill_warehouse(spark: SparkSession, lake_uri: str, root: str, process: str = MAIN_PROCESS,
                        key_mode: str = "hash", partition_facts: bool = False) -> dict[str, int]:
     """Build the star from every lake file, creating any missing table first.
@@ -182,8 +190,9 @@ def load_fact(spark: SparkSession, spec: FactSpec, batch: DataFrame, root: str,
     The dimensions must already hold the batch's members (load them first).
     """
     dims = {name: read_stored(spark, root, name) for name in spec.dimensions}
-    new = loads.fact_new_rows(spec, batch, dims, read_stored(spark, root, spec.name),
-                              key_mode=key_mode).checkpoint()
+    with staging(spark) as folder:
+        new = loads.fact_new_rows(spec, batch, dims, read_stored(spark, root, spec.name),
+                                  key_mode, folder).checkpoint()
     if not new.isEmpty():
         new.write.mode("append").parquet(table_path(root, spec.name))
     return new

@@ -8,8 +8,8 @@ root) and modification time from Spark's file metadata.
 
 Spark's JSON reader only parses the fields a query needs, so a record with a
 mistyped field the query does not read would pass as valid. ``scan_lake``
-therefore materialises the complete parse (a checkpoint in the session's
-checkpoint folder) before anything splits it into valid and corrupt rows.
+therefore writes the complete parse as Parquet before anything splits it into
+valid and corrupt rows; later steps read only the columns they use.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from ..plans.model import POSTING_SCHEMA
 from .control import micros_literal
+from .staging import written
 
 CORRUPT = "corrupt_record"
 FILE_COLS = ("source_file", "file_modification_time")
@@ -69,9 +70,13 @@ def read_lake(spark: SparkSession, uri: str, newer_than_micros: int | None = Non
     return df
 
 
-def scan_lake(spark: SparkSession, uri: str, newer_than_micros: int | None = None) -> DataFrame:
-    """Parse and materialise the lake (see the module note); the result is safe to split."""
-    return read_lake(spark, uri, newer_than_micros).checkpoint()
+def scan_lake(spark: SparkSession, uri: str, newer_than_micros: int | None = None,
+              folder: str | None = None) -> DataFrame:
+    """Parse the lake once into a Parquet table (see the module note); the result is safe to split.
+
+    The table is written to ``folder``, by default the session's shared folder.
+    """
+    return written(read_lake(spark, uri, newer_than_micros), "lake-scan", folder)
 
 
 def valid_records(scan: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def stream_load(spark: SparkSession, lake_uri: str, root: str, state_uri: str,
 
     loaded = read_table(spark, ledger_uri, LEDGER_SCHEMA)
     last = loaded.agg(F.max(F.unix_micros(LANDED_AT)).alias("m")).first()["m"]
-    batch = landed_rows(spark, landing, last).checkpoint()
+    batch = landed_rows(spark, landing, last)
     if batch.isEmpty():
         return {t: 0 for t in warehouse.LOAD_TABLES}
     counts = warehouse.load_scan(spark, batch, root, process, key_mode, partition_facts=partition_facts)

@@ -133,17 +133,6 @@ def test_null_safety_and_sort_orders(spark):
     assert row.last == ["a", "b", None] and row.first == [None, "a", "b"]
 
 
-def test_members_of_keeps_every_key_of_wanted_members(spark):
-    from starloom.operators.members import members_of
-
-    # Made-up dimension: member ("x", [a, b]) stored twice, once with items reversed.
-    dim = spark.createDataFrame([("k1", "x", ["a", "b"]), ("k2", "x", ["b", "a"]), ("k3", "y", None),
-                                 ("k4", "z", [])], "id string, t string, l array<string>")
-    wanted = spark.createDataFrame([("x", ["b", "a"]), ("y", None)], "t string, l array<string>")
-    got = sorted(r.id for r in members_of(dim, wanted, ("t", "l")).collect())
-    assert got == ["k1", "k2", "k3"]
-
-
 def test_mark_defaults_for_a_process_without_rows(spark):
     from starloom.sources import control
 

@@ -2,11 +2,15 @@
 
 import inspect
 import os
+from urllib.parse import urlparse
 
 import pytest
 
 from starloom import jobs
+from starloom.plans import loads
+from starloom.plans.model import FACTS
 from starloom.sources import lake
+from starloom.sources.staging import staging, written
 
 from .lakes import BATCH1_TIME, BATCH2_TIME, write_file
 
@@ -33,3 +37,22 @@ def test_old_files_are_not_opened(spark, scratch):
     assert [r.id for r in lake.scan_lake(spark, root, newer_than_micros=mark).collect()] == ["new"]
     with pytest.raises(Exception):
         lake.scan_lake(spark, root).collect()
+
+
+@pytest.mark.parametrize("spec", FACTS, ids=lambda s: s.name)
+def test_fact_loads_read_the_batch_once(spark, data_dir, spec):
+    batch = jobs.table(spark, os.path.join(data_dir, "sf0.001"), "postings")
+    plan = loads.fact_grains(spec, batch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Generate ") == spec.dimensions.count("dim_applicant")
+    stored = {n: jobs.table(spark, os.path.join(data_dir, "sf0.001"), "wh_" + n)
+              for n in (*spec.dimensions, spec.name)}
+    new = loads.fact_new_rows(spec, batch, stored, stored[spec.name])
+    assert not [f for f in new.inputFiles() if f.endswith("/postings.parquet")]
+
+
+def test_staged_tables_are_removed(spark):
+    with staging(spark) as folder:
+        assert written(spark.range(3), "ids", folder).count() == 3
+        path = urlparse(folder).path
+        assert os.listdir(path)
+    assert not os.path.exists(path)

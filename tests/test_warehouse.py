@@ -203,10 +203,11 @@ def test_month_partitioned_facts(spark, scratch):
     assert warehouse.read_stored(spark, root, "fact_job_post").columns == \
         warehouse.TABLE_SCHEMAS["fact_job_post"].fieldNames()
     # A batch dated in one month reads only that month's stored facts.
+    from starloom.plans import loads
     from starloom.plans.model import FACT_JOB_POST
     from starloom.sources import lake as lake_source
     batch = lake_source.valid_records(lake_source.scan_lake(spark, os.path.join(scratch, "lake")))
-    j7 = batch.where("id = 'J7'")
+    j7 = loads.fact_grains(FACT_JOB_POST, batch.where("id = 'J7'"))
     plan = warehouse.stored_facts_for(spark, root, FACT_JOB_POST, j7)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(time_month" in plan and "202101" in plan
