@@ -57,6 +57,10 @@ def monthly_post_trend(spark: SparkSession, root: str) -> DataFrame:
     return P.monthly_post_trend(_postings(spark, root))
 
 
+def open_posts_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return P.open_posts_per_day(_postings(spark, root))
+
+
 def report_applicants(spark: SparkSession, root: str) -> DataFrame:
     return P.report_applicants(_postings(spark, root))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +68,17 @@ def orphan_keys(fact: DataFrame, references: dict[str, DataFrame]) -> DataFrame:
     return keys.join(known, ["column_name", "key_value"], "left_anti")
 
 
+def out_of_bounds(df: DataFrame, widths: dict[str, int], int_columns: tuple[str, ...]) -> dict[str, Column]:
+    """Per bounded column, whether its value is too long or outside the signed 32-bit range."""
+    conditions = {}
+    for f in df.schema.fields:
+        if f.name in int_columns and isinstance(f.dataType, (T.LongType, T.IntegerType, T.DecimalType)):
+            conditions[f.name] = F.col(f.name).isNotNull() & ~F.col(f.name).between(INT32_MIN, INT32_MAX)
+        elif f.name in widths and isinstance(f.dataType, T.StringType):
+            conditions[f.name] = F.char_length(f.name) > widths[f.name]
+    return conditions
+
+
 def bound_violations(tables: dict[str, DataFrame], widths: dict[str, int],
                      int_columns: tuple[str, ...]) -> DataFrame:
     """Values longer than their text width or outside 32-bit range.
@@ -78,17 +89,11 @@ def bound_violations(tables: dict[str, DataFrame], widths: dict[str, int],
     """
     parts = []
     for name, df in tables.items():
-        checks = {}
-        for f in df.schema.fields:
-            if f.name in int_columns and isinstance(f.dataType, (T.LongType, T.IntegerType, T.DecimalType)):
-                bad = F.col(f.name).isNotNull() & ~F.col(f.name).between(INT32_MIN, INT32_MAX)
-                checks[f.name] = F.count_if(bad)
-            elif f.name in widths and isinstance(f.dataType, T.StringType):
-                checks[f.name] = F.count_if(F.char_length(f.name) > widths[f.name])
-        if not checks:
+        conditions = out_of_bounds(df, widths, int_columns)
+        if not conditions:
             continue
-        counts = df.agg(*[expr.alias(c) for c, expr in checks.items()])
-        parts.append(counts.unpivot([], list(checks), "column_name", "violations")
+        counts = df.agg(*[F.count_if(bad).alias(c) for c, bad in conditions.items()])
+        parts.append(counts.unpivot([], list(conditions), "column_name", "violations")
                      .where(F.col("violations") > 0)
                      .select(F.lit(name).alias("table_name"), "column_name", "violations"))
     return _union(parts)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import (date_key, epoch_day, in_calendar, key_month, key_year,
+from ..functions.dates import (CALENDAR_FIRST_KEY, CALENDAR_LAST_KEY, date_key, date_key_of, epoch_day, in_calendar, key_month, key_year,
                                utc_day_number)
 from ..functions.keys import hash_key
 from ..functions.text import fill_unknown, proper_case, join_words
@@ -110,6 +110,34 @@ def monthly_post_trend(postings: DataFrame) -> DataFrame:
                     (F.col("posts") - F.coalesce("prev_posts", F.lit(0))).alias("change")))
 
 
+def open_posts_per_day(postings: DataFrame) -> DataFrame:
+    """Posts open on each calendar day, per sector.
+
+    A post is open from its publication day for as many days as it is active.
+    Only the days on which posts open or close are counted; a running total
+    over them (a few thousand days per sector at most) gives every day between.
+    """
+    def day(key: Column) -> Column:
+        return F.unix_date(F.to_date(key, "yyyyMMdd"))
+    published = day(F.col("id_dim_time"))
+    # No span in years 1 to 9999 is longer, and a larger number could overflow.
+    after = published + F.least(F.col("active_days"), F.lit(4_000_000)).cast("int")
+    spans = (post_grains(post_rows(postings)).where("id_dim_time IS NOT NULL AND active_days >= 1")
+             .select("sector", F.greatest(published, day(F.lit(CALENDAR_FIRST_KEY))).alias("opens"),
+                     F.least(after, day(F.lit(CALENDAR_LAST_KEY)) + 1).alias("closes"))
+             .where("opens < closes"))
+    changes = (spans.select("sector", F.explode(F.array(
+        F.struct(F.col("opens").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.col("closes").alias("day"), F.lit(-1).alias("change")))).alias("c"))
+        .groupBy("sector", "c.day").agg(F.sum("c.change").alias("change")))
+    in_order = Window.partitionBy("sector").orderBy("day")
+    return (changes.select("sector", "day", F.sum("change").over(in_order).alias("open_posts"),
+                           F.lead("day").over(in_order).alias("next"))
+            .where("open_posts > 0")
+            .select("sector", F.explode(F.sequence("day", F.col("next") - 1)).alias("day"), "open_posts")
+            .select("sector", date_key_of(F.date_from_unix_date("day")).alias("id_dim_time"), "open_posts"))
+
+
 def report_applicants(postings: DataFrame) -> DataFrame:
     """Applications (one per application grain) per sector and application year, inside the calendar."""
     rows = application_rows(postings).where(in_calendar(F.col("id_dim_time")))
@@ -590,3 +618,12 @@ spans AS (
 SELECT CAST(first // 100 AS INTEGER) AS year, CAST(first % 100 AS INTEGER) AS month,
        count(*) AS applicants, count(*) FILTER (WHERE last > first) AS returning
 FROM spans GROUP BY 1, 2"""
+
+OPEN_POSTS_PER_DAY_SQL = f"""
+WITH posts AS (
+  SELECT sector, CAST(strptime(k, '%Y%m%d') AS DATE) AS published, max(active_days) AS n
+  FROM ({Q.POST_ROWS}) WHERE k IS NOT NULL
+  GROUP BY job_id, k, company, sector, city, job_title, benefits, post_status),
+days AS (SELECT CAST(unnest(generate_series(DATE '2009-12-31', DATE '2021-01-01', INTERVAL 1 DAY)) AS DATE) AS d)
+SELECT sector, strftime(d, '%Y%m%d') AS id_dim_time, count(*) AS open_posts
+FROM posts JOIN days ON d >= published AND d - published < n GROUP BY 1, 2"""

@@ -174,14 +174,15 @@ def check_foreign_key(facts: dict[str, DataFrame], dims: dict[str, DataFrame]) -
     return out
 
 
+def serving_widths(*tables: DataFrame) -> dict[str, int]:
+    """Text widths of the serving schema, those of the tables' key columns included."""
+    keys = {c: SERVING_KEY_WIDTH for df in tables for c in df.columns if c.startswith("id_")}
+    return keys | SERVING_WIDTHS
+
+
 def check_column_bounds(tables: dict[str, DataFrame]) -> DataFrame:
     """Text longer than its serving width, and integers outside 32 bits."""
-    widths = dict(SERVING_WIDTHS)
-    for df in tables.values():
-        for c in df.columns:
-            if c.startswith("id_") and c not in widths:
-                widths[c] = SERVING_KEY_WIDTH
-    return checks.bound_violations(tables, widths, SERVING_INT_COLUMNS)
+    return checks.bound_violations(tables, serving_widths(*tables.values()), SERVING_INT_COLUMNS)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

@@ -58,6 +58,7 @@ CASES = {
     "applicant_name_variants": (jobs.applicant_name_variants, star.APPLICANT_NAME_VARIANTS_SQL),
     "load_freshness": (jobs.load_freshness, control.LOAD_FRESHNESS_SQL),
     "status_pivot_by_sector": (jobs.status_pivot_by_sector, postings.STATUS_PIVOT_BY_SECTOR_SQL),
+    "open_posts_per_day": (jobs.open_posts_per_day, postings.OPEN_POSTS_PER_DAY_SQL),
     "applicant_retention": (jobs.applicant_retention, postings.APPLICANT_RETENTION_SQL),
 }
 
