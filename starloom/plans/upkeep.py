@@ -1,7 +1,7 @@
-"""Care of a stored star: repair, erasure, a copy fit for serving, and files a load has missed.
+"""Care of a stored star: repair, erasure, a copy fit for serving, and data that loads have missed.
 
-Stored tables are never changed in place. Repair, erasure and the serving copy
-write new versions to a location that the caller names and that does not exist
+Stored tables are never changed in place. Repair, erasure, the serving copy and
+the replayed quarantine write new versions to a location that the caller names and that does not exist
 yet; the caller switches over and removes the old version.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators.checks import out_of_bounds
 from ..operators.members import key_to_canonical
 from ..sources import control
-from ..sources.lake import FILE_COLS
+from ..sources.lake import FILE_COLS, holds_whole_records, recovered_postings
 from ..sources.staging import staging, written
 from ..sources.tables import append_if_nonempty, table_path
 from . import warehouse
@@ -141,7 +141,13 @@ def build_serving_star(spark: SparkSession, star: dict[str, DataFrame], target:
     return reduce(DataFrame.unionByName, counts)
 
 
-# --- files behind the mark --------------------------------------------------------------
+# --- files behind the mark, and quarantined postings ------------------------------------
+
+def _load(spark: SparkSession, batch: DataFrame, root: str) -> None:
+    """Append a batch's new members and facts to the star at ``root``."""
+    warehouse.load_postings(spark, batch, root, lambda name, rows, partition_by=None: append_if_nonempty(
+        rows, table_path(root, name), partition_by))
+
 
 def missed_files(postings: DataFrame, posts: DataFrame, mark_micros: int) -> DataFrame:
     """Files at or before the mark with postings that no stored post fact carries.
@@ -169,6 +175,22 @@ def load_missed_files(spark: SparkSession, postings: DataFrame, root: str, proce
         return found
     with staging(spark) as folder:
         batch = written(postings.join(found, list(FILE_COLS), "left_semi"), "missed-postings", folder)
-        warehouse.load_postings(spark, batch, root, lambda name, rows, partition_by=None: append_if_nonempty(
-            rows, table_path(root, name), partition_by))
+        _load(spark, batch, root)
     return found
+
+
+def replay_quarantine(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Load the quarantined postings that only have values of the wrong type, these being NULL.
+
+    What stays in quarantine is written to ``target``, after the load: a run that
+    stopped earlier is repeated and adds nothing twice, and a run on the new
+    version finds nothing. Returns one row per recovered posting: ``source_file,
+    id, applicants, nulled``, the last two counting list items and NULL made values.
+    """
+    stored = warehouse.read_stored(spark, root, "quarantine")
+    found = written(recovered_postings(stored), "recovered-postings")
+    if not found.isEmpty():
+        _load(spark, found, root)
+    warehouse.rewrite_table(stored.where(~holds_whole_records(F.col("invalid_data"))), target)
+    return found.select("source_file", "id", F.coalesce(F.array_size("applicants"), F.lit(0)).cast("long").alias("applicants"),
+                        "nulled")

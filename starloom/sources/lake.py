@@ -108,6 +108,56 @@ def not_yet_quarantined(rows: DataFrame, quarantine: DataFrame) -> DataFrame:
     return rows.join(seen, list(FILE_COLS), "left_anti").select(*rows.columns)
 
 
+def holds_whole_records(text: Column) -> Column:
+    """True for quarantined text that is a complete object, or an array of objects only."""
+    items = F.from_json(text, "array<struct<id string>>")
+    return F.coalesce((F.size(items) > 0) & F.forall(items, lambda item: item.isNotNull()), F.lit(False))
+
+
+def recovered_postings(quarantine: DataFrame) -> DataFrame:
+    """Postings of quarantined lines whose only fault is a value of the wrong type.
+
+    Every value that does not fit its declared type is NULL; ``nulled`` counts
+    these per posting. Text that ``holds_whole_records`` refuses gives no row. The
+    parser quarantines a line once per object in it, so a line with several
+    objects is taken once, while equal lines of a file all count. Returns the
+    posting fields with the file's columns and ``nulled``.
+    """
+    applicant = POSTING_SCHEMA["applicants"].dataType.elementType
+
+    def parsed(schema: str | T.DataType) -> Column:
+        return F.from_json("invalid_data", schema)
+
+    def lost(given: Column, kept: Column) -> Column:
+        return (given.isNotNull() & kept.isNull()).cast("long")
+
+    # The same text read three ways: as declared, with these fields as plain text, and one level further down.
+    ways = F.arrays_zip(
+        parsed(T.ArrayType(POSTING_SCHEMA)).alias("typed"),
+        parsed("array<struct<benefits string, adverts string, applicants string>>").alias("given"),
+        parsed("array<struct<adverts struct<activeDays string>, applicants array<string>>>").alias("inner"))
+    lines = F.ceil(F.col("copies") / F.size(ways)).cast("int")
+    rows = (quarantine.where(holds_whole_records(F.col("invalid_data")))
+            .groupBy(*FILE_COLS, "invalid_data").agg(F.count("*").alias("copies"))
+            .select(*FILE_COLS, F.explode(F.flatten(F.array_repeat(ways, lines))).alias("r"))
+            .select(*FILE_COLS, "r.typed", "r.given", "r.inner"))
+
+    # One applicant that is no object would void the whole list, so each is read by itself.
+    people = F.transform("inner.applicants", lambda a: F.struct(
+        a.alias("given"), F.when(a.startswith("{"), F.from_json(a, applicant)).alias("typed"),
+        F.from_json(a, "struct<age string, skills string>").alias("inner")))
+    lost_in_people = F.aggregate("people", F.lit(0).cast("long"), lambda n, p: n + F.when(
+        p["typed"].isNull(), lost(p["given"], p["typed"])).otherwise(
+        lost(p["inner"]["age"], p["typed"]["age"]) + lost(p["inner"]["skills"], p["typed"]["skills"])))
+    nulled = (lost(F.col("given.benefits"), F.col("typed.benefits")) + lost(F.col("given.adverts"), F.col("typed.adverts"))
+              + lost(F.col("given.applicants"), F.col("people"))
+              + lost(F.col("inner.adverts.activeDays"), F.col("typed.adverts.activeDays"))
+              + F.coalesce(lost_in_people, F.lit(0)))
+    fields = [F.transform("people", lambda p: p["typed"]).alias(f.name) if f.name == "applicants"
+              else F.col(f"typed.{f.name}") for f in POSTING_SCHEMA.fields]
+    return rows.withColumn("people", people).select(*fields, *FILE_COLS, nulled.alias("nulled"))
+
+
 def file_summary(scan: DataFrame) -> DataFrame:
     """Valid and corrupt record counts per file, with the file's modification time."""
     return (scan.groupBy(*FILE_COLS)

@@ -93,3 +93,23 @@ def test_valid_plus_corrupt_is_every_row(spark, scratch):
     assert sum(r.valid_rows + r.corrupt_rows for r in summary) == scan.count()
     assert {r.source_file for r in summary} == {"raw/a/odd.json", "raw/b/clean.json"}
     assert lake.valid_records(scan).count() + lake.corrupt_records(scan).count() == scan.count()
+
+
+def test_recovered_postings(spark, scratch):
+    # Made-up lines with values of the wrong type.
+    people = '[{"firstName":"q","age":"old","skills":["a",3]},5,null,{"age":3,"skills":"x"}]'
+    lines = ['{"id":"K","benefits":{"a":1},"adverts":{"status":"x","activeDays":"9"},"applicants":%s}' % people,
+             '[{"id":"M"},{"id":"N","adverts":"x"},{"id":7}]', '[{"id":"M"},{"id":"N","adverts":"x"},{"id":7}]',
+             '{"id":"P","applicants":7} trailing', '[{"id":"Q"},7]', '{"id":"R","adverts":"x"']
+    root = os.path.join(scratch, "lake")
+    write_file(root, "raw/odd.json", ODD_LINES + lines, BATCH1_TIME)
+    quarantine = lake.quarantine_rows(lake.scan_lake(spark, root), "p")
+    rows = lake.recovered_postings(quarantine).collect()
+    assert sorted((r.id, r.nulled) for r in rows) == [
+        ("7", 0), ("7", 0), ("A", 1), ("E", 0), ("F", 1), ("K", 5), ("M", 0), ("M", 0), ("N", 1), ("N", 1), ("P", 1)]
+    k = next(r for r in rows if r.id == "K")
+    assert k.benefits is None and (k.adverts.status, k.adverts.activeDays) == ("x", None)
+    assert [a and (a.firstName, a.age, a.skills) for a in k.applicants] == [
+        ("q", None, ["a", "3"]), None, None, (None, 3, None)]
+    left = quarantine.where(~lake.holds_whole_records(F.col("invalid_data"))).collect()
+    assert {r.invalid_data for r in left} == {"42", "null", "[null]", '{"id":"J"', '[{"id":"Q"},7]', '{"id":"R","adverts":"x"'}

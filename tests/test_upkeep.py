@@ -11,6 +11,7 @@ from starloom.plans.model import STAR_TABLES
 from starloom.sources.tables import table_path
 
 from .compare import assert_same, duck, spark_rows
+from .lakes import BATCH1, BATCH1_TIME, write_file
 
 
 def _stored(spark, folder):
@@ -91,3 +92,19 @@ def test_missed_files_are_loaded_once(spark, data_dir, scratch):
     files = spark.createDataFrame([(r.source_file,) for r in found], "source_file string")
     assert postings.where("id IS NOT NULL").join(files, "source_file").join(stored_ids, "id", "left_anti").isEmpty()
     assert upkeep.load_missed_files(spark, postings, root, "job_postings_dw").isEmpty()
+
+
+def test_quarantine_is_replayed_once(spark, scratch):
+    # Made-up lines: one with a mistyped age, one cut off.
+    write_file(os.path.join(scratch, "lake"), "raw/a.json", BATCH1 + [
+        '{"id":"J8","company":"Dune","applicants":[{"firstName":"Eli","age":"old","applicationDate":"1262390400"}]}'],
+        BATCH1_TIME)
+    root, target = os.path.join(scratch, "wh"), os.path.join(scratch, "replayed")
+    warehouse.backfill_warehouse(spark, os.path.join(scratch, "lake"), root)
+    assert [tuple(r) for r in upkeep.replay_quarantine(spark, root, target).collect()] == [("raw/a.json", "J8", 1, 1)]
+    assert [r.invalid_data for r in spark.read.parquet(target).collect()] == ['{"id":"J6",']
+    facts = {n: warehouse.read_stored(spark, root, n) for n in ("fact_job_post", "fact_job_applicant")}
+    counts = {n: df.count() for n, df in facts.items()}
+    assert all(df.where("job_id = 'J8'").count() == 1 for df in facts.values())
+    upkeep.replay_quarantine(spark, root, os.path.join(scratch, "again"))
+    assert {n: warehouse.read_stored(spark, root, n).count() for n in facts} == counts
