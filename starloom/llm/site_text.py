@@ -45,8 +45,10 @@ _PAGE = ("page_id long, url string, blocks array<struct<branch:string,text:strin
 
 
 def _names(attributes: str) -> list[str]:
-    found = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return [n for n in re.split(r"[^a-z]+", found.lower()) if n]
+    """Words of an element's names, without those that tell what else the page has, like ``has-sidebar``."""
+    found = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().split()
+    return [n for name in found if not name.startswith(("has-", "no-", "with-", "without-"))
+            for n in re.split(r"[^a-z]+", name) if n]
 
 
 def read_page(source: str) -> tuple[list[tuple[str, str]], dict[str, list]]:
@@ -94,8 +96,9 @@ def read_page(source: str) -> tuple[list[tuple[str, str]], dict[str, list]]:
             continue
         _, path, part = stack[-1]
         names = _names(m[4])
+        named = set(names) - {"header"} if part == 1 else names  # an article's own header holds its title
         outside = tag in OUTSIDE or (tag == "header" and part != 1) or (
-            tag != "body" and not OUTSIDE_NAMES.isdisjoint(names))
+            tag != "body" and not OUTSIDE_NAMES.isdisjoint(named))
         if part != -1 and outside:
             path, part = f"{path}/{tag}.{'.'.join(names[:3])}", -1
         elif part == 0:

@@ -62,7 +62,7 @@ def test_main_text_without_the_site_around_it(spark):
                 f"<html><head><title>t</title><style>p{{}}</style></head><body><nav><a href='/{i}'>menu {i}</a></nav>"
                 f"<div class=slogan>All the news</div><div class='box ad-{i}'>buy {i}</div>{article}"
                 f"<footer>&copy; {i}</footer></body></html>")
-    rows = [page(i, f"<article><header><h1>Title&nbsp;{i}</h1></header><p>a &lt;b&gt;\n c<br>d<p><b>x</b>y"
+    rows = [page(i, f"<article class='post with-sidebar'><header class=entry-header><h1>Title&nbsp;{i}</h1></header><p>a &lt;b&gt;\n c<br>d<p><b>x</b>y"
                     "<script>var t='</p>';</script><section class=comments>me too</section></article>")
             for i in range(6)]
     rows.append(page(6, "<div class=story><p>Only a story</p></div>"))
