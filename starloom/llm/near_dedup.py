@@ -12,6 +12,11 @@ pairs grow with the members. The hubs are the same documents in every band: the
 member seen most often with others (the original of a group of edited copies),
 the first and last by id, and the first by a hash. Every candidate pair is then
 confirmed on the complete shingle sets, and linked classes form components.
+
+Pages on one template meet in a bucket without being near-duplicates, so two
+near-copies there may both be no hub. Where a bucket is left with several
+components, its members are therefore also compared by their rarest shingles: a
+pair as similar as asked must share one of them, and a template's are not rare.
 """
 
 from __future__ import annotations
@@ -99,28 +104,112 @@ def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return confirm
 
 
-def candidate_pairs(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(src, dst)`` of classes to compare: each bucket's members with its hubs."""
+def bucket_members(classes: DataFrame) -> DataFrame:
+    """``band, doc_id, n_shingles, members`` for every class in a bucket with others."""
     entries = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = entries.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = written(entries.join(shared, "band"), "bucket-members")
+    return written(entries.join(shared, "band"), "bucket-members")
+
+
+def bucket_hubs(members: DataFrame) -> DataFrame:
+    """``band, hubs``: the different members that all others of a bucket are compared with."""
     seen = members.groupBy("doc_id").agg(F.sum("members").alias("seen"))
     one = F.struct("doc_id", "n_shingles")
     hubs = (members.join(seen, "doc_id").groupBy("band")
             .agg(F.max(F.struct("seen", -F.col("doc_id"), one.alias("hub")))["hub"].alias("central"),
                  F.min(one).alias("first"), F.max(one).alias("last"),
                  F.min(F.struct(F.xxhash64("doc_id"), one.alias("hub")))["hub"].alias("other"))
-            .select("band", F.explode(F.array_distinct(F.array("central", "first", "last", "other")))
-                    .alias("hub")))
+            .select("band", F.array_distinct(F.array("central", "first", "last", "other")).alias("hubs")))
+    return written(hubs, "bucket-hubs")
+
+
+def hub_pairs(members: DataFrame, hubs: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(src, dst)`` of classes to compare: each bucket's members with its hubs."""
     small = F.least("n_shingles", "hub.n_shingles")
     large = F.greatest("n_shingles", "hub.n_shingles")
-    return (members.join(written(hubs, "bucket-hubs"), "band")
+    return (members.join(hubs.select("band", F.explode("hubs").alias("hub")), "band")
             .where((F.col("doc_id") != F.col("hub.doc_id")) & (small * 100 >= large * percent))
             .select(F.greatest("doc_id", "hub.doc_id").alias("src"),
                     F.least("doc_id", "hub.doc_id").alias("dst"))
             .distinct())
 
 
+def unsettled(members: DataFrame, hubs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id, component`` of classes in buckets where two components may hold an uncompared pair."""
+    named = (members.where("members > 3").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .select("band", "doc_id", "members", F.coalesce("component", "doc_id").alias("component")))
+    open_ = (named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.max("members").alias("members"))
+             .where("low <> high").join(hubs, "band").where("members > size(hubs) + 1").select("band"))
+    return written(named.join(open_, "band", "left_semi").select("doc_id", "component").distinct(), "unsettled")
+
+
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = WordHasher()
+    for whole in batches:
+        for at in range(0, whole.num_rows, 500):
+            batch = whole.slice(at, 500)
+            sets = list(shingle_sets(batch.column(1), hasher))
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([int(s.sum(dtype=_U).view(np.int64)) for s in sets], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
+                ["doc_id", "component", "n", "set_a", "shingles"])
+
+
+def rare_pairs(texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``(src, dst)`` of different components that can be similar enough.
+
+    ``texts`` has ``doc_id, text, component``. Each set is ordered by how many
+    sets hold a shingle. Sets of a and b shingles that overlap by ``percent``
+    have at least ``least`` in common, so the first common one is among the
+    first ``a - least + 1`` and ``b - least + 1``. For the smaller set of a pair
+    that start is shortest, which keeps common shingles out. The component with
+    most entries of a shingle is not paired with itself.
+    """
+    one = ["doc_id", "component", "n", "set_a"]
+    sets = written(texts.select("doc_id", "text", "component").mapInArrow(
+        _whole_sets, "doc_id long, component long, n long, set_a long, shingles array<long>"), "whole-sets")
+    each = sets.select(*one, F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    starts = (each.join(held, "shingle").groupBy(*one)
+              .agg(F.array_sort(F.collect_set(F.struct("holders", "shingle"))).alias("common"))
+              .withColumn("alone", F.expr("n - size(common)"))
+              .withColumn("start", F.expr(f"n - (n * {percent} + 99) div 100 + 1 - alone"))
+              .where("start > 0")
+              .select("doc_id", "component", "n", "alone",
+                      F.posexplode(F.expr("slice(common, 1, int(start))")).alias("i", "c"))
+              .select("doc_id", "component", "n", F.expr("alone + i + 1").alias("place"), "c.shingle"))
+    starts = written(starts, "rare-shingles")
+    home = (starts.groupBy("shingle", "component").agg(F.count("*").alias("entries"))
+            .groupBy("shingle").agg(F.max(F.struct("entries", "component"))["component"].alias("home"),
+                                    F.count("*").alias("components")).where("components > 1"))
+    entries = written(starts.join(home.select("shingle", "home"), "shingle")
+                      .withColumn("away", F.expr("component <> home")), "rare-entries")
+    smaller = entries.where(f"place <= n - (2 * n * {percent} + {99 + percent}) div {100 + percent} + 1")
+
+    def meet(a: DataFrame, b: DataFrame) -> DataFrame:
+        least = f"(((a.n + b.n) * {percent} + {99 + percent}) div {100 + percent})"
+        return (a.alias("a").join(b.alias("b"), F.expr(
+            "a.shingle = b.shingle AND a.component <> b.component AND a.n <= b.n "
+            f"AND a.place <= a.n - {least} + 1 AND b.place <= b.n - {least} + 1"))
+            .select(F.greatest("a.doc_id", "b.doc_id").alias("src"), F.least("a.doc_id", "b.doc_id").alias("dst")))
+
+    return meet(smaller.where("away"), entries).unionByName(
+        meet(smaller.where("NOT away"), entries.where("away"))).distinct()
+
+
+def confirmed(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose complete shingle sets overlap by ``percent`` of their union."""
+    wanted = id_side(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")))
+    full = written(texts.join(wanted, "doc_id", "left_semi"), "candidate-texts")
+    return (pairs.join(full.select(F.col("doc_id").alias("src"), F.col("text").alias("src_text")), "src")
+            .join(full.select(F.col("doc_id").alias("dst"), F.col("text").alias("dst_text")), "dst")
+            .select("src", "dst", "src_text", "dst_text")
+            .mapInArrow(_similar(percent), "src long, dst long"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Per document, its shingle count and the component of near-duplicates it is in.
 
@@ -138,15 +227,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     classes = written(sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
                       .groupBy(*same_set)
                       .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "classes")
-    pairs = written(candidate_pairs(classes, percent), "candidates")
+    members = bucket_members(classes)
+    hubs = bucket_hubs(members)
+    pairs = written(hub_pairs(members, hubs, percent), "candidates")
+    groups = written(link_components(confirmed(texts, pairs, percent)), "components")
 
-    wanted = id_side(pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")))
-    full = written(texts.join(wanted, "doc_id", "left_semi"), "candidate-texts")
-    linked = (pairs.join(full.select(F.col("doc_id").alias("src"), F.col("text").alias("src_text")), "src")
-              .join(full.select(F.col("doc_id").alias("dst"), F.col("text").alias("dst_text")), "dst")
-              .select("src", "dst", "src_text", "dst_text")
-              .mapInArrow(_similar(percent), "src long, dst long"))
-    groups = written(link_components(linked), "components")
+    rest = unsettled(members, hubs, groups)
+    if not rest.isEmpty():
+        crowded = texts.join(id_side(rest.select("doc_id")), "doc_id", "left_semi").join(rest, "doc_id")
+        more = written(rare_pairs(crowded, percent), "rare-candidates")
+        links = groups.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        groups = written(link_components(links.unionByName(confirmed(texts, more, percent))), "components")
 
     named = written(classes.select(*same_set, "doc_id")
                     .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
