@@ -44,10 +44,15 @@ _PAGE = ("page_id long, url string, blocks array<struct<branch:string,text:strin
          "branches array<struct<branch:string,part:int,look:long,words:long>>")
 
 
-def _names(attributes: str) -> list[str]:
-    """Words of an element's names, without those that tell what else the page has, like ``has-sidebar``."""
+def _names(tag: str, attributes: str) -> list[str]:
+    """Words of an element's names that tell its part.
+
+    Names like ``has-sidebar`` tell what else the page has, and an article's
+    ``category-social`` or ``tag-login`` what it is about.
+    """
+    other = ("has-", "no-", "with-", "without-") + (("category-", "tag-") if tag in ("article", "main") else ())
     found = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower().split()
-    return [n for name in found if not name.startswith(("has-", "no-", "with-", "without-"))
+    return [n for name in found if not name.startswith(other)
             for n in re.split(r"[^a-z]+", name) if n]
 
 
@@ -55,7 +60,8 @@ def read_page(source: str) -> tuple[list[tuple[str, str]], dict[str, list]]:
     """Blocks of text with their branch, and per branch its part, tags and texts.
 
     The part is 1 inside an article, -1 for a part outside it, else 0. A branch
-    is named by the path of its elements; below a settled element all is one.
+    is named by the path of its elements and their parts, so nothing outside an
+    article shares a branch with content; below a settled element all is one.
     """
     blocks: list[tuple[str, str]] = []
     branches: dict[str, list] = {}
@@ -95,14 +101,13 @@ def read_page(source: str) -> tuple[list[tuple[str, str]], dict[str, list]]:
                 del stack[open_:]
             continue
         _, path, part = stack[-1]
-        names = _names(m[4])
+        names = _names(tag, m[4])
         named = set(names) - {"header"} if part == 1 else names  # an article's own header holds its title
         outside = tag in OUTSIDE or (tag == "header" and part != 1) or (
             tag != "body" and not OUTSIDE_NAMES.isdisjoint(named))
-        if part != -1 and outside:
-            path, part = f"{path}/{tag}.{'.'.join(names[:3])}", -1
-        elif part == 0:
-            path, part = f"{path}/{tag}.{'.'.join(names[:3])}", int(tag in ("article", "main"))
+        if part == 0 or (part == 1 and outside):
+            part = -1 if outside else int(tag in ("article", "main"))
+            path = f"{path}/{tag}.{'.'.join(names[:3])}:{part}"
         stack.append((tag, path, part))
         branches.setdefault(path, [part, [], []])[1].append(tag)
     line.append(html.unescape(source[at:]))

@@ -76,6 +76,16 @@ def test_main_text_without_the_site_around_it(spark):
     assert site_text.main_texts(_pages(spark, [])).count() == 0
 
 
+def test_articles_stay_whatever_parts_have_similar_names(spark):
+    def page(i, topic):
+        return (i, f"https://blog.example.org/{i}",
+                f"<article class='post type-post status-publish {topic}'>story {i}</article>"
+                f"<div class='col col-md-4 sidebar'>links {i}</div><div class='col col-md-8 content'>more {i}</div>")
+    rows = [page(1, "category-social"), page(2, "category-news"), page(3, "promo"), page(4, "tag-login")]
+    got = {r.page_id: r.text for r in site_text.main_texts(_pages(spark, rows)).collect()}
+    assert got == {1: "story 1\nmore 1", 2: "story 2\nmore 2", 3: "more 3", 4: "story 4\nmore 4"}
+
+
 def test_neighbours_reach_nine_in_ten_of_brute_force(spark):
     rng = np.random.default_rng(2)
     points = np.r_[rng.normal(size=(1500, 16)), np.repeat(rng.normal(size=(1, 16)), 500, 0)].astype("float32")
