@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .shared import written
 
-#: A branch with less importance than this is removed, if the host has this many pages with it.
+#: A branch with less importance than this is removed, if the host has this many different pages with it.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.3, 4
 
 #: Elements within a line of text; all others end a block. Of these, br reads as a space.
@@ -145,10 +145,12 @@ def site_tree(pages: DataFrame) -> DataFrame:
     """One row per host and branch: ``host, branch, pages, importance``.
 
     Importance is between 0 (the same on all pages) and 1 (never the same).
+    Copies of a page count once: what they share need not belong to the site.
     Looks and texts are counted before they meet, so a host with most of the
     pages is no single task's work.
     """
-    seen = pages.select("host", F.explode("branches").alias("b")).select("host", "b.*")
+    seen = (pages.select("host", "branches").distinct()
+            .select("host", F.explode("branches").alias("b")).select("host", "b.*"))
     kinds = seen.select("host", "branch", "part", F.explode(F.array(
         F.struct(F.lit("look").alias("kind"), F.col("look").alias("value")),
         F.struct(F.lit("words").alias("kind"), F.col("words").alias("value")))).alias("k"))

@@ -86,6 +86,14 @@ def test_articles_stay_whatever_parts_have_similar_names(spark):
     assert got == {1: "story 1\nmore 1", 2: "story 2\nmore 2", 3: "more 3", 4: "story 4\nmore 4"}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    copies = [(i, f"https://copies.example.org/{i}", "<div>one story</div>") for i in range(6)]
+    mixed = [(10 + i, f"https://mixed.example.org/{i}", f"<p>top</p><div>story {max(i, 36)}</div>") for i in range(40)]
+    got = {r.page_id: r.text for r in site_text.main_texts(_pages(spark, copies + mixed)).collect()}
+    assert all(got[i] == "one story" for i in range(6))
+    assert all(got[10 + i] == f"story {max(i, 36)}" for i in range(40))  # four different pages share their top
+
+
 def test_neighbours_reach_nine_in_ten_of_brute_force(spark):
     rng = np.random.default_rng(2)
     points = np.r_[rng.normal(size=(1500, 16)), np.repeat(rng.normal(size=(1, 16)), 500, 0)].astype("float32")
