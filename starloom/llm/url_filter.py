@@ -1,7 +1,7 @@
 """URL verdicts: a rule list first, gradient-boosted trees for every other URL.
 
 The trees see lexical features only: lengths, depth, digits, entropy, parameters
-and how often the host's suffix was blocked among the URLs learnt from.
+and how often the host's suffix was blocked among all labelled URLs.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def _lexical(url: Column, host: Column, path: Column) -> dict[str, Column]:
 
 @dataclass
 class UrlModel:
-    """Trees, and the suffix statistics of the URLs they were learnt from."""
+    """Trees, and the suffix statistics of all labelled URLs."""
 
     trees: object
     suffixes: DataFrame
@@ -91,15 +91,18 @@ def _features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_URLS) -> UrlModel | None:
-    """Learn from ``(url, label)``, label 1 meaning unwanted; None unless both labels occur."""
-    clean = (labelled.where("url IS NOT NULL AND label IN (0, 1)")
-             .groupBy("url").agg(F.max("label").cast("double").alias("label")))
+    """Learn from ``(url, label)``, label 1 meaning unwanted; None unless both labels occur.
+
+    The trees are fitted on about ``rows`` URLs; the suffixes are counted on all.
+    """
+    clean = written(labelled.where("url IS NOT NULL AND label IN (0, 1)")
+                    .groupBy("url").agg(F.max("label").cast("double").alias("label")), "clean-urls")
     host, path = host_and_path(F.col("url"))
     sample = written(bounded_sample(clean, F.col("url"), rows)
                      .withColumn("host", host).withColumn("path", path), "labelled-urls")
     if sample.select("label").distinct().count() < 2:
         return None
-    suffixes = written(sample.groupBy(_suffix(F.col("host")).alias("suffix"))
+    suffixes = written(clean.groupBy(_suffix(host).alias("suffix"))
                        .agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_share"),
                             F.log1p(F.count("*").cast("double")).alias("suffix_count")), "suffixes")
     table = written(_features(sample, suffixes).select("features", "label"), "url-training")

@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import site_text, url_filter, vector_search, web_archive
@@ -32,6 +33,13 @@ def test_rules_and_trees_judge_urls(spark):
     assert {r.verdict for r in url_filter.judge(urls, None, rules=()).collect()} == {"allow"}
 
 
+def test_suffixes_are_counted_on_all_labelled_urls(spark):
+    urls = spark.range(2000).selectExpr("concat('x://www.site', id % 500, '.org/', id) AS url", "id % 2 AS label")
+    model = url_filter.train(urls, rows=100)
+    got = {r.suffix: (r.suffix_share, r.suffix_count) for r in model.suffixes.collect()}
+    assert got == {f"site{i}.org": pytest.approx(((i % 2 * 4 + 1) / 6, np.log(5))) for i in range(500)}
+
+
 def test_archive_gives_back_every_record(spark, scratch):
     long = "ü" * 600
     rows = [(1, "x://a/1", long), (7, "x://a/7", long), (3, "x://a\r\n/3", long), (3, "x://a\r\n/3", long),
