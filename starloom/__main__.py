@@ -7,6 +7,9 @@ Commands:
   calendar   add missing days of a range to the calendar dimension
   check      print every integrity check's violations for a warehouse
   publish    register the warehouse tables in a catalog database
+  merge      write tables spread over many loads' folders to one folder each
+  restore    make an earlier version of the warehouse the current one (undo loads)
+  unused     list folders that hold replaced tables and the rows of stopped loads
 
 The session comes from spark-submit; its ``spark.checkpoint.dir`` must name a
 shared folder.
@@ -23,7 +26,7 @@ from pyspark.sql import SparkSession
 from .plans import star, warehouse
 from .plans.model import STAR_TABLES
 from .sources import catalog
-from .sources.tables import table_path
+from .sources.versions import restore, table_folders, unused_folders, version
 from .streaming import lake_stream
 
 
@@ -50,6 +53,11 @@ def _parser() -> argparse.ArgumentParser:
     c = sub.add_parser("publish")
     c.add_argument("--warehouse", required=True)
     c.add_argument("--database", required=True)
+    for name in ("merge", "restore", "unused"):
+        c = sub.add_parser(name)
+        c.add_argument("--warehouse", required=True)
+        if name == "restore":
+            c.add_argument("--version", required=True, type=int)
     return p
 
 
@@ -68,6 +76,13 @@ def run(spark: SparkSession, args: argparse.Namespace) -> object:
                                        args.max_files_per_trigger, args.partition_facts)
     if args.command == "calendar":
         return {"dim_time": warehouse.extend_calendar(spark, args.warehouse, args.start, args.end).count()}
+    if args.command == "merge":
+        return warehouse.merge_folders(spark, args.warehouse)
+    if args.command == "restore":
+        restore(spark, args.warehouse, args.version)
+        return {"version": version(spark, args.warehouse)}
+    if args.command == "unused":
+        return unused_folders(spark, args.warehouse)
     tables = {name: warehouse.read_stored(spark, args.warehouse, name) for name in STAR_TABLES}
     if args.command == "check":
         facts = {n: tables[n] for n in ("fact_job_post", "fact_job_applicant")}
@@ -84,7 +99,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> object:
             "column_bounds": star.check_column_bounds(tables),
         }
         return {name: df.count() for name, df in results.items()}
-    locations = {name: table_path(args.warehouse, name) for name in STAR_TABLES}
+    warehouse.merge_folders(spark, args.warehouse, STAR_TABLES)
+    locations = {name: table_folders(spark, args.warehouse, name)[0] for name in STAR_TABLES}
     return [r.asDict() for r in catalog.publish_star(spark, locations, args.database).collect()]
 
 

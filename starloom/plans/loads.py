@@ -1,7 +1,9 @@
 """Dimension and fact loads, generic over the specs in ``plans.model``.
 
 A load is split into a pure part, which computes the rows to append from a
-batch and the stored tables, and the writes in ``plans.warehouse``.
+batch and the stored tables, and the writes in ``plans.warehouse``. Stored members
+are looked up in a member index, a narrow table of value hashes and keys, so that
+a load reads no dimension's attributes.
 
 Dimensions are insert-only. A batch member equal (NULL-safely, arrays as
 multisets) to a stored member is not added again, so rerunning a load adds
@@ -79,28 +81,57 @@ def _dimensions(spec: FactSpec) -> list[DimensionSpec]:
     return [DIMENSIONS_BY_NAME[name] for name in spec.dimensions]
 
 
-def missing_facts(spec: FactSpec, grains: DataFrame, dims: dict[str, DataFrame],
-                  stored_facts: DataFrame, key_mode: str = "hash") -> DataFrame:
-    """The grains (``fact_grains``) that are not stored yet, as fact rows.
+def member_index(spec: DimensionSpec, stored: DataFrame) -> DataFrame:
+    """``(member, key)``: a hash of every stored member's values, and the key it is stored under."""
+    return (canonical_arrays(stored.select(spec.key, *spec.natural_key), spec.natural_key)
+            .select(hash_key(*spec.natural_key).alias("member"), F.col(spec.key).alias("key")))
 
-    ``dims`` are the dimensions after this batch's members were added, so every
-    member has a key. Stored facts of the batch's job ids are compared by their
-    members' values: a member stored under several keys is one member, and a key
-    that names no stored member matches nothing. New facts take the smallest key
-    of each member.
+
+def unindexed_members(spec: DimensionSpec, batch: DataFrame, index: DataFrame, key_mode: str = "hash") -> DataFrame:
+    """``dimension_new_rows``, with the stored members known by their ``member_index`` alone."""
+    fresh = (spec.members(batch).withColumn("member", hash_key(*spec.natural_key))
+             .dropDuplicates(["member"]).join(index.select("member"), "member", "left_anti"))
+    key = surrogate_key([F.col(c) for c in spec.natural_key], key_mode)
+    return fresh.select(key.alias(spec.key), *[c for c in spec.columns if c != spec.key])
+
+
+#: Job ids sent whole to every task, at most (about 100 MB as a hash table); more are joined by a shuffle.
+BROADCAST_JOBS = 1_000_000
+
+
+def facts_of_jobs(spec: FactSpec, grains: DataFrame, stored_facts: DataFrame) -> DataFrame:
+    """The stored facts of a batch's job ids, filtered where they are read unless the batch has very many ids."""
+    jobs = grains.select(F.col("job_id").alias("_job")).distinct()
+    if jobs.count() <= BROADCAST_JOBS:
+        jobs = F.broadcast(jobs)
+    return (stored_facts.select("job_id", "id_dim_time", *[d.key for d in _dimensions(spec)])
+            .join(jobs, F.col("job_id").eqNullSafe(F.col("_job")), "left_semi"))
+
+
+def missing_facts(spec: FactSpec, grains: DataFrame, indexes: dict[str, DataFrame],
+                  stored_facts: DataFrame, key_mode: str = "hash", folder: str | None = None) -> DataFrame:
+    """The grains (``fact_grains``, as a written table) that are not stored yet, as fact rows.
+
+    ``indexes`` hold the ``member_index`` of each dimension after this batch's members
+    were added, so every member has a key. Stored facts of the batch's job ids are
+    compared by their members' values: a member stored under several keys is one
+    member, and a key that names no stored member matches nothing. New facts take
+    the smallest key of each member. Only the batch's own members leave the indexes,
+    written to ``folder``.
     """
     specs = _dimensions(spec)
-    hashed = {d.name: canonical_arrays(dims[d.name].select(d.key, *d.natural_key), d.natural_key)
-              .select(d.key, hash_key(*d.natural_key).alias(_member_column(d))) for d in specs}
-    job_ids = grains.select(F.col("job_id").alias("_job")).distinct()
-    known = (stored_facts.select("job_id", "id_dim_time", *[d.key for d in specs])
-             .join(job_ids, F.col("job_id").eqNullSafe(F.col("_job")), "left_semi"))
+    members = {}
+    for d in specs:
+        wanted = grains.select(F.col(_member_column(d)).alias("member")).distinct()
+        members[d.name] = written(indexes[d.name].join(wanted, "member", "left_semi"), f"{d.name}-keys", folder).select(
+            F.col("member").alias(_member_column(d)), F.col("key").alias(d.key))
+    known = facts_of_jobs(spec, grains, stored_facts)
     for d in specs:
-        known = known.join(hashed[d.name], d.key).drop(d.key)
+        known = known.join(members[d.name], d.key).drop(d.key)
     grain = ("job_id", "id_dim_time", *map(_member_column, specs))
     new = grains.alias("n").join(known.distinct().alias("k"), null_safe_match("n", "k", grain), "left_anti")
     for d in specs:
-        new = lookup_key(new, hashed[d.name], d.key, (_member_column(d),))
+        new = lookup_key(new, members[d.name], d.key, (_member_column(d),))
 
     fact_key = surrogate_key([F.col(c) for c in ("job_id", "id_dim_time", *[d.key for d in specs])], key_mode)
     return new.select(fact_key.alias(spec.key), *[c for c in spec.schema.fieldNames() if c != spec.key])
@@ -114,7 +145,8 @@ def fact_new_rows(spec: FactSpec, batch: DataFrame, dims: dict[str, DataFrame],
     session's shared folder) and everything else follows from them.
     """
     grains = written(fact_grains(spec, batch), f"{spec.name}-grains", folder)
-    return missing_facts(spec, grains, dims, stored_facts, key_mode)
+    indexes = {d.name: member_index(d, dims[d.name]) for d in _dimensions(spec)}
+    return missing_facts(spec, grains, indexes, stored_facts, key_mode, folder)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

@@ -1,8 +1,8 @@
 """Care of a stored star: repair, erasure, a copy fit for serving, and data that loads have missed.
 
-Stored tables are never changed in place. Repair, erasure, the serving copy and
-the replayed quarantine write new versions to a location that the caller names and that does not exist
-yet; the caller switches over and removes the old version.
+Repair, erasure and recovery replace tables by a new version of the warehouse, all
+at once. Files of the version before are deleted if this process wrote them; the
+others are listed by ``sources.versions.unused_folders`` for their owner to delete.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from ..operators.members import key_to_canonical
 from ..sources import control
 from ..sources.lake import FILE_COLS, holds_whole_records, recovered_postings
 from ..sources.staging import staging, written
-from ..sources.tables import append_if_nonempty, table_path
+from ..sources.tables import table_path
+from ..sources.versions import Change, remove_replaced
 from . import warehouse
-from .model import DIMENSIONS, FACTS, STAR_TABLES
+from .model import DIM_APPLICANT, DIMENSIONS, FACTS, STAR_TABLES
 from .star import (APPLICATION_GRAIN, POST_GRAIN, SERVING_INT_COLUMNS, collapse_application_facts,
                    collapse_post_facts, serving_widths)
 
@@ -37,37 +38,39 @@ def dropped_keys(star: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
-def repair_star(spark: SparkSession, star: dict[str, DataFrame], target: str) -> DataFrame:
-    """Write the star to ``target`` with one row per member, calendar day and fact grain.
+def repair_star(spark: SparkSession, root: str) -> DataFrame:
+    """Leave one row per member, calendar day and fact grain in the star at ``root``.
 
     Facts take the kept key wherever they carry a dropped one; post facts that
     become equal keep the largest active days. Returns one row per dropped key:
     ``table_name, dropped_key, kept_key, facts_moved``, the last being the fact
     rows that carried it.
     """
-    dropped = written(dropped_keys(star), "dropped-keys")
-    carried = []
-    for d in DIMENSIONS:
-        keys = dropped.where(F.col("table_name") == d.name)
-        star[d.name].join(keys, F.col(d.key) == F.col("dropped_key"), "left_anti") \
-            .write.parquet(table_path(target, d.name))
-        carried += [star[f.name].select(F.lit(d.name).alias("table_name"), F.col(d.key).alias("dropped_key"))
-                    for f in FACTS if d.name in f.dimensions]
-    star["dim_time"].dropDuplicates(["id_dim_time"]).write.parquet(table_path(target, "dim_time"))
-
-    for fact, collapse in zip(FACTS, (collapse_post_facts, collapse_application_facts), strict=True):
-        rows = star[fact.name]
+    with Change(spark, root) as change:
+        star = {name: warehouse.stored_in(change, name) for name in STAR_TABLES}
+        dropped = written(dropped_keys(star), "dropped-keys")
+        carried = []
         for d in DIMENSIONS:
-            if d.name in fact.dimensions:
-                moves = dropped.where(F.col("table_name") == d.name).select(F.col("dropped_key").alias(d.key), "kept_key")
-                rows = (rows.join(moves, d.key, "left")
-                        .withColumn(d.key, F.coalesce("kept_key", d.key)).drop("kept_key"))
-        collapse(rows).drop("copies").write.parquet(table_path(target, fact.name))
-
-    moved = (reduce(DataFrame.unionByName, carried).groupBy("table_name", "dropped_key")
-             .agg(F.count("*").alias("facts_moved")))
-    return (dropped.join(moved, ["table_name", "dropped_key"], "left")
-            .select("table_name", "dropped_key", "kept_key", F.coalesce("facts_moved", F.lit(0)).alias("facts_moved")))
+            keys = dropped.where(F.col("table_name") == d.name)
+            warehouse.replace_dimension(change, d, star[d.name].join(keys, F.col(d.key) == F.col("dropped_key"), "left_anti"))
+            carried += [star[f.name].select(F.lit(d.name).alias("table_name"), F.col(d.key).alias("dropped_key"))
+                        for f in FACTS if d.name in f.dimensions]
+        change.replace("dim_time", star["dim_time"].dropDuplicates(["id_dim_time"]))
+        moved = (reduce(DataFrame.unionByName, carried).join(dropped, ["table_name", "dropped_key"], "left_semi")
+                 .groupBy("table_name", "dropped_key").agg(F.count("*").alias("facts_moved")))
+        report = written(dropped.join(moved, ["table_name", "dropped_key"], "left").select(
+            "table_name", "dropped_key", "kept_key", F.coalesce("facts_moved", F.lit(0)).alias("facts_moved")), "repaired")
+
+        for fact, collapse in zip(FACTS, (collapse_post_facts, collapse_application_facts), strict=True):
+            rows = star[fact.name]
+            for d in DIMENSIONS:
+                if d.name in fact.dimensions:
+                    moves = dropped.where(F.col("table_name") == d.name).select(F.col("dropped_key").alias(d.key), "kept_key")
+                    rows = (rows.join(moves, d.key, "left")
+                            .withColumn(d.key, F.coalesce("kept_key", d.key)).drop("kept_key"))
+            change.replace(fact.name, collapse(rows).drop("copies"))
+    remove_replaced(spark, root)
+    return report
 
 
 # --- retention --------------------------------------------------------------------
@@ -88,10 +91,16 @@ def erase_applicants(applicants: DataFrame, applications: DataFrame, cut_off: st
                          for c in applicants.columns if c != "id_dim_applicant"], "last_application")
 
 
-def rewrite_applicants(applicants: DataFrame, applications: DataFrame, cut_off: str, uri: str) -> DataFrame:
-    """Write the dimension after ``erase_applicants`` to a new location; returns it with ``last_application``."""
-    rows = written(erase_applicants(applicants, applications, cut_off), "erased-applicants")
-    rows.drop("last_application").write.parquet(uri)
+def erase_stored_applicants(spark: SparkSession, root: str, cut_off: str) -> DataFrame:
+    """Replace the applicant dimension at ``root`` by ``erase_applicants``; returns it with ``last_application``.
+
+    The member index, which holds hashes of the erased values, is replaced too.
+    """
+    with Change(spark, root) as change:
+        rows = written(erase_applicants(*(warehouse.stored_in(change, name) for name in ("dim_applicant", "fact_job_applicant")),
+                                        cut_off), "erased-applicants")
+        warehouse.replace_dimension(change, DIM_APPLICANT, rows.drop("last_application"))
+    remove_replaced(spark, root)
     return rows
 
 
@@ -143,12 +152,6 @@ def build_serving_star(spark: SparkSession, star: dict[str, DataFrame], target:
 
 # --- files behind the mark, and quarantined postings ------------------------------------
 
-def _load(spark: SparkSession, batch: DataFrame, root: str) -> None:
-    """Append a batch's new members and facts to the star at ``root``."""
-    warehouse.load_postings(spark, batch, root, lambda name, rows, partition_by=None: append_if_nonempty(
-        rows, table_path(root, name), partition_by))
-
-
 def missed_files(postings: DataFrame, posts: DataFrame, mark_micros: int) -> DataFrame:
     """Files at or before the mark with postings that no stored post fact carries.
 
@@ -169,28 +172,30 @@ def load_missed_files(spark: SparkSession, postings: DataFrame, root: str, proce
 
     A second run finds no file and adds nothing.
     """
-    mark = control.mark_micros(warehouse.read_stored(spark, root, "control_log"), process)
-    found = written(missed_files(postings, warehouse.read_stored(spark, root, "fact_job_post"), mark), "missed-files")
-    if found.isEmpty():
-        return found
-    with staging(spark) as folder:
-        batch = written(postings.join(found, list(FILE_COLS), "left_semi"), "missed-postings", folder)
-        _load(spark, batch, root)
+    with Change(spark, root) as change:
+        mark = control.mark_micros(warehouse.stored_in(change, "control_log"), process)
+        found = written(missed_files(postings, warehouse.stored_in(change, "fact_job_post"), mark), "missed-files")
+        if not found.isEmpty():
+            with staging(spark) as folder:
+                batch = written(postings.join(found, list(FILE_COLS), "left_semi"), "missed-postings", folder)
+                warehouse.load_postings(change, batch)
     return found
 
 
-def replay_quarantine(spark: SparkSession, root: str, target: str) -> DataFrame:
+def replay_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Load the quarantined postings that only have values of the wrong type, these being NULL.
 
-    What stays in quarantine is written to ``target``, after the load: a run that
-    stopped earlier is repeated and adds nothing twice, and a run on the new
-    version finds nothing. Returns one row per recovered posting: ``source_file,
-    id, applicants, nulled``, the last two counting list items and NULL made values.
+    The recovered lines leave the quarantine in the same version that brings their
+    facts, so nothing is recovered twice. Returns one row per recovered posting:
+    ``source_file, id, applicants, nulled``, the last two counting list items and
+    NULL made values.
     """
-    stored = warehouse.read_stored(spark, root, "quarantine")
-    found = written(recovered_postings(stored), "recovered-postings")
-    if not found.isEmpty():
-        _load(spark, found, root)
-    warehouse.rewrite_table(stored.where(~holds_whole_records(F.col("invalid_data"))), target)
+    with Change(spark, root) as change:
+        stored = warehouse.stored_in(change, "quarantine")
+        found = written(recovered_postings(stored), "recovered-postings")
+        if not found.isEmpty():
+            warehouse.load_postings(change, found)
+            change.replace("quarantine", stored.where(~holds_whole_records(F.col("invalid_data"))))
+    remove_replaced(spark, root)
     return found.select("source_file", "id", F.coalesce(F.array_size("applicants"), F.lit(0)).cast("long").alias("applicants"),
                         "nulled")

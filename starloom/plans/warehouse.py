@@ -3,18 +3,18 @@
 A load reads the control-log mark of its process, parses only files modified
 strictly after it, and appends, in this order: corrupt records to the
 quarantine, new members to the four dimensions, new facts, and finally one
-control-log row. Each step compares with what is already stored, so a load
-stopped after any write and run again stores nothing twice, and the
-control-log row (which moves the mark) is written only when everything else
-is in place. A run with no new file writes nothing.
-
-Plain Parquet has no transactions, so one writer per warehouse is assumed.
+control-log row. All of it becomes visible at once, as a new version of the
+warehouse (``sources.versions``): a load that stops leaves the warehouse as it
+was, and of two loads at the same time one is refused. Each step also compares
+with what is already stored, so files loaded again store nothing twice. A run
+with no new file writes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from ..functions.dates import date_key_of
 from ..sources import control, lake
 from ..sources.staging import staging, written
-from ..sources.tables import append_if_nonempty, create_if_missing, read_table, table_path
+from ..sources.tables import create_if_missing, read_table, table_path
+from ..sources.versions import Change, table_folders
 from . import loads
 from .postings import posting_current_state
 from .model import (CONTROL_LOG_SCHEMA, DIMENSIONS, FACTS, QUARANTINE_SCHEMA,
@@ -49,13 +50,30 @@ def summary(spark: SparkSession, counts: dict[str, int],
 MONTH_PARTITION = "time_month"
 
 
+def member_table(spec: DimensionSpec) -> str:
+    """The table that holds a dimension's ``loads.member_index``."""
+    return f"{spec.name}_members"
+
+
+MEMBER_SCHEMA = "member string, key string"
+
+
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A warehouse table under its declared schema; a missing table reads as empty."""
-    return _declared(read_table(spark, table_path(root, name), TABLE_SCHEMAS[name]), name)
+    return _read_folders(spark, table_folders(spark, root, name), name)
+
 
+def stored_in(change: Change, name: str) -> DataFrame:
+    """A table as the change has it so far."""
+    return _read_folders(change.spark, change.folders(name), name)
 
-def _declared(df: DataFrame, name: str) -> DataFrame:
-    return df.select(*TABLE_SCHEMAS[name].fieldNames())
+
+def _read_folders(spark: SparkSession, folders: list[str], name: str,
+                  wanted: Callable[[DataFrame], DataFrame] = lambda part: part) -> DataFrame:
+    """The rows of some folders of a table; ``wanted`` filters each, which may be partitioned by month or not."""
+    schema = TABLE_SCHEMAS[name]
+    parts = [wanted(read_table(spark, folder, schema)).select(*schema.fieldNames()) for folder in folders]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def month_of_key(key_col: str = "id_dim_time"):
@@ -63,24 +81,42 @@ def month_of_key(key_col: str = "id_dim_time"):
     return F.substring(F.col(key_col), 1, 6)
 
 
-def stored_facts_for(spark: SparkSession, root: str, fact: FactSpec, grains: DataFrame) -> DataFrame:
+def stored_facts_for(spark: SparkSession, root: str, fact: FactSpec, grains: DataFrame,
+                     folders: list[str] | None = None) -> DataFrame:
     """The stored facts that a batch's grains can collide with.
 
-    A fact's grain includes its date key, so when the table is partitioned by
+    A fact's grain includes its date key, so where facts are partitioned by
     month only the months the batch produces are read: their list (at most one
-    value per calendar month) becomes a literal partition filter. A flat table
-    is read whole.
+    value per calendar month) becomes a literal partition filter. Facts without
+    partitions are read whole. ``folders`` hold the table, by default as it is stored.
     """
-    stored = read_table(spark, table_path(root, fact.name), fact.schema)
-    if MONTH_PARTITION not in stored.columns:
-        return _declared(stored, fact.name)
     months = [r[0] for r in grains.select(month_of_key().alias("m")).distinct().collect()]
     # Spark may read the partition values as numbers; compare them as text.
-    stored_month = F.col(MONTH_PARTITION).cast("string")
-    wanted = stored_month.isin([m for m in months if m is not None])
+    same_month = F.col(MONTH_PARTITION).cast("string").isin([m for m in months if m is not None])
     if None in months:
-        wanted = wanted | F.col(MONTH_PARTITION).isNull()
-    return _declared(stored.where(wanted), fact.name)
+        same_month = same_month | F.col(MONTH_PARTITION).isNull()
+    return _read_folders(spark, folders or table_folders(spark, root, fact.name), fact.name,
+                         lambda part: part.where(same_month) if MONTH_PARTITION in part.columns else part)
+
+
+def merge_folders(spark: SparkSession, root: str, tables: tuple[str, ...] = tuple(TABLE_SCHEMAS)) -> list[str]:
+    """Write tables that many loads have spread over folders to one folder each; returns their names."""
+    with Change(spark, root) as change:
+        spread = [name for name in tables if len(change.folders(name)) > 1]
+        for name in spread:
+            parts = [read_table(spark, folder, TABLE_SCHEMAS[name]) for folder in change.folders(name)]
+            if any(MONTH_PARTITION in part.columns for part in parts):
+                rows = stored_in(change, name).withColumn(MONTH_PARTITION, month_of_key())
+                change.replace(name, rows.repartition(MONTH_PARTITION), [MONTH_PARTITION])
+            else:
+                change.replace(name, stored_in(change, name))
+    return spread
+
+
+def replace_dimension(change: Change, spec: DimensionSpec, rows: DataFrame) -> None:
+    """Let these rows be the whole dimension; the next load indexes its members anew."""
+    change.replace(spec.name, rows)
+    change.forget(member_table(spec))
 
 
 def create_tables(spark: SparkSession, root: str, skip: set[str] | frozenset[str] = frozenset()) -> list[str]:
@@ -101,20 +137,22 @@ def load_warehouse(spark: SparkSession, lake_uri: str, root: str, process: str =
     their date key (choose it when the fact tables are created; a table keeps
     one layout), so later loads read only the months they touch.
     """
-    mark = control.mark_micros(read_stored(spark, root, "control_log"), process)
+    change = Change(spark, root)
+    mark = control.mark_micros(stored_in(change, "control_log"), process)
     with staging(spark) as folder:
         scan = lake.scan_lake(spark, lake_uri, newer_than_micros=mark, folder=folder)
-        return load_scan(spark, scan, root, process, key_mode, run_time, after_write, partition_facts)
+        return load_scan(spark, scan, root, process, key_mode, run_time, after_write, partition_facts, change)
 
 
 def load_scan(spark: SparkSession, scan: DataFrame, root: str, process: str = MAIN_PROCESS,
               key_mode: str = "hash", run_time: dt.datetime | None = None,
               after_write: Callable[[str, int], None] | None = None,
-              partition_facts: bool = False) -> dict[str, int]:
+              partition_facts: bool = False, change: Change | None = None) -> dict[str, int]:
     """Load one parsed batch (rows of ``lake.scan_lake``'s layout) into the warehouse.
 
     The batch must be a written table, so that its
     split into valid and corrupt rows does not depend on the columns read.
+    ``change`` is the change to write to, if the batch was chosen by what it shows as stored.
     """
     counts = {t: 0 for t in LOAD_TABLES}
     if scan.isEmpty():
@@ -123,40 +161,65 @@ def load_scan(spark: SparkSession, scan: DataFrame, root: str, process: str = MA
     when = run_time or dt.datetime.now(dt.timezone.utc)
     now = F.timestamp_micros(F.lit(int(when.timestamp() * 1_000_000)))
 
-    def write(name: str, rows: DataFrame, partition_by: list[str] | None = None) -> None:
-        counts[name] = append_if_nonempty(rows, table_path(root, name), partition_by)
+    def added(name: str, rows: int) -> None:
+        counts[name] = rows
         if after_write is not None:
-            after_write(name, counts[name])
+            after_write(name, rows)
+
+    with change or Change(spark, root) as change:
+        # Only quarantined files at least as new as the batch's oldest file can be
+        # the batch's own files; the bound is pushed to the quarantine scan.
+        oldest = scan.agg(F.min(F.unix_micros("file_modification_time")).alias("m")).first()["m"]
+        known = stored_in(change, "quarantine").where(
+            F.col("file_modification_time") >= control.micros_literal(oldest))
+        fresh = lake.not_yet_quarantined(lake.quarantine_rows(scan, process, now), known)
+        added("quarantine", change.append("quarantine", fresh))
+        load_postings(change, lake.valid_records(scan), added, key_mode, partition_facts)
+        added("control_log", change.append("control_log", control.control_row(scan, process, now)))
+    return counts
 
-    # Only quarantined files at least as new as the batch's oldest file can be
-    # the batch's own files; the bound is pushed to the quarantine scan.
-    oldest = scan.agg(F.min(F.unix_micros("file_modification_time")).alias("m")).first()["m"]
-    known = read_stored(spark, root, "quarantine").where(
-        F.col("file_modification_time") >= control.micros_literal(oldest))
-    write("quarantine", lake.not_yet_quarantined(lake.quarantine_rows(scan, process, now), known))
 
-    load_postings(spark, lake.valid_records(scan), root, write, key_mode, partition_facts)
-    write("control_log", control.control_row(scan, process, now))
-    return counts
+def stored_members(change: Change, spec: DimensionSpec) -> DataFrame:
+    """A dimension's member index; it is built from the whole dimension once, then extended by every load."""
+    name = member_table(spec)
+    if name not in change.tables:
+        change.replace(name, loads.member_index(spec, stored_in(change, spec.name)))
+    return change.spark.read.schema(MEMBER_SCHEMA).parquet(*change.folders(name))
+
+
+def add_members(change: Change, spec: DimensionSpec, batch: DataFrame, key_mode: str = "hash") -> int:
+    """Append a batch's new members to a dimension and its index; returns their number."""
+    rows = loads.unindexed_members(spec, batch, stored_members(change, spec), key_mode)
+    n = change.append(spec.name, rows)
+    if n:
+        new = _read_folders(change.spark, change.folders(spec.name)[-1:], spec.name)
+        change.append(member_table(spec), loads.member_index(spec, new))
+    return n
 
 
-def load_postings(spark: SparkSession, batch: DataFrame, root: str,
-                  write: Callable[..., None], key_mode: str = "hash", partition_facts: bool = False) -> None:
+def add_facts(change: Change, fact: FactSpec, batch: DataFrame, key_mode: str = "hash",
+              partition_facts: bool = False) -> int:
+    """Append a batch's new facts, whose members the dimensions already hold; returns their number."""
+    with staging(change.spark) as folder:
+        grains = written(loads.fact_grains(fact, batch), fact.name, folder)
+        indexes = {d.name: stored_members(change, d) for d in DIMENSIONS if d.name in fact.dimensions}
+        stored = stored_facts_for(change.spark, change.root, fact, grains, change.folders(fact.name))
+        new = loads.missing_facts(fact, grains, indexes, stored, key_mode, folder)
+        if partition_facts:
+            return change.append(fact.name, new.withColumn(MONTH_PARTITION, month_of_key()), [MONTH_PARTITION])
+        return change.append(fact.name, new)
+
+
+def load_postings(change: Change, batch: DataFrame, added: Callable[[str, int], None] = lambda name, rows: None,
+                  key_mode: str = "hash", partition_facts: bool = False) -> None:
     """Append a batch of parsed postings: new dimension members first, then new facts.
 
-    ``write(table, rows, partition_columns)`` does each append.
+    ``added(table, rows)`` is called after each table.
     """
     for spec in DIMENSIONS:
-        write(spec.name, loads.dimension_new_rows(spec, batch, read_stored(spark, root, spec.name), key_mode))
-    dims = {spec.name: read_stored(spark, root, spec.name) for spec in DIMENSIONS}
-    with staging(spark) as folder:
-        for fact in FACTS:
-            grains = written(loads.fact_grains(fact, batch), fact.name, folder)
-            new = loads.missing_facts(fact, grains, dims, stored_facts_for(spark, root, fact, grains), key_mode)
-            if partition_facts:
-                write(fact.name, new.withColumn(MONTH_PARTITION, month_of_key()), [MONTH_PARTITION])
-            else:
-                write(fact.name, new)
+        added(spec.name, add_members(change, spec, batch, key_mode))
+    for fact in FACTS:
+        added(fact.name, add_facts(change, fact, batch, key_mode, partition_facts))
 
 
 def backfill_warehouse(spark: SparkSession, lake_uri: str, root: str, process: str = MAIN_PROCESS,
@@ -174,13 +237,16 @@ def backfill_warehouse(spark: SparkSession, lake_uri: str, root: str, process: s
 
 # --- single-table loads ---------------------------------------------------------
 
+def _appended(change: Change, name: str, rows: int) -> DataFrame:
+    """The rows that the change's last append added to a table."""
+    return _read_folders(change.spark, change.folders(name)[-1:] if rows else [], name)
+
+
 def load_dimension(spark: SparkSession, spec: DimensionSpec, batch: DataFrame, root: str,
                    key_mode: str = "hash") -> DataFrame:
     """Append a batch's new members to one dimension; returns the appended rows."""
-    new = loads.dimension_new_rows(spec, batch, read_stored(spark, root, spec.name), key_mode).checkpoint()
-    if not new.isEmpty():
-        new.write.mode("append").parquet(table_path(root, spec.name))
-    return new
+    with Change(spark, root) as change:
+        return _appended(change, spec.name, add_members(change, spec, batch, key_mode))
 
 
 def load_fact(spark: SparkSession, spec: FactSpec, batch: DataFrame, root: str,
@@ -189,13 +255,8 @@ def load_fact(spark: SparkSession, spec: FactSpec, batch: DataFrame, root: str,
 
     The dimensions must already hold the batch's members (load them first).
     """
-    dims = {name: read_stored(spark, root, name) for name in spec.dimensions}
-    with staging(spark) as folder:
-        new = loads.fact_new_rows(spec, batch, dims, read_stored(spark, root, spec.name),
-                                  key_mode, folder).checkpoint()
-    if not new.isEmpty():
-        new.write.mode("append").parquet(table_path(root, spec.name))
-    return new
+    with Change(spark, root) as change:
+        return _appended(change, spec.name, add_facts(change, spec, batch, key_mode))
 
 
 def rewrite_table(df: DataFrame, uri: str) -> DataFrame:
@@ -243,11 +304,9 @@ def missing_days(spark: SparkSession, stored: DataFrame, start: dt.date, end: dt
 
 def extend_calendar(spark: SparkSession, root: str, start: dt.date, end: dt.date) -> DataFrame:
     """Append the missing days of a range to the stored calendar; returns the appended rows."""
-    new = missing_days(spark, read_stored(spark, root, "dim_time"), start, end).checkpoint()
-    if not new.isEmpty():
-        new.write.mode("append").parquet(table_path(root, "dim_time"))
-    return new
-
+    with Change(spark, root) as change:
+        new = missing_days(spark, stored_in(change, "dim_time"), start, end)
+        return _appended(change, "dim_time", change.append("dim_time", new))
 
 
 # --- control log and current postings -----------------------------------------
@@ -259,13 +318,10 @@ def append_control_row(spark: SparkSession, postings: DataFrame, root: str,
     Call it after every other write of the load. An empty batch appends
     nothing. Returns the appended row (or no row).
     """
-    log_uri = table_path(root, "control_log")
-    mark = control.mark_micros(read_stored(spark, root, "control_log"), process)
-    batch = postings.where(F.col("file_modification_time") > control.micros_literal(mark))
-    row = control.control_row(batch, process).checkpoint()
-    if not row.isEmpty():
-        row.write.mode("append").parquet(log_uri)
-    return row
+    with Change(spark, root) as change:
+        mark = control.mark_micros(stored_in(change, "control_log"), process)
+        batch = postings.where(F.col("file_modification_time") > control.micros_literal(mark))
+        return _appended(change, "control_log", change.append("control_log", control.control_row(batch, process)))
 
 
 CURRENT_SCHEMA = T.StructType([

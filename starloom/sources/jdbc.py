@@ -23,7 +23,8 @@ from ..plans.star import (APPLICATION_GRAIN, POST_GRAIN, SERVING_INT_COLUMNS, SE
                           SERVING_WIDTHS)
 from ..functions.export import array_to_json
 from .catalog import COLUMN_COMMENTS
-from .tables import read_table, table_path
+from ..plans.warehouse import read_stored
+from .tables import table_path
 
 
 def serving_type(column: str, dtype: T.DataType) -> str:
@@ -89,11 +90,13 @@ def serving_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_serving_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Write each table in serving shape under ``root``, with its own columns; rows per table.
+    """Write each table in serving shape under ``root``, with its own columns; returns the rows per table.
 
-    The folders must not exist yet.
+    The definitions of the serving schema are written as text beside them. The
+    folders must not exist yet.
     """
     spark = next(iter(tables.values())).sparkSession
+    spark.createDataFrame([(serving_definitions(),)], "value string").write.text(table_path(root, "definitions"))
     for name, df in tables.items():
         (serving_rows({name: df}).select(*df.columns).write.mode("errorifexists")
          .parquet(table_path(root, name)))
@@ -119,7 +122,7 @@ def export_frame(df: DataFrame) -> DataFrame:
 
 def export_frames(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Every star table of a warehouse in serving shape, dimensions before facts."""
-    return {name: export_frame(read_table(spark, table_path(root, name), STAR_SCHEMAS[name]))
+    return {name: export_frame(read_stored(spark, root, name))
             for name in STAR_TABLES}
 
 

@@ -1,4 +1,4 @@
-"""Parquet tables of the warehouse: read under a declared schema, append safely."""
+"""Parquet tables of the warehouse, read under a declared schema."""
 
 from __future__ import annotations
 
@@ -12,8 +12,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-# Errors that mean "no table here yet": a missing folder, or one without data files.
-_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+def file_system(spark: SparkSession, uri: str):
+    """The Hadoop file system and path of a URI, as the session is configured to reach it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, uri: str) -> bool:
+    fs, path = file_system(spark, uri)
+    return fs.exists(path)
 
 
 def read_table(spark: SparkSession, uri: str, schema: T.StructType | None = None) -> DataFrame:
@@ -21,15 +28,11 @@ def read_table(spark: SparkSession, uri: str, schema: T.StructType | None = None
 
     With a schema the stored files are read under it (columns by name), which
     is how dimensions are read; without one the files' own schema is used and
-    a missing table is an error. Any other error is raised.
+    a missing table is an error.
     """
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(uri)
-    except AnalysisException as err:
-        if schema is None or err.getCondition() not in _NO_TABLE:
-            raise
-        return spark.createDataFrame([], schema)
+    if schema is None:
+        return spark.read.parquet(uri)
+    return spark.read.schema(schema).parquet(uri) if exists(spark, uri) else spark.createDataFrame([], schema)
 
 
 def create_if_missing(spark: SparkSession, uri: str, schema: T.StructType) -> bool:
@@ -38,24 +41,7 @@ def create_if_missing(spark: SparkSession, uri: str, schema: T.StructType) -> bo
         spark.read.parquet(uri)
         return False
     except AnalysisException as err:
-        if err.getCondition() not in _NO_TABLE:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         spark.createDataFrame([], schema).write.mode("append").parquet(uri)
         return True
-
-
-def append_if_nonempty(df: DataFrame, uri: str, partition_by: list[str] | None = None) -> int:
-    """Append the rows when there are any, without computing them twice.
-
-    The rows are checkpointed first: the count and the write then read the
-    same materialised rows, random keys cannot change between them, and no
-    empty files are written. Returns the number of rows appended.
-    """
-    rows = df.checkpoint()
-    n = rows.count()
-    if n:
-        writer = rows.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(uri)
-    return n

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom.plans import star, upkeep, warehouse
-from starloom.plans.model import STAR_TABLES
+from starloom.plans.model import STAR_SCHEMAS, STAR_TABLES
 from starloom.sources.tables import table_path
+from starloom.sources.versions import Change, unused_folders
 
 from .compare import assert_same, duck, spark_rows
 from .lakes import BATCH1, BATCH1_TIME, write_file
@@ -22,6 +23,17 @@ def _read(spark, root):
     return {n: spark.read.parquet(table_path(root, n)) for n in STAR_TABLES}
 
 
+def _warehouse(spark, folder, root):
+    """The stored star as the first version of a warehouse."""
+    with Change(spark, root) as change:
+        for name, df in _stored(spark, folder).items():
+            change.replace(name, df)
+
+
+def _now(spark, root):
+    return {n: warehouse.read_stored(spark, root, n) for n in STAR_TABLES}
+
+
 DROPPED_COMPANIES_SQL = """
 WITH k AS (SELECT id_dim_company AS dropped_key,
                   min(id_dim_company) OVER (PARTITION BY company, sector, city) AS kept_key FROM wh_dim_company)
@@ -33,14 +45,18 @@ FROM k WHERE dropped_key <> kept_key"""
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_repair_leaves_one_key_per_member(spark, data_dir, scratch, tables):
-    folder, target = os.path.join(data_dir, tables), os.path.join(scratch, "repaired")
-    report = upkeep.repair_star(spark, _stored(spark, folder), target)
+    folder, root = os.path.join(data_dir, tables), os.path.join(scratch, "wh")
+    _warehouse(spark, folder, root)
+    report = upkeep.repair_star(spark, root)
     assert_same(report.where("table_name = 'dim_company'"), duck(folder), DROPPED_COMPANIES_SQL)
-    repaired = _read(spark, target)
+    repaired = _now(spark, root)
     facts = [(n, repaired[n]) for n in ("fact_job_post", "fact_job_applicant")]
     assert star.check_unique_grain(*facts).isEmpty()
     assert upkeep.dropped_keys(repaired).isEmpty()
     assert repaired["dim_time"].count() == repaired["dim_time"].select("id_dim_time").distinct().count()
+    facts = {n: spark_rows(df) for n, df in facts}
+    assert upkeep.repair_star(spark, root).isEmpty()
+    assert {n: spark_rows(_now(spark, root)[n]) for n in facts} == facts
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
@@ -68,15 +84,17 @@ FROM wh_dim_applicant d LEFT JOIN (SELECT id_dim_applicant, max(id_dim_time) AS
                                    FROM wh_fact_job_applicant GROUP BY 1) f USING (id_dim_applicant)"""
 
 
-def test_erasure_keeps_keys_and_is_repeatable(spark, data_dir, scratch):
-    folder = os.path.join(data_dir, "odd")
-    stored = _stored(spark, folder)
-    uri = os.path.join(scratch, "dim_applicant")
-    rows = upkeep.rewrite_applicants(stored["dim_applicant"], stored["fact_job_applicant"], "20150101", uri)
+def test_erasure_leaves_no_copy_and_is_repeatable(spark, data_dir, scratch):
+    folder, root = os.path.join(data_dir, "odd"), os.path.join(scratch, "wh")
+    _warehouse(spark, folder, root)
+    rows = upkeep.erase_stored_applicants(spark, root, "20150101")
     assert_same(rows, duck(folder), ERASED_SQL)
-    after = spark.read.parquet(uri)
-    assert after.columns == stored["dim_applicant"].columns
-    again = upkeep.erase_applicants(after, stored["fact_job_applicant"], "20150101")
+    files = spark.read.schema(STAR_SCHEMAS["dim_applicant"]).option("recursiveFileLookup", "true").parquet(root)
+    left = files.where("id_dim_applicant IS NOT NULL").select("id_dim_applicant", "first_name", "last_name", "age")
+    now = warehouse.read_stored(spark, root, "dim_applicant").select(*left.columns)
+    applications = files.where("id_dim_applicant IS NOT NULL AND full_name IS NULL").select(*left.columns)
+    assert left.exceptAll(now).exceptAll(applications).isEmpty() and unused_folders(spark, root) == []
+    again = upkeep.erase_stored_applicants(spark, root, "20150101")
     assert spark_rows(again) == spark_rows(rows)
 
 
@@ -99,12 +117,12 @@ def test_quarantine_is_replayed_once(spark, scratch):
     write_file(os.path.join(scratch, "lake"), "raw/a.json", BATCH1 + [
         '{"id":"J8","company":"Dune","applicants":[{"firstName":"Eli","age":"old","applicationDate":"1262390400"}]}'],
         BATCH1_TIME)
-    root, target = os.path.join(scratch, "wh"), os.path.join(scratch, "replayed")
+    root = os.path.join(scratch, "wh")
     warehouse.backfill_warehouse(spark, os.path.join(scratch, "lake"), root)
-    assert [tuple(r) for r in upkeep.replay_quarantine(spark, root, target).collect()] == [("raw/a.json", "J8", 1, 1)]
-    assert [r.invalid_data for r in spark.read.parquet(target).collect()] == ['{"id":"J6",']
+    assert [tuple(r) for r in upkeep.replay_quarantine(spark, root).collect()] == [("raw/a.json", "J8", 1, 1)]
+    assert [r.invalid_data for r in warehouse.read_stored(spark, root, "quarantine").collect()] == ['{"id":"J6",']
     facts = {n: warehouse.read_stored(spark, root, n) for n in ("fact_job_post", "fact_job_applicant")}
     counts = {n: df.count() for n, df in facts.items()}
     assert all(df.where("job_id = 'J8'").count() == 1 for df in facts.values())
-    upkeep.replay_quarantine(spark, root, os.path.join(scratch, "again"))
+    assert upkeep.replay_quarantine(spark, root).isEmpty()
     assert {n: warehouse.read_stored(spark, root, n).count() for n in facts} == counts
