@@ -15,6 +15,7 @@ phrase's most frequent longer phrase on either side.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ PER_LANGUAGE = 2_000
 #: A phrase goes if a longer one around it is at least this frequent, in percent.
 COVERED = 80
 #: Bytes of text split at a time, and bytes of windows counted before they are handed on.
-PIECE, BLOCK = 1 << 20, 64 << 20
+PIECE, BLOCK = 1 << 19, 10 << 20
 #: Texts read to find word pairs so common that their windows are spread over several tasks.
 SAMPLE = 2_000
 
@@ -42,11 +43,11 @@ _LOWER[65:91] += 32
 
 
 def _gather(source: np.ndarray, start: np.ndarray, size: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The slices ``source[start:start + size]`` one after the other, copied a few MB at a time."""
+    """The slices ``source[start:start + size]`` one after the other, copied about 1 MB at a time."""
     out = np.empty(at[-1], np.uint8)
     i = 0
     while i < len(start):
-        j = max(i + 1, int(np.searchsorted(at, at[i] + 4 * PIECE, "right")) - 1)
+        j = max(i + 1, int(np.searchsorted(at, at[i] + PIECE, "right")) - 1)
         if j == i + 1:
             out[at[i]:at[j]] = source[start[i]:start[i] + size[i]]
         else:
@@ -117,6 +118,7 @@ def _counted(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
     if tables:
         total = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
         total = total.rename_columns(["lang", "phrase", "n"]).sort_by([("lang", "ascending"), ("phrase", "ascending")])
+        tables.clear()
         yield from total.to_batches(max_chunksize=20_000)
 
 
@@ -131,7 +133,7 @@ def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 size += held[-1].nbytes
                 if size > BLOCK:
                     yield from _counted(held)
-                    held, size = [], 0
+                    size = 0
     yield from _counted(held)
 
 
@@ -159,24 +161,26 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """
     common = _common_pairs(docs)
     # Windows of a very common pair are spread by their third word, and the pair is added up afterwards.
-    spread = F.when(_first(2).isin(common), F.pmod(F.xxhash64(_first(3)), F.lit(64)) + 1).otherwise(0)
-    stream = (window_counts(docs).withColumn("pair", _first(2)).withColumn("spread", spread if common else F.lit(0))
-              .repartition("lang", "pair", "spread"))
-    total = F.sum("n").alias("n")
-    four = stream.where(_first(3) != F.col("phrase")).groupBy("lang", "pair", "spread", "phrase").agg(total)
-    three = (stream.where(F.col("pair") != F.col("phrase"))
-             .groupBy("lang", "pair", "spread", _first(3).alias("phrase")).agg(total))
-    two = (stream.where(F.instr("pair", " ") > 0).groupBy("lang", "pair", "spread").agg(total)
-           .where((F.col("n") >= least) | (F.col("spread") > 0))
-           .groupBy("lang", F.col("pair").alias("phrase")).agg(total))
-    one = stream.groupBy("lang", _first(1).alias("phrase")).agg(total)
-    none = stream.groupBy("lang", F.lit("").alias("phrase")).agg(total)
-    counts = [df.where((F.col("n") >= least) | F.lit(words == 0)).select("lang", F.lit(words).alias("words"), "phrase", "n")
-              for words, df in enumerate((none, one, two, three, four))]
-    out = counts[0]
-    for df in counts[1:]:
-        out = out.unionByName(df)
-    return out
+    spread = F.when(_first(2).isin(common), F.pmod(F.xxhash64(_first(3)), F.lit(64))).otherwise(0)
+    place = {"pair": _first(2), "spread": spread if common else F.lit(0)}
+    # Every count below reads these same columns, so that the windows are shuffled once for all.
+    stream = (window_counts(docs).repartition("lang", _first(2), *([spread] if common else []))
+              .select("lang", "phrase", "n", *(column.alias(name) for name, column in place.items())))
+
+    def starting(words: int, *keys: str) -> DataFrame:
+        return (stream.groupBy("lang", *keys, _first(words).alias("start")).agg(F.sum("n").alias("n"))
+                .select("lang", F.lit(words).alias("words"), F.col("start").alias("phrase"), "n", *keys))
+
+    def long_enough(words: int) -> Column:
+        return F.length("phrase") - F.length(F.translate("phrase", " ", "")) == words - 1
+
+    frequent = F.col("n") >= least
+    counts = [starting(words, *place).where(F.when(frequent, long_enough(words))).drop(*place) for words in (4, 3)]
+    pairs = starting(2, *place).where(F.when(frequent | F.col("pair").isin(common), long_enough(2)))
+    counts += [df.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(frequent)
+               for df in (pairs, starting(1))]
+    counts.append(starting(0))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def collocations(docs: DataFrame, least: int = LEAST, per_language: int = PER_LANGUAGE) -> DataFrame:
