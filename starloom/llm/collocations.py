@@ -208,9 +208,13 @@ def collocations(docs: DataFrame, least: int = LEAST, per_language: int = PER_LA
               .groupBy("lang", F.expr("IF(k = 1, right, left)").alias("phrase")).agg(F.max("a").alias("around")))
     best = (weakest.select("lang", "phrase", "cut.*").join(longer.hint("merge"), ["lang", "phrase"], "left")
             .where(f"around IS NULL OR 100 * CAST(around AS decimal(20,0)) < {COVERED} * CAST(a AS decimal(20,0))"))
-    place = F.expr("row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase)")
+    # A language may have most of all phrases, so they are ranked in parts first.
+    best = best.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    for within in ("lang, part", "lang"):
+        place = F.expr(f"row_number() OVER (PARTITION BY {within} ORDER BY score DESC, a DESC, phrase)")
+        best = best.withColumn("rank", place).where(F.col("rank") <= per_language)
     words = counts.where("words = 0").select("lang", "n")
-    return (best.withColumn("rank", place).where(F.col("rank") <= per_language).join(words, "lang")
+    return (best.join(words, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 

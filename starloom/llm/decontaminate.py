@@ -2,9 +2,9 @@
 
 Everything runs as DataFrame expressions. Five-word shingles of the documents
 are first met with a few shingles of every benchmark item, as many as a match
-cannot do without, so that each meeting fixes one window as long as the item
-and no matching window is passed over. Windows and items get 64-bit SimHash
-fingerprints of their words. A multi-index over 16 blocks of four bits finds
+cannot do without. Every window as long as the item that holds such a shingle is
+examined, wherever the shingle lies in the item, so words put in or left out around it
+hide nothing. Windows and items get 64-bit SimHash fingerprints of their words. A multi-index over 16 blocks of four bits finds
 every item of the window's length within 15 bits: 15 differing bits leave one
 block alone. The shingles of window and item, weighted by their counts, then
 decide.
@@ -40,14 +40,26 @@ def shingles(of: Column) -> Column:
 
 
 def fingerprint(of: Column) -> Column:
-    """64-bit SimHash: each bit is the majority among the words' hashes."""
+    """64-bit SimHash: each bit is the majority among the words' hashes.
+
+    Sixteen sums count four bits each, 16 binary digits apart, for up to 65,535 words.
+    """
+    lanes = F.lit(0x0001_0001_0001_0001)
+    none = F.array(*(F.lit(0).cast("long") for _ in range(16)))
     hashes = F.transform(of, lambda w: F.xxhash64(w))
+    sums = F.aggregate(hashes, none, lambda total, h: F.array(*(
+        total[k] + F.shiftrightunsigned(h, k).bitwiseAND(lanes) for k in range(16))))
+
+    def bit(total: Column, b: int) -> Column:
+        ones = F.shiftrightunsigned(total[b % 16], b // 16 * 16).bitwiseAND(F.lit(0xFFFF))
+        return F.when(ones * 2 > F.size(of), F.lit((1 << b) - (1 << 64 if b == 63 else 0))).otherwise(F.lit(0).cast("long"))
 
-    def vote(bits: Column, b: Column) -> Column:
-        ones = F.size(F.filter(hashes, lambda h: F.getbit(h, b) == 1))
-        return bits.bitwiseOR(F.when(ones * 2 > F.size(of), F.call_function("shiftleft", F.lit(1).cast("long"), b))
-                              .otherwise(F.lit(0).cast("long")))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), vote)
+    def voted(total: Column) -> Column:
+        bits = bit(total, 0)
+        for b in range(1, 64):
+            bits = bits.bitwiseOR(bit(total, b))
+        return bits
+    return F.transform(F.array(sums), voted)[0]
 
 
 def blocks(bits: Column) -> Column:
@@ -74,23 +86,28 @@ def windows(docs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     of any more than the rest of an item's shingles, a match has one.
     """
     spare = 1 - 2 * threshold / (1 + threshold)
-    offsets = F.transform("item_shingles", lambda s, i: F.struct(s.alias("shingle"), i.alias("offset")))
     needed = F.floor(F.size("item_shingles") * spare + 1e-9).cast("int") + 1
     anchors = written(items.select(F.size("item_words").alias("length"),
-                                   F.explode(F.slice(F.array_sort(offsets), F.lit(1), needed)).alias("a"))
-                      .select("length", "a.*").distinct(), "anchors")
+                                   F.explode(F.slice(F.array_sort("item_shingles"), F.lit(1), needed)).alias("shingle"))
+                      .distinct(), "anchors")
     rounds = max(1, math.ceil(anchors.count() / ANCHORS_AT_ONCE))
-    placed = (docs.select("doc_id", words(F.col("text")).alias("all"))
-              .select("doc_id", "all", F.posexplode(shingles(F.col("all"))).alias("at", "shingle")))
+    placed = (docs.select("doc_id", F.xxhash64("text").alias("same"), words(F.col("text")).alias("all"))
+              .select("doc_id", "same", F.posexplode(shingles(F.col("all"))).alias("at", "shingle")))
     found = None
     for k in range(rounds):
         part = anchors.where(F.pmod("shingle", F.lit(rounds)) == k)
-        start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.size("all") - F.col("length")))
-        met = (placed.join(F.broadcast(part), "shingle")
-               .select("doc_id", start.alias("start"), "length",
-                       F.slice("all", start + 1, F.col("length")).alias("words")))
+        met = placed.join(F.broadcast(part), "shingle").select("doc_id", "same", "length", "at")
         found = met if found is None else found.unionByName(met)
-    return found.distinct()
+    # A meeting adds the starts whose window holds its shingle, but for those that the meeting before it has added.
+    before = F.expr("lag(at, 1, -1) OVER (PARTITION BY doc_id, same, length ORDER BY at)")
+    starts = written(found.distinct().withColumn("first", F.greatest(F.col("at") - F.col("length") + WIDTH, before + 1)),
+                     "starts")
+    texts = (docs.join(id_side(starts.select("doc_id")), "doc_id", "left_semi").distinct()
+             .select("doc_id", F.xxhash64("text").alias("same"), words(F.col("text")).alias("all")))
+    last = F.least(F.col("at"), F.greatest(F.size("all") - F.col("length"), F.lit(0)))
+    return (texts.join(starts, ["doc_id", "same"]).where(F.col("first") <= last)
+            .select("doc_id", "length", "all", F.explode(F.sequence("first", last)).alias("start"))
+            .select("doc_id", "start", "length", F.slice("all", F.col("start") + 1, F.col("length")).alias("words")))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +42,8 @@ _TAG = re.compile(rf"<(?:!--.*?(?:-->|\Z)|({_SKIPPED})\b.*?(?:</\1\s*>|\Z)|[!?][
                   r"|(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|(?=/?[a-z]))", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
-_PAGE = ("page_id long, url string, blocks array<struct<branch:string,text:string>>, "
-         "branches array<struct<branch:string,part:int,look:long,words:long>>")
+_PAGE = ("page_id long, url string, blocks array<struct<branch:long,text:string>>, "
+         "branches array<struct<branch:long,part:int,look:long,words:long>>")
 
 
 def _names(tag: str, attributes: str) -> list[str]:
@@ -56,16 +58,17 @@ def _names(tag: str, attributes: str) -> list[str]:
             for n in re.split(r"[^a-z]+", name) if n]
 
 
-def read_page(source: str) -> tuple[list[tuple[str, str]], dict[str, list]]:
+def read_page(source: str) -> tuple[list[tuple[int, str]], dict[int, list]]:
     """Blocks of text with their branch, and per branch its part, tags and texts.
 
-    The part is 1 inside an article, -1 for a part outside it, else 0. A branch
-    is named by the path of its elements and their parts, so nothing outside an
-    article shares a branch with content; below a settled element all is one.
+    The part is 1 inside an article, -1 for a part outside it, else 0. A branch's
+    number follows from the path of its elements and their parts, so nothing outside
+    an article shares a branch with content; below a settled element all is one.
     """
-    blocks: list[tuple[str, str]] = []
-    branches: dict[str, list] = {}
-    stack: list[tuple[str, str, int]] = [("", "", 0)]
+    blocks: list[tuple[int, str]] = []
+    branches: dict[int, list] = {}
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    depth: Counter[str] = Counter()
     line: list[str] = []
 
     def end_block() -> None:
@@ -96,9 +99,11 @@ def read_page(source: str) -> tuple[list[tuple[str, str]], dict[str, list]]:
                 branches.setdefault(stack[-1][1], [stack[-1][2], [], []])[1].append(tag)
             continue
         if m[2]:
-            open_ = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if open_:
-                del stack[open_:]
+            closed = depth[tag] == 0  # an end without a start
+            while not closed:
+                ended = stack.pop()[0]
+                depth[ended] -= 1
+                closed = ended == tag
             continue
         _, path, part = stack[-1]
         names = _names(tag, m[4])
@@ -107,8 +112,9 @@ def read_page(source: str) -> tuple[list[tuple[str, str]], dict[str, list]]:
             tag != "body" and not OUTSIDE_NAMES.isdisjoint(named))
         if part == 0 or (part == 1 and outside):
             part = -1 if outside else int(tag in ("article", "main"))
-            path = f"{path}/{tag}.{'.'.join(names[:3])}:{part}"
+            path = hash_text(f"{path}/{tag}.{'.'.join(names[:3])}:{part}")
         stack.append((tag, path, part))
+        depth[tag] += 1
         branches.setdefault(path, [part, [], []])[1].append(tag)
     line.append(html.unescape(source[at:]))
     end_block()
@@ -119,8 +125,8 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digest(parts: list[str]) -> int:
         return hash_text("\n".join(parts))
 
-    blocks_type = pa.list_(pa.struct([("branch", pa.string()), ("text", pa.string())]))
-    branches_type = pa.list_(pa.struct([("branch", pa.string()), ("part", pa.int32()),
+    blocks_type = pa.list_(pa.struct([("branch", pa.int64()), ("text", pa.string())]))
+    branches_type = pa.list_(pa.struct([("branch", pa.int64()), ("part", pa.int32()),
                                         ("look", pa.int64()), ("words", pa.int64())]))
     for whole in batches:
         for at in range(0, whole.num_rows, 200):
@@ -136,7 +142,6 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def hash_text(text: str) -> int:
     """A 64-bit hash that is the same on every machine."""
-    from hashlib import blake2b
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(),
                           "big", signed=True)
 

@@ -1,6 +1,7 @@
 """Operators over web pages and vectors, on small made-up rows, odd ones included."""
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -84,6 +85,25 @@ def test_main_text_without_the_site_around_it(spark):
     assert site_text.main_texts(_pages(spark, [])).count() == 0
 
 
+def test_deep_pages_take_little_memory():
+    source = "<div>" * 100_000 + "deep" + "</ul></div>" * 100_000
+    tracemalloc.start()
+    blocks, branches = site_text.read_page(source)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [text for _, text in blocks] == ["deep"] and len(branches) == 100_000 and most < 100e6
+
+
+def test_a_site_without_telling_names_loses_what_its_pages_share(spark):
+    # Made-up pages whose elements are named by letters only.
+    rows = [(i, f"https://plain.example.org/{i}",
+             "<div class=a><ul><li>Home</li><li>Contact</li></ul></div>"
+             f"<div class=b><h1>Story {i}</h1><p>What happened on day {i}.</p></div><div class=c>All rights reserved</div>")
+            for i in range(12)]
+    got = {r.page_id: r.text for r in site_text.main_texts(_pages(spark, rows)).collect()}
+    assert got == {i: f"Story {i}\nWhat happened on day {i}." for i in range(12)}
+
+
 def test_articles_stay_whatever_parts_have_similar_names(spark):
     def page(i, topic):
         return (i, f"https://blog.example.org/{i}",
