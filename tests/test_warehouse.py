@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import warehouse
+from starloom.sources.versions import table_folders
 
 from .lakes import BATCH1, BATCH1_TIME, BATCH2, BATCH2_TIME, write_file
 
@@ -186,6 +187,12 @@ def test_command_line(spark, scratch):
     assert spark.table("cli_star.fact_job_post").count() == 5
 
 
+def _months(spark, root, name):
+    """The month folders that hold a table, whichever load wrote them."""
+    return {d for folder in table_folders(spark, root, name) if os.path.exists(folder)
+            for d in os.listdir(folder) if d.startswith("time_month=")}
+
+
 def test_month_partitioned_facts(spark, scratch):
     lake, root = os.path.join(scratch, "lake"), os.path.join(scratch, "wh")
     write_file(lake, "raw/batch1.json", BATCH1, BATCH1_TIME)
@@ -197,7 +204,7 @@ def test_month_partitioned_facts(spark, scratch):
     after = stored_counts(spark, root)
     for t in TABLES:
         assert after[t] == EXPECTED[t][2], t
-    months = sorted(d for d in os.listdir(os.path.join(root, "fact_job_post")) if d.startswith("time_month="))
+    months = sorted(_months(spark, root, "fact_job_post"))
     assert months == ["time_month=200912", "time_month=201001", "time_month=202002",
                       "time_month=202101"]
     assert warehouse.read_stored(spark, root, "fact_job_post").columns == \
@@ -222,7 +229,7 @@ def test_partitioned_backfill(spark, scratch):
     write_file(lake, "raw/batch2.json", BATCH2, BATCH2_TIME)
     counts = warehouse.backfill_warehouse(spark, lake, root, partition_facts=True)
     assert counts["fact_job_post"] == 6 and counts["fact_job_applicant"] == 4
-    assert any(d.startswith("time_month=") for d in os.listdir(os.path.join(root, "fact_job_applicant")))
+    assert _months(spark, root, "fact_job_applicant")
 
 
 def test_uuid_keys_load_the_same_rows(spark, scratch):
