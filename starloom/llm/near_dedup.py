@@ -17,6 +17,9 @@ Pages on one template meet in a bucket without being near-duplicates, so two
 near-copies there may both be no hub. Where a bucket is left with several
 components, its members are therefore also compared by their rarest shingles: a
 pair as similar as asked must share one of them, and a template's are not rare.
+Where phrases from a small set tell the pages apart, many pairs still share one.
+Each set is therefore folded into a few bits per shingle, from which a pair's
+least possible difference is known, and only pairs that pass are read in full.
 """
 
 from __future__ import annotations
@@ -144,6 +147,31 @@ def unsettled(members: DataFrame, hubs: DataFrame, groups: DataFrame) -> DataFra
     return written(named.join(open_, "band", "left_semi").select("doc_id", "component").distinct(), "unsettled")
 
 
+def folded(shingles: np.ndarray) -> bytes:
+    """Bit i tells if an odd number of the hashes end in i; two bits or more a shingle, up to 2^16 bits."""
+    size = 1 << min(16, max(6, (2 * len(shingles)).bit_length()))
+    ends = (shingles & _U(size - 1)).astype(np.int64)
+    return np.packbits(np.bincount(ends, minlength=size) & 1, bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Shingles that only one of two folded sets holds, at least: each of them turns one bit."""
+    small, large = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(large) > len(small):
+        large = large[:len(large) // 2] ^ large[len(large) // 2:]
+    return int(np.bitwise_count(small ^ large).sum())
+
+
+def _can_be_similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            src, dst, total, a, b = (batch.column(i) for i in range(5))
+            close = [(100 + percent) * least_difference(x.as_py(), y.as_py()) <= (100 - percent) * n.as_py()
+                     for n, x, y in zip(total, a, b, strict=True)]
+            yield pa.RecordBatch.from_arrays([src, dst], ["src", "dst"]).filter(pa.array(close, pa.bool_()))
+    return keep
+
+
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for whole in batches:
@@ -154,8 +182,9 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([int(s.sum(dtype=_U).view(np.int64)) for s in sets], pa.int64()),
+                 pa.array(list(map(folded, sets)), pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
-                ["doc_id", "component", "n", "set_a", "shingles"])
+                ["doc_id", "component", "n", "set_a", "folded", "shingles"])
 
 
 def rare_pairs(texts: DataFrame, percent: int) -> DataFrame:
@@ -166,11 +195,12 @@ def rare_pairs(texts: DataFrame, percent: int) -> DataFrame:
     have at least ``least`` in common, so the first common one is among the
     first ``a - least + 1`` and ``b - least + 1``. For the smaller set of a pair
     that start is shortest, which keeps common shingles out. The component with
-    most entries of a shingle is not paired with itself.
+    most entries of a shingle is not paired with itself. Pairs whose folded sets
+    differ too much are left out.
     """
     one = ["doc_id", "component", "n", "set_a"]
     sets = written(texts.select("doc_id", "text", "component").mapInArrow(
-        _whole_sets, "doc_id long, component long, n long, set_a long, shingles array<long>"), "whole-sets")
+        _whole_sets, "doc_id long, component long, n long, set_a long, folded binary, shingles array<long>"), "whole-sets")
     each = sets.select(*one, F.explode("shingles").alias("shingle"))
     held = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     starts = (each.join(held, "shingle").groupBy(*one)
@@ -196,8 +226,13 @@ def rare_pairs(texts: DataFrame, percent: int) -> DataFrame:
             f"AND a.place <= a.n - {least} + 1 AND b.place <= b.n - {least} + 1"))
             .select(F.greatest("a.doc_id", "b.doc_id").alias("src"), F.least("a.doc_id", "b.doc_id").alias("dst")))
 
-    return meet(smaller.where("away"), entries).unionByName(
+    pairs = meet(smaller.where("away"), entries).unionByName(
         meet(smaller.where("NOT away"), entries.where("away"))).distinct()
+    a, b = (sets.select(F.col("doc_id").alias(end), F.col("n").alias(f"{end}_n"), F.col("folded").alias(f"{end}_bits"))
+            for end in ("src", "dst"))
+    return (pairs.join(a, "src").join(b, "dst")
+            .select("src", "dst", F.expr("src_n + dst_n"), "src_bits", "dst_bits")
+            .mapInArrow(_can_be_similar(percent), "src long, dst long").distinct())
 
 
 def confirmed(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:

@@ -33,7 +33,9 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_MARK, _TOKEN = re.compile("[0-9@]"), re.compile(r"\S+")
+#: Tokens end at white space and at the marks that part values in data and query strings.
+_APART = "\"',&="
+_MARK, _TOKEN = re.compile("[0-9@]"), re.compile(rf"[^\s{_APART}]+")
 
 Span = tuple[int, int, int]  # kind's place in KINDS, start, end
 
@@ -73,12 +75,22 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
+def _tokens_before(text: str, at: int, free: int) -> int:
+    """Where the second token before the one around ``at`` starts, not before ``free``."""
+    for step in range(3):
+        while step and at > free and (text[at - 1].isspace() or text[at - 1] in _APART):
+            at -= 1
+        while at > free and not (text[at - 1].isspace() or text[at - 1] in _APART):
+            at -= 1
+    return at
+
+
 def sequences(text: str) -> Iterator[list[tuple[int, int]]]:
     """Token places around digits and @ signs, with two tokens on either side."""
     free = 0
     while hit := _MARK.search(text, free):
         tokens, first, last = [], 0, 0
-        for m in _TOKEN.finditer(text, max(free, hit.start() - 80)):
+        for m in _TOKEN.finditer(text, _tokens_before(text, hit.start(), free)):
             tokens.append(m.span())
             if _MARK.search(text, *m.span()):
                 first, last = first or len(tokens), len(tokens)
@@ -89,8 +101,9 @@ def sequences(text: str) -> Iterator[list[tuple[int, int]]]:
 
 
 def _shape(token: str) -> str:
-    shape = re.sub("[0-9]+", "9", re.sub("[^\\W\\d_]+", "a", token[:40]))
-    return shape if len(shape) <= 12 else shape[:12] + "~"
+    """Letters as ``a`` and digits as ``9``, one for each run; of a long shape, both its ends."""
+    shape = re.sub("[0-9]+", "9", re.sub("[^\\W\\d_]+", "a", token))
+    return shape if len(shape) <= 12 else f"{shape[:12]}~{shape[-4:]}"
 
 
 def _features(text: str, tokens: list[tuple[int, int]]) -> list[list[int]]:
@@ -98,7 +111,7 @@ def _features(text: str, tokens: list[tuple[int, int]]) -> list[list[int]]:
     shapes = ["<", *map(_shape, strings), ">"]
     rows = []
     for i, s in enumerate(strings):
-        digits = sum(map(str.isdigit, s[:40]))
+        digits = sum(map(str.isdigit, s))
         names = (f"s{shapes[i + 1]}", f"p{shapes[i]}", f"n{shapes[i + 2]}", f"d{digits}",
                  f"b{shapes[i]} {shapes[i + 1]}", f"f{shapes[i + 1]} {shapes[i + 2]}")
         rows.append([1 + zlib.crc32(n.encode()) % (FEATURES - 1) for n in names])
