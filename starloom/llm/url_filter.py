@@ -129,7 +129,11 @@ def judge(urls: DataFrame, model: UrlModel | None, rules: tuple[tuple[str, str],
                     .alias("verdict"), "score"))
 
 
-def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdicts on the url of every page of the ``pages`` table."""
+def judged_pages(spark: SparkSession, folder: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Verdicts on the url of every page of the ``pages`` table.
+
+    ``labelled`` holds known URLs as ``(url, label)``, label 1 meaning unwanted.
+    Without it, the trees learn from pages whose host names hold an unwanted word.
+    """
     urls = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    return judge(urls, train(labelled_urls(urls)))
+    return judge(urls, train(labelled_urls(urls) if labelled is None else labelled))

@@ -4,6 +4,9 @@ Each half of the vectors has its own centroids, and a cell is a pair of them, so
 a few dozen centroids make a thousand cells. A query takes cells in order of the
 summed distances of its halves, which a heap yields one by one, until enough of
 all vectors are in them. Vectors of these cells are then ranked by exact distance.
+
+The cells grow in number with the table, so that one holds few vectors. Queries of
+neighbouring cells are answered together, and only the cells they ask for are sent.
 """
 
 from __future__ import annotations
@@ -18,8 +21,10 @@ from pyspark.sql import functions as F
 
 from .shared import bounded_sample, written
 
-#: Centroids of each half, and vectors that they are learnt from (about).
-CENTROIDS, TRAINING_VECTORS = 32, 10_000
+#: Centroids of each half, at least and at most, and vectors that they are learnt from (about).
+CENTROIDS, MOST_CENTROIDS, TRAINING_VECTORS = 32, 256, 10_000
+#: Vectors in a cell, on average, from which more centroids are used.
+CELL_ROWS = 60
 #: Share of true neighbours that the cells taken must hold, measured on the training vectors.
 AIM = 0.96
 #: Vectors, and queries, that are compared with each other at a time, about.
@@ -129,15 +134,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     sample = bounded_sample(known.select("vector").distinct(), F.to_json("vector"), TRAINING_VECTORS)
     learnt = np.array([row[0] for row in sample.collect()])
-    index = fit(learnt[np.lexsort(learnt.T)], k)
+    centroids = int(np.clip((known.count() / CELL_ROWS) ** 0.5, CENTROIDS, MOST_CENTROIDS))
+    index = fit(learnt[np.lexsort(learnt.T)], k, centroids)
 
     @F.arrow_udf("int")
     def cell(column: pa.Array) -> pa.Array:
         return pa.array(index.cells(_matrix(column)) if len(column) else [], pa.int32())
 
     entries = written(known.withColumn("cell", cell("vector")), "index")
-    counts = entries.groupBy("cell").count()
-    sizes = {row["cell"]: row["count"] for row in counts.collect()}  # one per pair of centroids at most
+    # One row per pair of centroids, at most 65,536. A cell of many vectors is dealt to several groups.
+    counts = written(entries.groupBy("cell").count()
+                     .withColumn("parts", F.ceil(F.col("count") / GROUP_ROWS).cast("int")), "cells")
+    sizes = {row["cell"]: row["count"] for row in counts.collect()}
 
     @F.arrow_udf("array<int>")
     def cells(column: pa.Array) -> pa.Array:
@@ -146,17 +154,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         return pa.array([index.nearest_cells(a, b, sizes)
                          for a, b in zip(*index.halves(_matrix(column)), strict=True)], pa.list_(pa.int32()))
 
-    # A cell with many vectors, or asked for by many queries, is dealt to several groups.
-    visits = written(asked.withColumn("cells", cells("vector")), "visits")
-    sheets = max(1, -(-visits.count() // GROUP_ROWS))
-    parts = F.create_map(*(F.lit(x) for c, n in sizes.items() for x in (c, -(-n // GROUP_ROWS))
-                           if n > GROUP_ROWS)) if max(sizes.values()) > GROUP_ROWS else None
-    n_parts = F.lit(1) if parts is None else F.coalesce(F.try_element_at(parts, F.col("cell")), F.lit(1))
-    left = (entries.withColumn("part", F.pmod(F.xxhash64("vec_id"), n_parts).cast("int"))
-            .withColumn("sheet", F.explode(F.sequence(F.lit(0), F.lit(sheets - 1)))))
-    right = (visits.select("vec_id", "vector", F.explode("cells").alias("cell"))
-             .withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-             .withColumn("sheet", F.pmod(F.xxhash64("vec_id"), F.lit(sheets)).cast("int")))
+    visits = written(asked.withColumn("cells", cells("vector")).withColumn("home", F.col("cells")[0]), "visits")
+    # Queries are put on sheets in order of their nearest cell, so that a sheet asks for few cells.
+    homes = (visits.groupBy("home").agg(F.count("*").alias("n"))
+             .withColumn("before", F.expr("sum(n) OVER (ORDER BY home) - n")))
+    parts = F.broadcast(counts.select("cell", "parts"))
+    right = (visits.join(F.broadcast(homes), "home")
+             .withColumn("sheet", F.expr(f"(before + pmod(xxhash64(vec_id), n)) div {GROUP_ROWS}"))
+             .select("vec_id", "vector", "sheet", F.explode("cells").alias("cell")).join(parts, "cell")
+             .withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts"))
+    wanted = right.select(*(F.col(name).alias(name) for name in ("cell", "part", "sheet"))).distinct()
+    left = (entries.join(parts, "cell").withColumn("part", F.expr("int(pmod(xxhash64(vec_id), parts))")).drop("parts")
+            .join(wanted, ["cell", "part"]))
 
     def compare(found: pa.Table, asking: pa.Table) -> pa.Table:
         out: list[list] = [[], [], []]
@@ -164,7 +173,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             points, ids = _matrix(found["vector"]), found["vec_id"].to_numpy()
             for query, vector in zip(asking["vec_id"].to_pylist(), _matrix(asking["vector"]), strict=True):
                 far = np.sqrt(((points - vector) ** 2).sum(1))
-                best = np.lexsort((ids, far)) if len(far) <= 64 else _first(far, ids, k + 1)
+                best = _first(far, ids, min(k + 1, len(far)))
                 best = best[ids[best] != query][:k]
                 out[0] += [query] * len(best)
                 out[1] += ids[best].tolist()

@@ -7,6 +7,8 @@ joining the two. Stored bytes are checked against their digest when read.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def _uuid(page_id: Column) -> Column:
     return F.concat_ws("-", *(F.substring(digest, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
 
 
-def _header(page_id: Column, url: Column, sha1: Column, size: Column, response: Column) -> Column:
+def _header(page_id: Column, url: Column, sha1: Column, size: Column, response: Column, date: str) -> Column:
     """Header lines of a response record, or of a revisit record if another page has the response."""
     revisit = response.isNotNull() & ~response.eqNullSafe(page_id)
     one_line = F.regexp_replace(F.coalesce(url, F.lit("")), "[\\r\\n]", " ")
@@ -30,6 +32,7 @@ def _header(page_id: Column, url: Column, sha1: Column, size: Column, response:
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: <urn:uuid:"), _uuid(page_id), F.lit(">")),
+        F.lit(f"WARC-Date: {date}"),
         F.concat(F.lit("WARC-Target-URI: "), one_line),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), sha1),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:uuid:"), _uuid(response), F.lit(">"))),
@@ -40,15 +43,17 @@ def _header(page_id: Column, url: Column, sha1: Column, size: Column, response:
     return F.concat(F.concat_ws(_END, *lines), F.lit(_END * 2))
 
 
-def write_archive(pages: DataFrame, path: str) -> None:
+def write_archive(pages: DataFrame, path: str, captured: datetime | None = None) -> None:
     """Write ``(page_id, url, html)`` rows as WARC records under ``path``, a folder not yet there.
 
     ``payloads`` holds each distinct payload once, ``headers`` one row per page.
     Of pages with equal payloads of at least 1000 bytes, the one with the largest
     page_id gets the response record and the others revisit it; a NULL html is an
     empty payload. A page_id given twice with one payload is written twice alike.
-    A page without an id always has a response record.
+    A page without an id always has a response record. ``captured`` is the time
+    in WARC-Date, with its zone; by default it is now.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
     (rows.groupBy("digest").agg(F.max("page_id").alias("newest"), F.first("payload").alias("payload"))
@@ -60,9 +65,9 @@ def write_archive(pages: DataFrame, path: str) -> None:
     (rows.select("page_id", "url", "digest", F.sha1("payload").alias("sha1"),
                  F.octet_length("payload").cast("long").alias("size"))
      .join(stored, "digest", "left")
-     .select("page_id", "digest", F.when(F.col("page_id").isNotNull(), F.col("newest")).alias("response"),
+     .select("page_id", "digest",
              _header(F.col("page_id"), F.col("url"), F.col("sha1"), F.col("size"),
-                     F.when(F.col("page_id").isNotNull(), F.col("newest"))).alias("header"))
+                     F.when(F.col("page_id").isNotNull(), F.col("newest")), date).alias("header"))
      .write.parquet(f"{path}/headers"))
 
 
@@ -73,17 +78,6 @@ def _checked_payloads(spark: SparkSession, path: str) -> DataFrame:
                         .otherwise(F.raise_error(F.concat(F.lit("damaged payload "), "digest")))))
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """What each record says, its payload's size and digest taken from the stored bytes."""
-    bodies = _checked_payloads(spark, path).select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"))
-    kind = F.regexp_extract("header", "WARC-Type: (\\w+)", 1)
-    return (spark.read.parquet(f"{path}/headers").join(bodies, "digest")
-            .select("page_id", "payload_bytes", "payload_digest", kind.alias("record_type"),
-                    F.when(kind == "revisit", F.col("response")).alias("refers_to")))
-
-
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """``page_id``, the whole WARC ``record`` as bytes, and the full ``payload`` also for revisits."""
     revisit = F.col("header").contains("WARC-Type: revisit")
@@ -93,6 +87,26 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                                         F.lit(_END * 2).cast("binary")).alias("record"), "payload"))
 
 
+def _line(header: Column, name: str) -> Column:
+    """The value of a header line; NULL without such a line."""
+    value = F.regexp_extract(header, f"\\r\\n{name}: ([^\\r]*)", 1)
+    return F.when(value != "", value)
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """What the rebuilt records say: their type, the page that a revisit refers to, and their full payload's size
+    and SHA-1."""
+    header = F.substring_index(F.col("record").cast("string"), _END * 2, 1)
+    records = read_records(spark, path).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"), _line(header, "WARC-Type").alias("record_type"),
+        _line(header, "WARC-Refers-To").alias("record_id"))
+    pages = (spark.read.parquet(f"{path}/headers").where("page_id IS NOT NULL")
+             .select(_line(F.col("header"), "WARC-Record-ID").alias("record_id"), F.col("page_id").alias("refers_to"))
+             .distinct())
+    return records.join(pages, "record_id", "left").drop("record_id")
+
+
 def export_files(spark: SparkSession, path: str, target: str) -> None:
     """Write the archive's records as plain WARC files in the folder ``target``."""
     whole = F.col("record").cast("string")

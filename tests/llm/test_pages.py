@@ -2,6 +2,7 @@
 
 import hashlib
 import tracemalloc
+from datetime import datetime, timedelta, timezone
 
 import numpy as np
 import pytest
@@ -47,7 +48,8 @@ def test_archive_gives_back_every_record(spark, scratch):
             (4, None, "short"), (5, "x://a/5", "short"), (6, "x://a/6", None), (None, "x://a/n", long),
             (8, "x://a/8", "a\r\n\r\nWARC/1.1\r\n")]
     path = f"{scratch}/archive"
-    web_archive.write_archive(_pages(spark, rows), path)
+    when = datetime(2024, 5, 6, 7, 8, 9, tzinfo=timezone(timedelta(hours=2)))
+    web_archive.write_archive(_pages(spark, rows), path, when)
     got = sorted((r.page_id or 0, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to)
                  for r in web_archive.read_index(spark, path).collect())
     want = sorted((i or 0, len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest(),
@@ -59,6 +61,11 @@ def test_archive_gives_back_every_record(spark, scratch):
         size = int(head.split(b"Content-Length: ")[1])
         assert head.startswith(b"WARC/1.1\r\n") and body[size:] == b"\r\n\r\n"
         assert body[:size] == (b"" if b"revisit" in head.split(b"\r\n")[1] else bytes(r.payload))
+        assert b"\r\nWARC-Date: 2024-05-06T05:08:09Z\r\n" in head
+    assert web_archive.read_index(spark, path).columns == [
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    web_archive.write_archive(_pages(spark, []), f"{scratch}/none")
+    assert web_archive.read_index(spark, f"{scratch}/none").count() == 0
     web_archive.export_files(spark, path, f"{scratch}/files")
     files = b"".join(bytes(r.content) for r in spark.read.format("binaryFile").load(f"{scratch}/files").collect())
     records = [bytes(r.record) for r in web_archive.read_records(spark, path).collect()]
@@ -122,6 +129,22 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert all(got[10 + i] == f"story {max(i, 36)}" for i in range(40))  # four different pages share their top
 
 
+def test_clustered_vectors_in_several_groups_of_queries(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "GROUP_ROWS", 50)
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(40, 8))[rng.integers(0, 40, 3000)] + 0.05 * rng.normal(size=(3000, 8))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in vector_search.nearest(table, table.where("vec_id % 10 = 0"), k=100).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q in range(0, 3000, 10):
+        far = ((points - points[q]) ** 2).sum(1)
+        far[q] = np.inf
+        hits += len(got[q] & set(np.argsort(far)[:100].tolist()))
+    assert set(got) == set(range(0, 3000, 10)) and hits >= 0.9 * 300 * 100
+
+
 def test_neighbours_reach_nine_in_ten_of_brute_force(spark):
     rng = np.random.default_rng(2)
     points = np.r_[rng.normal(size=(1500, 16)), np.repeat(rng.normal(size=(1, 16)), 500, 0)].astype("float32")
