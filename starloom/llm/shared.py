@@ -2,31 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
-from uuid import uuid4
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.staging import shared_folder, written
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; one is made only where the session names none."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None)
-                                 or tempfile.mkdtemp(prefix="starloom-"))
-    return context.getCheckpointDir()
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The rows as a Parquet table of their own in the shared folder.
-
-    Later steps read the columns they need from there, and a lost executor
-    reads again instead of computing again.
-    """
-    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["BROADCAST_IDS", "bounded_sample", "id_side", "shared_folder", "written"]
 
 
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
