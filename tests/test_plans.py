@@ -56,3 +56,17 @@ def test_staged_tables_are_removed(spark):
         path = urlparse(folder).path
         assert os.listdir(path)
     assert not os.path.exists(path)
+
+
+@pytest.mark.parametrize("spec", FACTS, ids=lambda s: s.name)
+def test_new_facts_are_not_shuffled_for_each_dimension(spark, data_dir, spec):
+    folder = os.path.join(data_dir, "sf0.001")
+    stored = {n: jobs.table(spark, folder, "wh_" + n) for n in (*spec.dimensions, spec.name)}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = loads.fact_new_rows(spec, jobs.table(spark, folder, "postings"), stored, stored[spec.name])
+        plan = new._jdf.queryExecution().sparkPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not [line for line in plan if "SortMergeJoin" in line and ("LeftOuter" in line or "LeftAnti" in line)]
