@@ -8,7 +8,7 @@ import pytest
 
 from starloom import jobs
 from starloom.plans import loads
-from starloom.plans.model import FACTS
+from starloom.plans.model import DIM_APPLICANT, FACTS
 from starloom.sources import lake
 from starloom.sources.staging import staging, written
 
@@ -70,3 +70,11 @@ def test_new_facts_are_not_shuffled_for_each_dimension(spark, data_dir, spec):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert not [line for line in plan if "SortMergeJoin" in line and ("LeftOuter" in line or "LeftAnti" in line)]
+
+
+def test_new_members_are_told_apart_by_their_natural_key_alone(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    index = loads.member_index(DIM_APPLICANT, jobs.table(spark, folder, "wh_dim_applicant"))
+    new = loads.unindexed_members(DIM_APPLICANT, jobs.table(spark, folder, "postings"), index)
+    plan = new._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "first(" not in plan
