@@ -89,3 +89,9 @@ def test_no_texts_and_no_frequent_phrases(spark):
     assert collocations.collocations(empty).count() == 0
     assert collocations.collocations(empty.unionByName(spark.range(9).select(
         F.lit("en").alias("lang"), F.lit("one two").alias("text")))).count() == 0
+
+
+def test_windows_are_counted_in_three_passes(spark):
+    df = spark.createDataFrame([("en", "a b c d")], "lang string, text string")
+    plan = collocations.phrase_counts(df)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("MapInArrow") == 3
