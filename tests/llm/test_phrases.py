@@ -95,3 +95,20 @@ def test_windows_are_counted_in_three_passes(spark):
     df = spark.createDataFrame([("en", "a b c d")], "lang string, text string")
     plan = collocations.phrase_counts(df)._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("MapInArrow") == 3
+
+
+def test_windows_are_grouped_without_a_copy_of_their_first_words(spark):
+    df = spark.createDataFrame([("en", "a b c d")], "lang string, text string")
+    plan = collocations.phrase_counts(df)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("(keys=[place#") == 6 and "pair#" not in plan
+
+
+def test_a_task_hands_on_each_window_once_with_equal_beginnings_together():
+    batches = [pa.record_batch({"lang": ["en", "de", "en"], "text": texts})
+               for texts in (["amber birch cedar", "amber", "delta"], ["birch cedar", "amber", "amber birch cedar é"])]
+    rows = [tuple(r.values()) for batch in collocations._count_windows(iter(batches)) for r in batch.to_pylist()]
+    assert sorted(rows) == [("de", "amber", 2), ("en", "amber birch cedar", 1), ("en", "amber birch cedar é", 1),
+                            ("en", "birch cedar", 2), ("en", "birch cedar é", 1), ("en", "cedar", 2),
+                            ("en", "cedar é", 1), ("en", "delta", 1), ("en", "é", 1)]
+    starts = [phrase.encode()[:8] for lang, phrase, _ in rows if lang == "en" and len(phrase.encode()) >= 8]
+    assert starts == sorted(starts)
