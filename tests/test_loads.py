@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom.plans import loads, sql as Q
-from starloom.plans.model import DIMENSIONS_BY_NAME, FACT_JOB_APPLICANT, FACT_JOB_POST
+from starloom.plans.model import DIMENSIONS_BY_NAME, FACT_JOB_APPLICANT, FACT_JOB_POST, POSTING_SCHEMA
 from starloom.functions.keys import HASH_KEY_LENGTH
 
 from .compare import duck, duck_rows, spark_rows
@@ -169,3 +169,15 @@ def test_two_batches_equal_one(spark, data_dir):
     for f in (FACT_JOB_POST, FACT_JOB_APPLICANT):
         grain = [c for c in f.schema.fieldNames() if c not in (f.key, "active_days")]
         assert spark_rows(split_facts[f.name].select(*grain)) == spark_rows(whole_facts[f.name].select(*grain))
+
+
+def test_applications_of_a_posting_stay_together(spark):
+    # Made-up postings with six applicants each.
+    rows = [(f"J{i}", "Acme", None, None, "Cook", None, ("Active", "1606000000", 5),
+             [(f"Ana{i}-{k}", "Ruiz", 30, None, "1606000000") for k in range(6)]) for i in range(50)]
+    batch = spark.createDataFrame(rows, POSTING_SCHEMA).coalesce(1)
+    dims = {name: spark.createDataFrame([], DIMENSIONS_BY_NAME[name].schema) for name in FACT_JOB_APPLICANT.dimensions}
+    stored = spark.createDataFrame([], FACT_JOB_APPLICANT.schema)
+    jobs_in_order = [r.job_id for r in loads.fact_new_rows(FACT_JOB_APPLICANT, batch, dims, stored).collect()]
+    breaks = sum(a != b for a, b in zip(jobs_in_order, jobs_in_order[1:]))
+    assert len(jobs_in_order) == 300 and breaks < 100
