@@ -6,6 +6,7 @@ import pyarrow.compute as pq_compute
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.dates import date_key
 from starloom.plans import sql as Q
@@ -184,3 +185,23 @@ def test_a_run_stopped_before_its_ledger_entry_resumes(spark, scratch, monkeypat
     again = lake_stream.stream_load(spark, lake_root, root, state)
     assert again["fact_job_post"] == again["fact_job_applicant"] == again["quarantine"] == 0
     assert spark_rows(warehouse.read_stored(spark, root, "fact_job_post")) == before
+
+
+def test_a_micro_batch_takes_no_task_for_every_file(spark, scratch, monkeypatch):
+    lake_root, state, files = os.path.join(scratch, "lake"), os.path.join(scratch, "state"), 40
+    for i in range(files):
+        write_file(lake_root, f"raw/{i}.json", BATCH1[:1], BATCH1_TIME)
+    started, start = [], DataStreamWriter.start
+
+    def kept(*args, **options):
+        started.append(start(*args, **options))
+        return started[-1]
+    monkeypatch.setattr(DataStreamWriter, "start", kept)
+    before = spark.conf.get(lake_stream.LISTING_TASKS)
+    lake_stream.land_raw(spark, lake_root, os.path.join(state, "landing"), os.path.join(state, "checkpoint"))
+    assert lake_stream.landed_rows(spark, os.path.join(state, "landing")).count() == files
+    assert spark.conf.get(lake_stream.LISTING_TASKS) == before
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup(str(started[0].runId))]
+    tasks = [tracker.getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+    assert len(jobs) > 1 and max(tasks) <= max(spark.sparkContext.defaultParallelism, files // 2)
